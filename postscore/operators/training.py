@@ -30,20 +30,24 @@ def labelled_rows(labels: DataFrame) -> DataFrame:
     )
 
 
-def build_pipeline(num_features: int = 1 << 18, reg: float = 0.02, max_iter: int = 200) -> Pipeline:
+def build_pipeline(num_features: int = 1 << 16, reg: float = 0.02, max_iter: int = 40) -> Pipeline:
+    """Word and bigram hashing, IDF and L2-regularized logistic regression.
+
+    The hashed space is kept modest: every optimizer iteration is one distributed
+    pass whose gradient has ``2 * num_features`` entries, merged by tree aggregation.
+    """
     words = RegexTokenizer(inputCol=TEXT, outputCol="_words", pattern="[^\\p{L}\\p{N}_]+", gaps=True,
                            toLowercase=True, minTokenLength=1)
     bigrams = NGram(n=2, inputCol="_words", outputCol="_bigrams")
     tf1 = HashingTF(inputCol="_words", outputCol="_tf1", numFeatures=num_features)
     tf2 = HashingTF(inputCol="_bigrams", outputCol="_tf2", numFeatures=num_features)
-    idf1 = IDF(inputCol="_tf1", outputCol="_idf1", minDocFreq=1)
-    idf2 = IDF(inputCol="_tf2", outputCol="_idf2", minDocFreq=1)
-    features = VectorAssembler(inputCols=["_idf1", "_idf2"], outputCol="features")
+    assembled = VectorAssembler(inputCols=["_tf1", "_tf2"], outputCol="_tf")
+    idf = IDF(inputCol="_tf", outputCol="features", minDocFreq=1)
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0, maxIter=max_iter,
-        standardization=False,
+        standardization=False, aggregationDepth=3,
     )
-    return Pipeline(stages=[words, bigrams, tf1, tf2, idf1, idf2, features, lr])
+    return Pipeline(stages=[words, bigrams, tf1, tf2, assembled, idf, lr])
 
 
 def fit(labels: DataFrame, **params) -> PipelineModel:
@@ -56,10 +60,10 @@ def predict(model: PipelineModel, rows: DataFrame, text_col: str = TEXT, thresho
     """Add ``prob`` (probability of fake) and ``prediction`` (Fake/True) for each row."""
     renamed = rows if text_col == TEXT else rows.withColumn(TEXT, F.col(text_col))
     out = model.transform(renamed)
-    prob = vector_to_array(F.col("probability")).getItem(1)
+    out = out.withColumn("prob", vector_to_array(F.col("probability")).getItem(1))
     drop = [c for c in out.columns if c.startswith("_") or c in ("features", "rawPrediction", "probability")]
     # MLlib also writes a numeric "prediction"; it is replaced by the Fake/True label.
-    out = out.drop(*drop, "prediction").withColumn("prob", prob)
+    out = out.drop(*drop, "prediction")
     return out.withColumn("prediction", label(F.col("prob"), threshold))
 
 

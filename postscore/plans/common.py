@@ -15,6 +15,8 @@ DAY = dt.date(2026, 3, 2)
 INGEST_TS = dt.datetime(2026, 3, 2, 12, 0, 0, tzinfo=UTC)
 CHECKED_TS = dt.datetime(2026, 3, 2, 12, 0, 20, tzinfo=UTC)
 K_NEWEST = 10
+# Topic name of the post messages.
+TOPIC = "posts-feed"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

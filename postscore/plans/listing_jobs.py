@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from ..functions.messages import encode
 from ..operators import listings as ls
+from ..operators import producer as pr
+from ..workspace import new_folder
 from ..schemas import SENT_MESSAGE
-from .common import K_NEWEST, table
+from .common import K_NEWEST, TOPIC, table
 
 SENT = SENT_MESSAGE.fieldNames()
 
@@ -39,22 +41,17 @@ def json_encode_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return msgs.withColumn("value", encode(*SENT))
 
 
-def new_messages(listings: DataFrame, communities: DataFrame, seen_ids: DataFrame, k: int = K_NEWEST) -> DataFrame:
-    """One cleaned message per newly seen post of one sweep.
+def produce_post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One sweep over the landed listings: the messages it publishes.
 
-    Allow-list, then the newest ``k`` per (poll, subreddit) as the listing call
-    returns them, then drop ids already sent and keep each id's first sighting.
+    The seen-id table and the topic are working copies under the checkpoint
+    folder; the sweep publishes to the topic and records the emitted ids.
     """
-    allowed = ls.allowed_subreddits(communities)
-    newest = ls.newest_per_subreddit(ls.filter_subreddits(listings, allowed), k).drop("rank")
-    first = ls.anti_join_seen(newest, seen_ids)
-    return ls.project_post_message(first).withColumn("value", encode(*SENT))
-
-
-def produce_post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages a sweep would publish for the landed listings."""
-    return new_messages(
-        table(spark, data_dir, "post_listings"), table(spark, data_dir, "communities"), table(spark, data_dir, "seen_ids")
+    seen_path = new_folder(spark, "seen-ids")
+    table(spark, data_dir, "seen_ids").write.parquet(seen_path)
+    return pr.sweep(
+        table(spark, data_dir, "post_listings"), table(spark, data_dir, "communities"),
+        seen_path, new_folder(spark, "topic"), TOPIC,
     )
 
 

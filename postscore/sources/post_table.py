@@ -45,6 +45,8 @@ class PostTable:
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl}) USING parquet "
                 f"PARTITIONED BY (post_date) LOCATION '{self.path}'"
             )
+            # Register partitions already on disk (and any written since) with the catalog.
+            self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
             self.spark.catalog.refreshTable(self.name)
         return self
 

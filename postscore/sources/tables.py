@@ -31,3 +31,26 @@ def stream_listings(spark: SparkSession, path: str, files_per_trigger: int = 1)
         .parquet(path)
         .select(*schema.fieldNames())
     )
+
+
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts for ``path``.
+
+    The stream source lists a directory; a single landed file is given as a
+    glob that matches exactly that file.
+    """
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A landed table as a file stream with its declared schema."""
+    schema = TABLES[name]
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(stream_source_path(spark, table_path(data_dir, name))).select(*schema.fieldNames())
