@@ -66,3 +66,87 @@ def listing_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_authors_by_subreddit_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return ls.approx_authors_by_day(table(spark, data_dir, "post_listings"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# the listing jobs return.
+FILTER_SUBREDDITS_SQL = r"""
+SELECT l.* FROM post_listings l
+WHERE l.subreddit IN (SELECT subreddit FROM communities WHERE allowed AND subreddit IS NOT NULL)
+"""
+
+NEWEST_PER_SUBREDDIT_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM post_listings), r AS (
+  SELECT *, CAST(row_number() OVER (
+           PARTITION BY poll_id, subreddit
+           ORDER BY created_utc DESC NULLS LAST, id ASC NULLS LAST, polled_at NULLS LAST, title NULLS LAST,
+                    selftext NULLS LAST, author NULLS LAST, score NULLS LAST, url NULLS LAST,
+                    is_self NULLS LAST, num_comments NULLS LAST) AS INTEGER) AS rank
+  FROM d
+)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+ANTI_JOIN_SEEN_SQL = r"""
+WITH d AS (
+  SELECT DISTINCT * FROM post_listings WHERE id NOT IN (SELECT id FROM seen_ids)
+), r AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY id
+           ORDER BY polled_at NULLS FIRST, poll_id NULLS FIRST, num_comments NULLS FIRST, score NULLS FIRST,
+                    subreddit NULLS FIRST, title NULLS FIRST, selftext NULLS FIRST, author NULLS FIRST,
+                    url NULLS FIRST, created_utc NULLS FIRST, is_self NULLS FIRST) AS r
+  FROM d
+)
+SELECT id, poll_id, polled_at, subreddit, title, selftext, author, score, url, created_utc, is_self, num_comments
+FROM r WHERE r = 1
+"""
+
+LISTING_EDIT_HISTORY_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM post_listings), o AS (
+  SELECT id, polled_at, selftext,
+         row_number() OVER (PARTITION BY id ORDER BY polled_at, poll_id, num_comments, score,
+                                                      selftext NULLS FIRST) AS first_pos,
+         row_number() OVER (PARTITION BY id ORDER BY polled_at DESC, poll_id DESC, num_comments DESC,
+                                                      score DESC, selftext DESC NULLS LAST) AS last_pos
+  FROM d
+), g AS (
+  SELECT id,
+         CAST(count(DISTINCT selftext) + max(CASE WHEN selftext IS NULL THEN 1 ELSE 0 END) AS INTEGER) AS versions,
+         min(polled_at) AS first_seen, max(polled_at) AS last_seen
+  FROM o GROUP BY id
+)
+SELECT g.id, g.versions, g.first_seen, g.last_seen, f.selftext AS first_text, l.selftext AS last_text
+FROM g JOIN o f ON f.id = g.id AND f.first_pos = 1 JOIN o l ON l.id = g.id AND l.last_pos = 1
+WHERE g.versions >= 2
+"""
+
+FILTER_KEYWORDS_SQL = r"""
+WITH terms AS (
+  SELECT DISTINCT lower(regexp_replace(term, '^[\t-\r\x1c-\x20\x{85}\p{Z}]+|[\t-\r\x1c-\x20\x{85}\p{Z}]+$', '', 'g'))
+         AS term
+  FROM watch_terms WHERE active
+), t AS (SELECT term FROM terms WHERE length(term) > 0),
+l AS (
+  SELECT row_number() OVER () AS rid, id, poll_id,
+         lower(coalesce(title, '') || ' ' || coalesce(selftext, '')) AS c
+  FROM post_listings
+)
+SELECT l.id, l.poll_id, CAST(count(*) AS INTEGER) AS matched
+FROM l JOIN t ON contains(l.c, t.term)
+GROUP BY l.rid, l.id, l.poll_id
+"""
+
+PROJECT_POST_MESSAGE_SQL = r"""
+SELECT id,
+       regexp_replace(regexp_replace(regexp_replace(regexp_replace(coalesce(title, ''),
+         'http[^\t-\r\x1c-\x20\x{85}\p{Z}]+', '', 'g'), '\[[^\n]*?\]\([^\n]*?\)', '', 'g'),
+         '[^\p{L}\p{N}_\t-\r\x1c-\x20\x{85}\p{Z}.,!?''"-]', '', 'g'),
+         '^[\t-\r\x1c-\x20\x{85}\p{Z}]+|[\t-\r\x1c-\x20\x{85}\p{Z}]+$', '', 'g') AS title,
+       regexp_replace(regexp_replace(regexp_replace(regexp_replace(coalesce(selftext, ''),
+         'http[^\t-\r\x1c-\x20\x{85}\p{Z}]+', '', 'g'), '\[[^\n]*?\]\([^\n]*?\)', '', 'g'),
+         '[^\p{L}\p{N}_\t-\r\x1c-\x20\x{85}\p{Z}.,!?''"-]', '', 'g'),
+         '^[\t-\r\x1c-\x20\x{85}\p{Z}]+|[\t-\r\x1c-\x20\x{85}\p{Z}]+$', '', 'g') AS text,
+       coalesce(author, 'None') AS author, subreddit, score AS upvotes, url, created_utc, is_self, num_comments
+FROM post_listings
+"""

@@ -129,3 +129,166 @@ def score_with_features(spark: SparkSession, data_dir: str, **weights) -> DataFr
         + F.lit(w["w_read"]) * F.coalesce(F.col("readability"), F.lit(0.0))
     )
     return j.select(*KEY, sigmoid(z).alias("prob")).withColumn("is_fake", F.col("prob") > F.lit(0.5))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# the scoring jobs return. Day 2026-03-02, a window of 150 rows, 50 per pass,
+# threshold 0.85, check time 2026-03-02 12:00:20 UTC. The stand-in model's fake
+# probability is 1 / (1 + exp(-(h - 32768) / 8192)), h the first four hex digits
+# of the MD5 of the combined text.
+SCAN_DAY_PARTITION_SQL = r"""
+SELECT post_id, title, text, prob_fake, post_time FROM stored_posts WHERE post_date = DATE '2026-03-02'
+"""
+
+TOPK_RECENT_POSTS_SQL = r"""
+SELECT * FROM (
+  SELECT post_id, title, text, prob_fake, post_time,
+         CAST(row_number() OVER (ORDER BY post_time DESC, post_id ASC) AS INTEGER) AS rank
+  FROM stored_posts WHERE post_date = DATE '2026-03-02'
+) WHERE rank <= 150
+"""
+
+SELECT_PENDING_BATCH_SQL = r"""
+WITH w AS (
+  SELECT post_id, title, text, prob_fake, post_time,
+         row_number() OVER (ORDER BY post_time DESC, post_id ASC) AS pos
+  FROM stored_posts WHERE post_date = DATE '2026-03-02'
+), p AS (
+  SELECT post_id, title, text, prob_fake, post_time,
+         CAST(row_number() OVER (ORDER BY pos) AS INTEGER) AS rank
+  FROM w WHERE pos <= 150 AND (prob_fake IS NULL OR CAST(prob_fake AS DOUBLE) = -1.0)
+)
+SELECT * FROM p WHERE rank <= 50
+"""
+
+FILTER_PENDING_SQL = r"""
+SELECT post_date, post_time, post_id, prob_fake FROM stored_posts
+WHERE prob_fake IS NULL OR CAST(prob_fake AS DOUBLE) = -1.0
+"""
+
+SCAN_PENDING_BACKLOG_SQL = r"""
+SELECT post_date, post_time, post_id, title, text, prob_fake FROM stored_posts
+WHERE prob_fake IS NULL OR CAST(prob_fake AS DOUBLE) = -1.0
+"""
+
+SOFTMAX_PROBABILITY_SQL = r"""
+SELECT score_id,
+       CASE WHEN logits IS NULL OR len(logits) <> 2 OR logits[1] IS NULL OR logits[2] IS NULL
+                 OR isnan(logits[1]) OR isnan(logits[2]) THEN NULL
+            ELSE exp(logits[2] - greatest(logits[1], logits[2]))
+                 / (exp(logits[1] - greatest(logits[1], logits[2])) + exp(logits[2] - greatest(logits[1], logits[2])))
+       END AS prob
+FROM model_outputs
+"""
+
+FILTER_VALID_SCORES_SQL = r"""
+WITH s AS (
+  SELECT score_id, post_date, post_time, post_id,
+         CASE WHEN logits IS NULL OR len(logits) <> 2 OR logits[1] IS NULL OR logits[2] IS NULL
+                   OR isnan(logits[1]) OR isnan(logits[2]) THEN NULL
+              ELSE exp(logits[2] - greatest(logits[1], logits[2]))
+                   / (exp(logits[1] - greatest(logits[1], logits[2])) + exp(logits[2] - greatest(logits[1], logits[2])))
+         END AS prob
+  FROM model_outputs
+)
+SELECT * FROM s WHERE prob IS NOT NULL AND NOT isnan(prob)
+"""
+
+LABEL_BY_THRESHOLD_SQL = r"""
+WITH s AS (
+  SELECT score_id,
+         CASE WHEN logits IS NULL OR len(logits) <> 2 OR logits[1] IS NULL OR logits[2] IS NULL
+                   OR isnan(logits[1]) OR isnan(logits[2]) THEN NULL
+              ELSE exp(logits[2] - greatest(logits[1], logits[2]))
+                   / (exp(logits[1] - greatest(logits[1], logits[2])) + exp(logits[2] - greatest(logits[1], logits[2])))
+         END AS prob
+  FROM model_outputs
+)
+SELECT score_id, CASE WHEN prob > 0.85 THEN 'Fake' ELSE 'True' END AS prediction, CAST(prob AS FLOAT) AS prob_fake
+FROM s WHERE prob IS NOT NULL AND NOT isnan(prob)
+"""
+
+# Winning valid model output per key, as updates.
+_MODEL_UPDATES = r"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY post_date, post_time, post_id
+                               ORDER BY scored_at DESC, score_id DESC) AS r
+  FROM model_outputs
+), win AS (
+  SELECT post_date, post_time, post_id, scored_at,
+         CASE WHEN logits IS NULL OR len(logits) <> 2 OR logits[1] IS NULL OR logits[2] IS NULL
+                   OR isnan(logits[1]) OR isnan(logits[2]) THEN NULL
+              ELSE exp(logits[2] - greatest(logits[1], logits[2]))
+                   / (exp(logits[1] - greatest(logits[1], logits[2])) + exp(logits[2] - greatest(logits[1], logits[2])))
+         END AS prob
+  FROM ranked WHERE r = 1
+), u AS (
+  SELECT post_date, post_time, post_id, CAST(prob AS FLOAT) AS new_prob,
+         CASE WHEN prob > 0.85 THEN 'Fake' ELSE 'True' END AS new_pred, scored_at AS new_checked
+  FROM win WHERE prob IS NOT NULL AND NOT isnan(prob)
+)
+"""
+
+UPDATE_SCORES_SQL = _MODEL_UPDATES + r"""
+SELECT s.post_date, s.post_time, s.post_id, s.author, u.new_checked AS last_checked, u.new_pred AS prediction,
+       u.new_prob AS prob_fake, s.subreddit, s.text, s.title, s.upvotes, s.url
+FROM stored_posts s JOIN u USING (post_date, post_time, post_id)
+"""
+
+APPLY_MODEL_OUTPUTS_SQL = _MODEL_UPDATES + r"""
+SELECT s.post_date, s.post_time, s.post_id, s.author,
+       CASE WHEN u.new_prob IS NOT NULL THEN u.new_checked ELSE s.last_checked END AS last_checked,
+       CASE WHEN u.new_prob IS NOT NULL THEN u.new_pred ELSE s.prediction END AS prediction,
+       CASE WHEN u.new_prob IS NOT NULL THEN u.new_prob ELSE s.prob_fake END AS prob_fake,
+       s.subreddit, s.text, s.title, s.upvotes, s.url
+FROM stored_posts s LEFT JOIN u USING (post_date, post_time, post_id)
+"""
+
+# Pending rows of the pass's work set (or of every date), scored by the stand-in model.
+_PASS_WORK = r"""
+WITH w AS (
+  SELECT post_date, post_time, post_id, prob_fake,
+         row_number() OVER (ORDER BY post_time DESC, post_id ASC) AS pos
+  FROM stored_posts WHERE post_date = DATE '2026-03-02'
+), p AS (
+  SELECT post_date, post_time, post_id, row_number() OVER (ORDER BY pos) AS n
+  FROM w WHERE pos <= 150 AND (prob_fake IS NULL OR CAST(prob_fake AS DOUBLE) = -1.0)
+), work AS (SELECT post_date, post_time, post_id FROM p WHERE n <= 50)
+"""
+
+_BACKLOG_WORK = r"""
+WITH work AS (
+  SELECT post_date, post_time, post_id FROM stored_posts
+  WHERE prob_fake IS NULL OR CAST(prob_fake AS DOUBLE) = -1.0
+)
+"""
+
+_STANDIN_SCORES = r"""
+, scored AS (
+  SELECT s.post_date, s.post_time, s.post_id,
+         1.0 / (1.0 + exp(-(CAST(CAST('0x' || substr(md5(coalesce(s.title, '') || ' ' || coalesce(s.text, '')), 1, 4)
+                                       AS INTEGER) AS DOUBLE) - 32768.0) / 8192.0)) AS prob
+  FROM stored_posts s SEMI JOIN work USING (post_date, post_time, post_id)
+)
+"""
+
+_WRITE_BACK = r"""
+SELECT s.post_date, s.post_time, s.post_id, s.author,
+       CASE WHEN u.prob IS NOT NULL THEN TIMESTAMPTZ '2026-03-02 12:00:20+00' ELSE s.last_checked END AS last_checked,
+       CASE WHEN u.prob IS NOT NULL THEN (CASE WHEN u.prob > 0.85 THEN 'Fake' ELSE 'True' END)
+            ELSE s.prediction END AS prediction,
+       CASE WHEN u.prob IS NOT NULL THEN CAST(u.prob AS FLOAT) ELSE s.prob_fake END AS prob_fake,
+       s.subreddit, s.text, s.title, s.upvotes, s.url
+FROM stored_posts s LEFT JOIN scored u USING (post_date, post_time, post_id)
+"""
+
+CLASSIFY_PENDING_POSTS_SQL = _PASS_WORK + _STANDIN_SCORES + _WRITE_BACK
+
+BACKFILL_PENDING_SCORES_SQL = _BACKLOG_WORK + _STANDIN_SCORES + _WRITE_BACK
+
+COUNT_CLASSIFIED_SQL = _PASS_WORK + _STANDIN_SCORES + r"""
+SELECT count(*) AS attempted,
+       count(*) FILTER (WHERE prob IS NOT NULL AND NOT isnan(prob)) AS written,
+       count(*) FILTER (WHERE prob IS NULL OR isnan(prob)) AS rejected
+FROM scored
+"""

@@ -80,3 +80,85 @@ def text_features(posts: DataFrame) -> DataFrame:
 def post_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One feature row per stored post."""
     return text_features(table(spark, data_dir, "stored_posts"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# the text jobs return. White space is Python's: U+0009-U+000D, U+001C-U+0020,
+# U+0085 and the Unicode separators Z.
+TEXT_STRIP_URLS_SQL = r"""
+SELECT id, poll_id, selftext,
+       regexp_replace(selftext, 'http[^\t-\r\x1c-\x20\x{85}\p{Z}]+', '', 'g') AS result
+FROM post_listings
+"""
+
+TEXT_STRIP_MARKDOWN_LINKS_SQL = r"""
+SELECT id, poll_id, selftext,
+       regexp_replace(selftext, '\[[^\n]*?\]\([^\n]*?\)', '', 'g') AS result
+FROM post_listings
+"""
+
+TEXT_STRIP_SPECIAL_CHARS_SQL = r"""
+SELECT id, poll_id, selftext,
+       regexp_replace(selftext, '[^\p{L}\p{N}_\t-\r\x1c-\x20\x{85}\p{Z}.,!?''"-]', '', 'g') AS result
+FROM post_listings
+"""
+
+TEXT_CLEAN_SQL = r"""
+SELECT id, poll_id, selftext,
+       regexp_replace(
+         regexp_replace(
+           regexp_replace(
+             regexp_replace(coalesce(selftext, ''), 'http[^\t-\r\x1c-\x20\x{85}\p{Z}]+', '', 'g'),
+             '\[[^\n]*?\]\([^\n]*?\)', '', 'g'),
+           '[^\p{L}\p{N}_\t-\r\x1c-\x20\x{85}\p{Z}.,!?''"-]', '', 'g'),
+         '^[\t-\r\x1c-\x20\x{85}\p{Z}]+|[\t-\r\x1c-\x20\x{85}\p{Z}]+$', '', 'g') AS result
+FROM post_listings
+"""
+
+TEXT_COMBINE_SQL = r"""
+SELECT post_date, post_time, post_id, coalesce(title, '') || ' ' || coalesce(text, '') AS combined_text
+FROM stored_posts
+"""
+
+TEXT_NORMALIZE_FOR_MODEL_SQL = r"""
+SELECT post_date, post_time, post_id,
+       regexp_replace(
+         regexp_replace(lower(coalesce(title, '') || ' ' || coalesce(text, '')),
+                        '[^\p{L}\p{N}_\t-\r\x1c-\x20\x{85}\p{Z}.,!?''"-]', '', 'g'),
+         '([.,!?])[.,!?]+', '\1', 'g') AS normalized
+FROM stored_posts
+"""
+
+FEATURE_WORD_COUNT_SQL = r"""
+SELECT post_date, post_time, post_id,
+       CAST(len(regexp_extract_all(coalesce(title, '') || ' ' || coalesce(text, ''),
+                                   '[^\t-\r\x1c-\x20\x{85}\p{Z}]+')) AS INTEGER) AS word_count
+FROM stored_posts
+"""
+
+FEATURE_CAPITAL_RATIO_SQL = r"""
+WITH c AS (
+  SELECT post_date, post_time, post_id, coalesce(title, '') || ' ' || coalesce(text, '') AS t FROM stored_posts
+)
+SELECT post_date, post_time, post_id,
+       CASE WHEN len(regexp_extract_all(t, '\p{L}')) > 0
+            THEN CAST(len(regexp_extract_all(t, '\p{Lu}')) AS DOUBLE) / len(regexp_extract_all(t, '\p{L}'))
+            ELSE 0.0 END AS capital_ratio
+FROM c
+"""
+
+FEATURE_READABILITY_SQL = r"""
+WITH c AS (
+  SELECT post_date, post_time, post_id, coalesce(title, '') || ' ' || coalesce(text, '') AS t FROM stored_posts
+), n AS (
+  SELECT post_date, post_time, post_id,
+         CAST(len(regexp_extract_all(t, '[^\t-\r\x1c-\x20\x{85}\p{Z}]+')) AS DOUBLE) AS words,
+         CAST(greatest(len(regexp_extract_all(t, '[.!?]+')), 1) AS DOUBLE) AS sentences,
+         CAST(len(regexp_extract_all(t, '[aeiouyAEIOUY]+')) AS DOUBLE) AS vowel_runs
+  FROM c
+)
+SELECT post_date, post_time, post_id,
+       CASE WHEN words > 0
+            THEN 206.835 - 1.015 * words / sentences - 84.6 * greatest(vowel_runs, words) / words END AS readability
+FROM n
+"""
