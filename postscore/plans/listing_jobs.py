@@ -150,3 +150,21 @@ SELECT id,
        coalesce(author, 'None') AS author, subreddit, score AS upvotes, url, created_utc, is_self, num_comments
 FROM post_listings
 """
+
+SOURCE_POST_LISTINGS_SQL = r"""
+SELECT * FROM post_listings
+"""
+
+# The exact streaming de-duplication equals the earliest sighting of every id.
+FIRST_SIGHTING_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM post_listings), r AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY id
+           ORDER BY polled_at NULLS FIRST, poll_id NULLS FIRST, num_comments NULLS FIRST, score NULLS FIRST,
+                    subreddit NULLS FIRST, title NULLS FIRST, selftext NULLS FIRST, author NULLS FIRST,
+                    url NULLS FIRST, created_utc NULLS FIRST, is_self NULLS FIRST) AS r
+  FROM d
+)
+SELECT id, poll_id, polled_at, subreddit, title, selftext, author, score, url, created_utc, is_self, num_comments
+FROM r WHERE r = 1
+"""

@@ -292,3 +292,39 @@ SELECT count(*) AS attempted,
        count(*) FILTER (WHERE prob IS NULL OR isnan(prob)) AS rejected
 FROM scored
 """
+
+# Default weights: text logit 1.0, word count 0.0, capital ratio 1.0, readability -0.01, bias 0.0.
+SCORE_WITH_FEATURES_SQL = r"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY post_date, post_time, post_id
+                               ORDER BY scored_at DESC, score_id DESC) AS r
+  FROM model_outputs
+), win AS (
+  SELECT post_date, post_time, post_id, logits[2] - logits[1] AS text_logit
+  FROM ranked
+  WHERE r = 1 AND logits IS NOT NULL AND len(logits) = 2 AND logits[1] IS NOT NULL AND logits[2] IS NOT NULL
+    AND NOT isnan(logits[1]) AND NOT isnan(logits[2])
+), c AS (
+  SELECT post_date, post_time, post_id, coalesce(title, '') || ' ' || coalesce(text, '') AS t FROM stored_posts
+), f AS (
+  SELECT post_date, post_time, post_id,
+         CAST(len(regexp_extract_all(t, '[^\t-\r\x1c-\x20\x{85}\p{Z}]+')) AS DOUBLE) AS words,
+         CAST(greatest(len(regexp_extract_all(t, '[.!?]+')), 1) AS DOUBLE) AS sentences,
+         CAST(len(regexp_extract_all(t, '[aeiouyAEIOUY]+')) AS DOUBLE) AS vowel_runs,
+         len(regexp_extract_all(t, '\p{Lu}')) AS upper_letters,
+         len(regexp_extract_all(t, '\p{L}')) AS letters
+  FROM c
+), feats AS (
+  SELECT post_date, post_time, post_id, words,
+         CASE WHEN letters > 0 THEN CAST(upper_letters AS DOUBLE) / letters ELSE 0.0 END AS caps,
+         CASE WHEN words > 0
+              THEN 206.835 - 1.015 * words / sentences - 84.6 * greatest(vowel_runs, words) / words END AS readability
+  FROM f
+), z AS (
+  SELECT w.post_date, w.post_time, w.post_id,
+         0.0 + 1.0 * w.text_logit + 0.0 * coalesce(x.words, 0.0) + 1.0 * coalesce(x.caps, 0.0)
+             - 0.01 * coalesce(x.readability, 0.0) AS z
+  FROM win w JOIN feats x USING (post_date, post_time, post_id)
+)
+SELECT post_date, post_time, post_id, 1.0 / (1.0 + exp(-z)) AS prob, 1.0 / (1.0 + exp(-z)) > 0.5 AS is_fake FROM z
+"""

@@ -162,3 +162,25 @@ SELECT post_date, post_time, post_id,
             THEN 206.835 - 1.015 * words / sentences - 84.6 * greatest(vowel_runs, words) / words END AS readability
 FROM n
 """
+
+POST_TEXT_FEATURES_SQL = r"""
+WITH c AS (
+  SELECT post_date, post_time, post_id, coalesce(title, '') || ' ' || coalesce(text, '') AS t FROM stored_posts
+), n AS (
+  SELECT post_date, post_time, post_id, t,
+         CAST(len(regexp_extract_all(t, '[^\t-\r\x1c-\x20\x{85}\p{Z}]+')) AS DOUBLE) AS words,
+         CAST(greatest(len(regexp_extract_all(t, '[.!?]+')), 1) AS DOUBLE) AS sentences,
+         CAST(len(regexp_extract_all(t, '[aeiouyAEIOUY]+')) AS DOUBLE) AS vowel_runs,
+         len(regexp_extract_all(t, '\p{Lu}')) AS upper_letters,
+         len(regexp_extract_all(t, '\p{L}')) AS letters
+  FROM c
+)
+SELECT post_date, post_time, post_id,
+       CAST(words AS INTEGER) AS word_count,
+       CASE WHEN letters > 0 THEN CAST(upper_letters AS DOUBLE) / letters ELSE 0.0 END AS capital_ratio,
+       CASE WHEN words > 0
+            THEN 206.835 - 1.015 * words / sentences - 84.6 * greatest(vowel_runs, words) / words END AS readability,
+       regexp_replace(regexp_replace(lower(t), '[^\p{L}\p{N}_\t-\r\x1c-\x20\x{85}\p{Z}.,!?''"-]', '', 'g'),
+                      '([.,!?])[.,!?]+', '\1', 'g') AS normalized
+FROM n
+"""

@@ -27,7 +27,7 @@ class PostTable:
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(jpath)
 
-    def create(self, reset: bool = False, database: str | None = None) -> "PostTable":
+    def create(self, reset: bool = False, database: str | None = None, table: str = "posts") -> "PostTable":
         """Create the table if absent; empty it only when ``reset`` is true.
 
         When ``database`` is given, the namespace and a catalog table over the
@@ -39,7 +39,7 @@ class PostTable:
             self.spark.createDataFrame([], STORED).write.mode("overwrite").partitionBy("post_date").parquet(self.path)
         if database:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-            self.name = f"{database}.posts"
+            self.name = f"{database}.{table}"
             ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STORED.fields)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl}) USING parquet "
