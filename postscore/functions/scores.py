@@ -14,7 +14,8 @@ def softmax_fake(logits: Column) -> Column:
     cannot overflow to NaN. Null logits, a length other than 2, or a NaN or null
     element give null.
     """
-    z0, z1 = logits.getItem(0), logits.getItem(1)
+    # ``get`` gives null for a missing element where ``getItem`` raises under ANSI mode.
+    z0, z1 = F.get(logits, 0), F.get(logits, 1)
     ok = (F.size(logits) == 2) & z0.isNotNull() & z1.isNotNull() & ~F.isnan(z0) & ~F.isnan(z1)
     prob = F.lit(1.0) / (F.lit(1.0) + F.exp(z0 - z1))
     return F.when(logits.isNotNull() & ok & ~F.isnan(prob), prob)

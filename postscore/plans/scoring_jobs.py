@@ -116,7 +116,7 @@ def score_with_features(spark: SparkSession, data_dir: str, **weights) -> DataFr
     """Sigmoid over the external text logit plus weighted text features."""
     w = {**FEATURE_WEIGHTS, **weights}
     winners = sc.latest_model_outputs(table(spark, data_dir, "model_outputs"))
-    z0, z1 = F.col("logits")[0], F.col("logits")[1]
+    z0, z1 = F.get(F.col("logits"), 0), F.get(F.col("logits"), 1)
     ok = (F.size("logits") == 2) & z0.isNotNull() & z1.isNotNull() & ~F.isnan(z0) & ~F.isnan(z1)
     logits = winners.where(F.col("logits").isNotNull() & ok).select(*KEY, (z1 - z0).alias("text_logit"))
     feats = text_features(_posts(spark, data_dir))
