@@ -98,18 +98,29 @@ def active_terms(watch_terms: DataFrame) -> list[str]:
     return sorted(r.term for r in bounded_collect(terms, MAX_INLINE_TERMS, "watch terms"))
 
 
-def matched_terms(text: Column, terms: list[str]) -> Column:
-    """The distinct terms that occur in lower(text), as an array (JVM higher-order function)."""
-    lowered = F.lower(text)
-    arr = F.array(*[F.lit(t) for t in terms]) if terms else F.array().cast("array<string>")
-    return F.filter(arr, lambda t: F.instr(lowered, t) > 0)
+# Up to this many terms are matched by one unrolled expression per term (whole-stage
+# code generation); longer lists use one higher-order function over a literal array.
+UNROLL_MAX_TERMS = 200
+
+
+def matched_terms(lowered: Column, terms: list[str]) -> Column:
+    """The distinct terms that occur in ``lowered`` (already lower-cased text), as an array.
+
+    ``lowered`` should be a column computed once per row, not an expression, so
+    that lower-casing a long text is not repeated for every term.
+    """
+    if not terms:
+        return F.array().cast("array<string>")
+    if len(terms) <= UNROLL_MAX_TERMS:
+        return F.array_compact(F.array(*[F.when(F.instr(lowered, t) > 0, F.lit(t)) for t in terms]))
+    return F.filter(F.array(*[F.lit(t) for t in terms]), lambda t: F.instr(lowered, t) > 0)
 
 
 def filter_keywords(listings: DataFrame, terms: list[str]) -> DataFrame:
     """Rows whose title or body mentions at least one term, with the number matched."""
-    combined = combine_text(F.col("title"), F.col("selftext"))
+    lowered = listings.select("id", "poll_id", F.lower(combine_text(F.col("title"), F.col("selftext"))).alias("_l"))
     return (
-        listings.select("id", "poll_id", F.size(matched_terms(combined, terms)).cast("int").alias("matched"))
+        lowered.select("id", "poll_id", F.size(matched_terms(F.col("_l"), terms)).cast("int").alias("matched"))
         .where(F.col("matched") > 0)
     )
 

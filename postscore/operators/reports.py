@@ -75,11 +75,8 @@ def keyword_fake_rate(posts: DataFrame, terms: list[str]) -> DataFrame:
     no posts still get a row.
     """
     spark = posts.sparkSession
-    hits = posts.select(
-        F.explode(matched_terms(combine_text(F.col("title"), F.col("text")), terms)).alias("term"),
-        "prob_fake",
-        "prediction",
-    )
+    lowered = posts.select(F.lower(combine_text(F.col("title"), F.col("text"))).alias("_l"), "prob_fake", "prediction")
+    hits = lowered.select(F.explode(matched_terms(F.col("_l"), terms)).alias("term"), "prob_fake", "prediction")
     counts = _partials(hits, "term")
     all_terms = spark.createDataFrame([(t,) for t in terms], "term string")
     full = all_terms.join(F.broadcast(counts) if len(terms) <= 100_000 else counts, "term", "left").select(
