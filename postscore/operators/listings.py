@@ -112,8 +112,8 @@ def matched_terms(lowered: Column, terms: list[str]) -> Column:
     if not terms:
         return F.array().cast("array<string>")
     if len(terms) <= UNROLL_MAX_TERMS:
-        return F.array_compact(F.array(*[F.when(F.instr(lowered, t) > 0, F.lit(t)) for t in terms]))
-    return F.filter(F.array(*[F.lit(t) for t in terms]), lambda t: F.instr(lowered, t) > 0)
+        return F.array_compact(F.array(*[F.when(lowered.contains(F.lit(t)), F.lit(t)) for t in terms]))
+    return F.filter(F.array(*[F.lit(t) for t in terms]), lambda t: lowered.contains(t))
 
 
 def filter_keywords(listings: DataFrame, terms: list[str]) -> DataFrame:

@@ -26,3 +26,16 @@ def bounded_collect(df: DataFrame, max_rows: int, what: str) -> list:
     if len(rows) > max_rows:
         raise ValueError(f"{what}: more than {max_rows} rows; refusing to inline them into the plan")
     return rows
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over the cluster before per-row heavy work (regex, JSON, models).
+
+    A landed table written as a few large row groups scans as a few tasks; then
+    every text expression runs on a few cores. When the scan has fewer
+    partitions than the cluster's default parallelism, rows are redistributed
+    round-robin; a large input that already scans as many tasks is left as is,
+    so this costs nothing at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

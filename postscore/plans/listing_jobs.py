@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ..functions.messages import encode
 from ..operators import listings as ls
 from ..operators import producer as pr
+from ..operators.sizing import spread
 from ..workspace import new_folder
 from ..schemas import SENT_MESSAGE
 from .common import K_NEWEST, TOPIC, table
@@ -32,12 +33,12 @@ def anti_join_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_post_message(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ls.project_post_message(table(spark, data_dir, "post_listings"))
+    return ls.project_post_message(spread(table(spark, data_dir, "post_listings")))
 
 
 def json_encode_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shaped messages with their UTF-8 JSON value."""
-    msgs = ls.project_post_message(table(spark, data_dir, "post_listings"))
+    msgs = ls.project_post_message(spread(table(spark, data_dir, "post_listings")))
     return msgs.withColumn("value", encode(*SENT))
 
 
@@ -57,7 +58,7 @@ def produce_post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = ls.active_terms(table(spark, data_dir, "watch_terms"))
-    return ls.filter_keywords(table(spark, data_dir, "post_listings"), terms)
+    return ls.filter_keywords(spread(table(spark, data_dir, "post_listings")), terms)
 
 
 def listing_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import listings as ls
 from ..operators import reports as rp
+from ..operators.sizing import spread
 from .common import table
 
 
@@ -21,7 +22,7 @@ def pending_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_fake_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = ls.active_terms(table(spark, data_dir, "watch_terms"))
-    return rp.keyword_fake_rate(table(spark, data_dir, "stored_posts"), terms)
+    return rp.keyword_fake_rate(spread(table(spark, data_dir, "stored_posts")), terms)
 
 
 def stale_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from ..functions.text import combine_text
 from ..operators import inference as inf
 from ..operators import scoring as sc
 from ..operators import table_jobs as tj
+from ..operators.sizing import spread
 from ..schemas import KEY
 from ..workspace import new_folder
 from .common import CHECKED_TS, DAY, table, working_copy
@@ -95,7 +96,7 @@ def apply_model_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte-level BPE ids and attention mask of each post's combined text, at most 512 tokens."""
-    posts = _posts(spark, data_dir)
+    posts = spread(_posts(spark, data_dir))
     tok = inf.tokenize_truncate(combine_text(F.col("title"), F.col("text")))
     return posts.select(*KEY, tok.alias("t")).select(
         *KEY, F.col("t.input_ids").alias("input_ids"), F.col("t.attention_mask").alias("attention_mask")
@@ -104,7 +105,9 @@ def tokenize_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_batch_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two logits per post from a classifier loaded once per worker (the stand-in model here)."""
-    posts = _posts(spark, data_dir).select(*KEY, combine_text(F.col("title"), F.col("text")).alias("combined_text"))
+    posts = spread(_posts(spark, data_dir)).select(
+        *KEY, combine_text(F.col("title"), F.col("text")).alias("combined_text")
+    )
     return inf.model_scorer()(posts, "combined_text").select(*KEY, "combined_text", "logits")
 
 

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from ..functions import features as feat
 from ..functions import text as tx
+from ..operators.sizing import spread
 from ..schemas import KEY
 from .common import table
 
 
 def _listing_text(spark: SparkSession, data_dir: str, fn) -> DataFrame:
-    listings = table(spark, data_dir, "post_listings")
+    listings = spread(table(spark, data_dir, "post_listings"))
     return listings.select("id", "poll_id", "selftext", fn(F.col("selftext")).alias("result"))
 
 
@@ -35,7 +36,7 @@ def text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _combined(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = table(spark, data_dir, "stored_posts")
+    posts = spread(table(spark, data_dir, "stored_posts"))
     return posts.select(*KEY, tx.combine_text(F.col("title"), F.col("text")).alias("combined_text"))
 
 
@@ -79,7 +80,7 @@ def text_features(posts: DataFrame) -> DataFrame:
 
 def post_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One feature row per stored post."""
-    return text_features(table(spark, data_dir, "stored_posts"))
+    return text_features(spread(table(spark, data_dir, "stored_posts")))
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what

@@ -63,6 +63,23 @@ def latest_offsets(messages: DataFrame) -> DataFrame:
     return messages.groupBy("partition").agg(F.max("offset").alias("start_offset"))
 
 
+def publish_kafka(messages: DataFrame, topic: str, kafka_options: dict) -> None:
+    """Send one unkeyed message per row of ``messages.value`` to a Kafka topic.
+
+    Needs the Spark Kafka connector on the class path (untested here). Kafka
+    assigns partitions and offsets; delivery is at least once, so consumers
+    de-duplicate replays by KEY as the ingest does.
+    """
+    (
+        messages.select(F.lit(None).cast("binary").alias("key"), "value")
+        .where(F.col("value").isNotNull())
+        .write.format("kafka")
+        .options(**kafka_options)
+        .option("topic", topic)
+        .save()
+    )
+
+
 def publish(messages: DataFrame, path: str, topic: str, partitions: int = 3) -> DataFrame:
     """Append one unkeyed message per row of ``messages.value`` to a topic folder.
 
