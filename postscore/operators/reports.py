@@ -54,6 +54,23 @@ def fake_rate_by_category_day(posts: DataFrame, communities: DataFrame) -> DataF
     return _ratios(rolled).select("post_date", "category", "posts", "scored", "fake", "fake_share", "mean_prob")
 
 
+def top_links_by_day(posts: DataFrame, k: int = 10) -> DataFrame:
+    """Per day, the ``k`` links (non-empty url) posted most often, with their scores.
+
+    Rows are first counted per (day, url) with partial aggregation, so a viral
+    link never gathers its rows in one task; the per-day ranking then runs over
+    one row per link, and Spark keeps only the top ``k`` of each task before the
+    shuffle (WindowGroupLimit). Ties are broken by url.
+    """
+    from pyspark.sql import Window
+
+    links = posts.where(F.col("url").isNotNull() & (F.length("url") > 0))
+    per_link = _ratios(_partials(links, "post_date", "url"))
+    w = Window.partitionBy("post_date").orderBy(F.col("posts").desc(), F.col("url").asc())
+    ranked = per_link.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("post_date", "rank", "url", "posts", "scored", "fake", "fake_share", "mean_prob")
+
+
 def pending_backlog_by_day(posts: DataFrame) -> DataFrame:
     """Per day: rows, pending, scored, stale (pending with an old label) and the oldest pending time."""
     pend = is_pending(F.col("prob_fake"))

@@ -25,6 +25,11 @@ def keyword_fake_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.keyword_fake_rate(spread(table(spark, data_dir, "stored_posts")), terms)
 
 
+def top_links_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most-posted links of each day, with how many of their posts were scored and flagged."""
+    return rp.top_links_by_day(table(spark, data_dir, "stored_posts"), 10)
+
+
 def stale_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.stale_predictions(table(spark, data_dir, "stored_posts"))
 
@@ -138,3 +143,19 @@ WITH k AS (
 )
 SELECT * FROM r
 """
+
+TOP_LINKS_BY_DAY_SQL = r"""
+WITH g AS (
+  SELECT post_date, url, count(*) AS posts,
+         count(*) FILTER (WHERE CAST(prob_fake AS DOUBLE) >= 0) AS scored,
+         count(*) FILTER (WHERE CAST(prob_fake AS DOUBLE) >= 0 AND prediction = 'Fake') AS fake,
+         sum(CAST(prob_fake AS DOUBLE)) FILTER (WHERE CAST(prob_fake AS DOUBLE) >= 0) AS prob_sum
+  FROM stored_posts WHERE url IS NOT NULL AND length(url) > 0 GROUP BY post_date, url
+), r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY post_date ORDER BY posts DESC, url ASC) AS INTEGER) AS rank FROM g
+)
+SELECT post_date, rank, url, posts, scored, fake,
+       CASE WHEN scored > 0 THEN CAST(fake AS DOUBLE) / scored END AS fake_share,
+       CASE WHEN scored > 0 THEN prob_sum / scored END AS mean_prob
+FROM r WHERE rank <= 10
+"""

@@ -122,8 +122,9 @@ def score_with_features(spark: SparkSession, data_dir: str, **weights) -> DataFr
     z0, z1 = F.get(F.col("logits"), 0), F.get(F.col("logits"), 1)
     ok = (F.size("logits") == 2) & z0.isNotNull() & z1.isNotNull() & ~F.isnan(z0) & ~F.isnan(z1)
     logits = winners.where(F.col("logits").isNotNull() & ok).select(*KEY, (z1 - z0).alias("text_logit"))
-    feats = text_features(_posts(spark, data_dir))
-    j = logits.join(feats, KEY)
+    # Join first, so that text features are computed only for posts that have a score.
+    posts = _posts(spark, data_dir).join(logits, KEY, "left_semi")
+    j = logits.join(text_features(posts), KEY)
     z = (
         F.lit(w["bias"])
         + F.lit(w["w_text"]) * F.col("text_logit")

@@ -1,11 +1,12 @@
 """Streaming de-duplication of listing snapshots.
 
 ``dedup_stream`` is exact: each id is emitted once, from its earliest sighting.
-Every micro-batch is first reduced to one row per id (a partial aggregate, so a
-post listed in thousands of polls never gathers in one task), then anti-joined
-with the ids emitted by earlier batches. Emitted rows and their ids are written
-per ``batch_id``, so a replayed batch rewrites its own output and a restart
-keeps every id it has seen.
+The seen ids are Spark state (``applyInPandasWithState`` keyed by id, stored in
+the query's checkpoint), so each micro-batch touches only its own ids and a
+restart keeps every id it has seen. Within one micro-batch the rows of an id
+are at most one per poll in that batch, so a group stays small; the earliest of
+them is emitted unless the id was seen before. Emitted rows are written per
+``batch_id``, so a replayed batch rewrites its own output.
 
 ``dedup_within_watermark`` bounds the state instead: Spark keeps an id only until
 the watermark on poll time passes it, after which a relisted post is emitted
@@ -20,16 +21,48 @@ from ..schemas import LISTING
 from . import sinks
 
 
+# Order of a sighting: earliest poll, then fewer comments, then lower score; the
+# remaining columns only make the choice deterministic (nulls first, as Spark
+# orders struct fields).
+_SIGHTING_ORDER = ls.SIGHTING_ORDER + [c for c in LISTING.fieldNames() if c not in ls.SIGHTING_ORDER]
+
+
+def _first_unseen(key, frames, state):
+    import pandas as pd
+
+    if state.exists:
+        for _ in frames:
+            pass
+        return
+    rows = pd.concat(list(frames), ignore_index=True)
+    if rows.empty:
+        return
+    first = rows.sort_values(_SIGHTING_ORDER, na_position="first", kind="mergesort").head(1)
+    state.update((True,))
+    yield first[LISTING.fieldNames()]
+
+
+def first_unseen(listings: DataFrame) -> DataFrame:
+    """Streaming rows: each id once, from its earliest sighting, with the seen ids as state."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    return listings.groupBy("id").applyInPandasWithState(
+        _first_unseen,
+        outputStructType=LISTING,
+        stateStructType="seen boolean",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+
+
 def dedup_stream(listings: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None):
     """Start the exact de-duplication query; emitted rows land under ``out_path``."""
-    spark = listings.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        firsts = ls.first_sighting(batch)
-        earlier = sinks.read_before(spark, out_path, LISTING, batch_id).select("id")
-        sinks.write_batch(firsts.join(earlier, "id", "left_anti"), out_path, batch_id)
+        sinks.write_batch(batch, out_path, batch_id)
 
-    writer = listings.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = first_unseen(listings).writeStream.outputMode("append").foreachBatch(apply)
+    writer = writer.option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
