@@ -3,7 +3,7 @@
 A sweep publishes its messages first and records their ids in the seen-id table
 afterwards. A rerun of the same sweep finds the ids recorded and emits nothing;
 a sweep stopped between the two steps is safe too, because publishing skips
-values already in the topic.
+values sent since the latest recorded id.
 """
 
 from pyspark.sql import DataFrame
@@ -38,7 +38,11 @@ def sweep(listings: DataFrame, communities: DataFrame, seen_path: str, topic_pat
           k: int = DEFAULT_K, partitions: int = 3) -> DataFrame:
     """Publish the sweep's new messages, then add their ids to the seen-id table at ``seen_path``."""
     spark = listings.sparkSession
-    msgs = new_messages(listings, communities, read_seen(spark, seen_path), k).checkpoint(eager=True)
-    tp.publish(msgs, topic_path, topic, partitions)
+    seen = read_seen(spark, seen_path)
+    # Messages of an earlier sweep that stopped before recording its ids were sent
+    # after the latest recorded id; only those need the duplicate check.
+    last_recorded = seen.agg(F.max(F.unix_micros("first_seen"))).first()[0]
+    msgs = new_messages(listings, communities, seen, k).checkpoint(eager=True)
+    tp.publish(msgs, topic_path, topic, partitions, dedupe_since=last_recorded)
     msgs.select("id", F.current_timestamp().alias("first_seen")).write.mode("append").parquet(seen_path)
     return msgs

@@ -80,22 +80,27 @@ def publish_kafka(messages: DataFrame, topic: str, kafka_options: dict) -> None:
     )
 
 
-def publish(messages: DataFrame, path: str, topic: str, partitions: int = 3) -> DataFrame:
+def publish(messages: DataFrame, path: str, topic: str, partitions: int = 3, dedupe_since=None) -> DataFrame:
     """Append one unkeyed message per row of ``messages.value`` to a topic folder.
 
     A value already in the topic is not sent again, so a rerun of the same sweep
-    publishes nothing twice. Partitions are chosen by a hash of the value; offsets
-    continue each partition's log, dense and increasing in send order. Returns
-    the rows written.
+    publishes nothing twice. ``dedupe_since`` (epoch microseconds) limits that check to
+    messages sent after it; the filter on the send time skips older Parquet row
+    groups, so a long topic is not re-read in full. Partitions are chosen by a
+    hash of the value; offsets continue each partition's log, dense and
+    increasing in send order. Returns the rows written.
     """
     spark = messages.sparkSession
     values = messages.select("value").where(F.col("value").isNotNull())
     digest = F.sha2(F.col("value"), 256)
     existing = _existing(spark, path)
     if existing is not None:
-        sent = existing.select(digest.alias("digest"), F.col("partition").alias("p"), F.col("offset").alias("o"))
-        values = values.withColumn("digest", digest).join(sent.select("digest"), "digest", "left_anti")
-        base = sent.groupBy(F.col("p").alias("partition")).agg((F.max("o") + 1).alias("base"))
+        since = None if dedupe_since is None else F.timestamp_micros(F.lit(int(dedupe_since)))
+        recent = existing if since is None else existing.where(F.col("timestamp") > since)
+        sent = recent.select(digest.alias("digest"))
+        values = values.withColumn("digest", digest).join(sent, "digest", "left_anti")
+        # Only the two position columns are read to continue each partition's log.
+        base = existing.groupBy("partition").agg((F.max("offset") + 1).alias("base"))
     else:
         values = values.withColumn("digest", digest)
         base = None

@@ -79,3 +79,20 @@ def test_backfill_twice_changes_nothing(spark, sf_small):
     second = tj.backfill(t, dt.datetime(2026, 3, 3, tzinfo=dt.timezone.utc))
     assert second.written == 0
     assert first.exceptAll(t.read()).count() == 0
+
+
+def test_sweep_rerun_and_interrupted_sweep_publish_nothing_twice(spark, sf_small, tmp_path):
+    from postscore.operators import producer as pr
+    from postscore.sources import topic as tp
+
+    seen, topic_dir = str(tmp_path / "seen"), str(tmp_path / "topic")
+    table(spark, sf_small, "seen_ids").write.parquet(seen)
+    listings, communities = table(spark, sf_small, "post_listings"), table(spark, sf_small, "communities")
+    first = pr.sweep(listings, communities, seen, topic_dir, "posts-feed").count()
+    assert pr.sweep(listings, communities, seen, topic_dir, "posts-feed").count() == 0
+    # A sweep that published but stopped before recording its ids: publish the same values again.
+    again = pr.new_messages(listings, communities, table(spark, sf_small, "seen_ids"))
+    tp.publish(again, topic_dir, "posts-feed", dedupe_since=0)
+    sent = tp.read_messages(spark, topic_dir)
+    assert sent.count() == first == sent.select("value").distinct().count()
+    assert sent.groupBy("partition", "offset").count().where("count > 1").count() == 0
