@@ -1,12 +1,20 @@
 """Streaming de-duplication of listing snapshots.
 
 ``dedup_stream`` is exact: each id is emitted once, from its earliest sighting.
-The seen ids are Spark state (``applyInPandasWithState`` keyed by id, stored in
-the query's checkpoint), so each micro-batch touches only its own ids and a
-restart keeps every id it has seen. Within one micro-batch the rows of an id
-are at most one per poll in that batch, so a group stays small; the earliest of
-them is emitted unless the id was seen before. Emitted rows are written per
-``batch_id``, so a replayed batch rewrites its own output.
+Two ways keep the seen ids:
+
+* ``"history"`` (default): each micro-batch is reduced to one row per id in the
+  JVM (a partial aggregate, so a post listed in thousands of polls never
+  gathers in one task) and anti-joined with the ids emitted by earlier batches,
+  read back from the output folder (only the ``id`` column). Work per batch
+  grows with the number of ids ever emitted, but it is a columnar scan and a
+  join with no Python.
+* ``"state"``: the seen ids are Spark state (``applyInPandasWithState`` keyed by
+  id, in the query's checkpoint), so each batch touches only its own ids; the
+  price is one Python call per id and batch.
+
+Emitted rows are written per ``batch_id``, so a replayed batch rewrites its own
+output, and a restart keeps every id seen.
 
 ``dedup_within_watermark`` bounds the state instead: Spark keeps an id only until
 the watermark on poll time passes it, after which a relisted post is emitted
@@ -31,15 +39,15 @@ def _first_unseen(key, frames, state):
     import pandas as pd
 
     if state.exists:
-        for _ in frames:
-            pass
         return
-    rows = pd.concat(list(frames), ignore_index=True)
-    if rows.empty:
+    parts = [f for f in frames if len(f)]
+    if not parts:
         return
-    first = rows.sort_values(_SIGHTING_ORDER, na_position="first", kind="mergesort").head(1)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    if len(rows) > 1:
+        rows = rows.sort_values(_SIGHTING_ORDER, na_position="first", kind="mergesort")
     state.update((True,))
-    yield first[LISTING.fieldNames()]
+    yield rows.iloc[:1]
 
 
 def first_unseen(listings: DataFrame) -> DataFrame:
@@ -55,14 +63,26 @@ def first_unseen(listings: DataFrame) -> DataFrame:
     )
 
 
-def dedup_stream(listings: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None):
+def dedup_stream(listings: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None,
+                 method: str = "history"):
     """Start the exact de-duplication query; emitted rows land under ``out_path``."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, out_path, batch_id)
-
-    writer = first_unseen(listings).writeStream.outputMode("append").foreachBatch(apply)
-    writer = writer.option("checkpointLocation", checkpoint)
+    spark = listings.sparkSession
+    if method == "state":
+        source = first_unseen(listings)
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            sinks.write_batch(batch, out_path, batch_id)
+    elif method == "history":
+        source = listings
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            firsts = ls.first_sighting(batch)
+            earlier = sinks.read_before(spark, out_path, LISTING, batch_id).select("id")
+            sinks.write_batch(firsts.join(earlier, "id", "left_anti"), out_path, batch_id)
+    else:
+        raise ValueError("method must be 'history' or 'state'")
+
+    writer = source.writeStream.outputMode("append").foreachBatch(apply).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 

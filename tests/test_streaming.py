@@ -75,13 +75,14 @@ def test_ingest_stream_restart_equals_batch(spark, sf_small):
     assert_same(table.read(), duck(sf_small), ij.INGEST_POST_MESSAGES_EVENT_TIME_SQL)
 
 
-def test_dedup_stream_restart_equals_first_sightings(spark, sf_small):
+@pytest.mark.parametrize("method", ["history", "state"])
+def test_dedup_stream_restart_equals_first_sightings(spark, sf_small, method):
     chunks = _chunks(spark, os.path.join(sf_small, "post_listings.parquet"), "polled_at", LISTING)
     source, out, ckpt = _folder(spark, "listings"), _folder(spark, "dedup"), _folder(spark, "ckpt")
 
     def run():
         stream = spark.readStream.schema(LISTING).option("maxFilesPerTrigger", 1).parquet(source)
-        slst.dedup_stream(stream, out, ckpt).awaitTermination()
+        slst.dedup_stream(stream, out, ckpt, method=method).awaitTermination()
 
     _land(chunks[:1], source)
     run()
