@@ -1,6 +1,6 @@
 """Consumer side: parse wire messages, derive keys, validate, and upsert into the post table.
 
-Two modes exist. ``reference`` dates every post by the ingest clock (the
+Two modes exist. ``clock`` dates every post by the ingest clock (the
 consumer reads a publish field the producer never sends) and stores 0 upvotes.
 ``event`` dates a post by its publish string, else its creation time, else the
 clock, and keeps the sent upvotes when they are a JSON integer.
@@ -16,7 +16,7 @@ from ..functions.messages import decoded_struct, sent_double, sent_int
 from ..functions.scores import PENDING
 from ..schemas import INGEST_WRITTEN, KEY, PARSED_FIELDS, STORED_COLUMNS
 
-MODES = ("reference", "event")
+MODES = ("clock", "event")
 # Order of messages: the latest send time wins, then partition, then offset.
 MESSAGE_ORDER = ["timestamp", "partition", "offset"]
 
@@ -40,7 +40,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
              F.col("m").getField("corrupt").alias("corrupt"))
 
 
-def project_stored_rows(decoded: DataFrame, ingest_ts, mode: str = "reference") -> DataFrame:
+def project_stored_rows(decoded: DataFrame, ingest_ts, mode: str = "clock") -> DataFrame:
     """The ten columns written at ingest, plus message position; nothing is dropped."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
@@ -85,7 +85,7 @@ def with_reason(rows: DataFrame) -> DataFrame:
     return rows.withColumn("reason", rejection_reason(rows))
 
 
-def ingest_rows(messages: DataFrame, ingest_ts, mode: str = "reference") -> DataFrame:
+def ingest_rows(messages: DataFrame, ingest_ts, mode: str = "clock") -> DataFrame:
     """Decode, key and judge every message: one row per message, with ``reason``."""
     return with_reason(project_stored_rows(decode_messages(messages), ingest_ts, mode))
 

@@ -35,7 +35,7 @@ def ingest_batch(
     table: PostTable,
     messages: DataFrame,
     ingest_ts,
-    mode: str = "reference",
+    mode: str = "clock",
     quarantine_path: str | None = None,
 ) -> PassReport:
     """Parse, key and validate ``messages``; quarantine rejects; upsert the rest.

@@ -38,7 +38,7 @@ def stream_ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_microbatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only log of rows each non-empty micro-batch upserted, with its batch id."""
-    _, paths = _ingest_run(spark, data_dir, "microbatch", "reference")
+    _, paths = _ingest_run(spark, data_dir, "microbatch", "clock")
     return sinks.read_batches(spark, paths["applied"], _applied_schema()).select("batch_id", *_applied_schema().fieldNames())
 
 
@@ -53,7 +53,7 @@ def _applied_schema():
 
 def count_ingested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, valid and rejected rows per ingest micro-batch, before equal keys collapse."""
-    _, paths = _ingest_run(spark, data_dir, "count-ingest", "reference")
+    _, paths = _ingest_run(spark, data_dir, "count-ingest", "clock")
     return sing.batch_counts(spark, paths["counts"])
 
 

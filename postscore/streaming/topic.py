@@ -66,7 +66,7 @@ def counts_by_window(messages: DataFrame, ingest_ts, window: str = "1 hour") ->
     No watermark is needed for bounded state: the number of groups is the number
     of (hour, community) pairs, which grows with time, not with message volume.
     """
-    judged = ing.ingest_rows(messages, ingest_ts, "reference")
+    judged = ing.ingest_rows(messages, ingest_ts, "clock")
     valid = ing.valid_rows(judged)
     return valid.groupBy(F.window("timestamp", window).alias("w"), F.col("subreddit")).agg(
         F.count(F.lit(1)).alias("posts")

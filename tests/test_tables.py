@@ -35,15 +35,15 @@ def test_upsert_twice_equals_once(spark, sf_small):
 def test_replayed_ingest_changes_nothing(spark, sf_small):
     t = working_copy(spark, sf_small, "replay")
     msgs = table(spark, sf_small, "post_messages")
-    tj.ingest_batch(t, msgs, INGEST_TS, "reference")
+    tj.ingest_batch(t, msgs, INGEST_TS, "clock")
     first = t.read().checkpoint(eager=True)
-    tj.ingest_batch(t, msgs, INGEST_TS, "reference")
+    tj.ingest_batch(t, msgs, INGEST_TS, "clock")
     again = t.read()
     assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
 
 
 def test_quarantine_split_loses_nothing(spark, sf_small):
-    judged = ing.ingest_rows(table(spark, sf_small, "post_messages"), INGEST_TS, "reference").checkpoint(eager=True)
+    judged = ing.ingest_rows(table(spark, sf_small, "post_messages"), INGEST_TS, "clock").checkpoint(eager=True)
     total = table(spark, sf_small, "post_messages").count()
     assert ing.valid_rows(judged).count() + ing.rejected_rows(judged).count() == total
 
