@@ -30,7 +30,7 @@ def labelled_rows(labels: DataFrame) -> DataFrame:
     )
 
 
-def build_pipeline(num_features: int = 1 << 14, reg: float = 0.02, max_iter: int = 40) -> Pipeline:
+def build_pipeline(num_features: int = 1 << 14, reg: float = 0.3, max_iter: int = 40) -> Pipeline:
     """Word and bigram hashing, IDF and L2-regularized logistic regression.
 
     The hashed space is kept modest: every optimizer iteration is one distributed
