@@ -20,3 +20,15 @@ def test_save_load_and_partitioning(spark, sf_small, tmp_path):
     rows = a.join(b, "sample_id").collect()
     assert rows and all(abs(r.prob - r.prob2) < 1e-12 for r in rows)
     assert all(0.0 <= r.prob <= 1.0 for r in rows)
+
+
+def test_holdout_auc_meets_the_bar(spark, data_root):
+    """AUC at least 0.65 from 250 held-out rows, and 0.75 from 2,000."""
+    labels = table(spark, os.path.join(data_root, "sf0.1"), "fake_labels")
+    model = tr.fit(labels)
+    report = tr.evaluate(tr.holdout_scores(model, labels)).first()
+    if report.rows >= 2000:
+        assert report.auc >= 0.75
+    elif report.rows >= 250:
+        assert report.auc >= 0.65
+    assert 0.0 <= report.accuracy <= 1.0
