@@ -1,7 +1,6 @@
 """Producer jobs over landed listing snapshots."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.messages import encode
 from ..operators import listings as ls

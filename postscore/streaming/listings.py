@@ -22,7 +22,6 @@ again.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ..operators import listings as ls
 from ..schemas import LISTING

@@ -1,7 +1,6 @@
 """Post-table properties: upserts are idempotent, passes rewrite only their day, splits lose nothing."""
 
 import datetime as dt
-import os
 
 from pyspark.sql import functions as F
 
