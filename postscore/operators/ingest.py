@@ -15,6 +15,7 @@ from ..functions import keys
 from ..functions.messages import decoded_struct, sent_double, sent_int
 from ..functions.scores import PENDING
 from ..schemas import INGEST_WRITTEN, KEY, PARSED_FIELDS, STORED_COLUMNS
+from .sizing import broadcast_if_small
 
 MODES = ("clock", "event")
 # Order of messages: the latest send time wins, then partition, then offset.
@@ -126,15 +127,16 @@ def upsert(current: DataFrame, batch: DataFrame) -> DataFrame:
     The batch sets the seven written columns; ``prediction`` and
     ``last_checked`` keep their stored values and are null for new keys.
     ``current`` only needs the rows of the dates the batch touches.
+
+    A micro-batch is small next to a day of stored rows, so its keys are
+    broadcast once their number is proven small: stored rows the batch does not
+    touch then pass through an anti-join without being shuffled, and only the
+    few matched rows are joined to the batch. A batch too large to broadcast is
+    joined by shuffle on KEY (one exchange of ``current``, reused by both joins).
     """
-    b = batch.select(*KEY, *[F.col(c).alias(f"_b_{c}") for c in INGEST_WRITTEN], F.lit(True).alias("_hit"))
-    merged = current.join(b, KEY, "full_outer")
-    cols = []
-    for c in STORED_COLUMNS:
-        if c in KEY:
-            cols.append(F.col(c))
-        elif c in INGEST_WRITTEN:
-            cols.append(F.when(F.col("_hit"), F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return merged.select(*cols)
+    b = batch.select(*KEY, *INGEST_WRITTEN)
+    keys = broadcast_if_small(b.select(*KEY))
+    untouched = current.join(keys, KEY, "left_anti")
+    kept = current.join(keys, KEY, "left_semi").select(*KEY, "prediction", "last_checked")
+    written = b.join(kept, KEY, "left")
+    return untouched.select(*STORED_COLUMNS).unionByName(written.select(*STORED_COLUMNS))
