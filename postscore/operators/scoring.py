@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.scores import THRESHOLD, is_pending, is_valid, label, softmax_fake, standin_logits
 from ..functions.text import combine_text
 from ..schemas import KEY, STORED_COLUMNS
+from .sizing import broadcast_if_small
 
 Scorer = Callable[[DataFrame, str], DataFrame]
 
@@ -110,7 +111,9 @@ def apply_updates(rows: DataFrame, updates: DataFrame) -> DataFrame:
         F.col("last_checked").alias("_u_checked"),
         F.lit(True).alias("_u_hit"),
     )
-    joined = rows.join(u, KEY, "left")
+    # A pass or merge updates few rows of the days it touches: broadcast the
+    # updates once their size is proven, so the stored rows are not shuffled.
+    joined = rows.join(broadcast_if_small(u), KEY, "left")
     hit = F.coalesce(F.col("_u_hit"), F.lit(False))
     out = []
     for c in STORED_COLUMNS:
