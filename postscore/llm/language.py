@@ -26,7 +26,9 @@ TRAIN_DOCS = 250
 RUN_WORDS, SEQUENCE_WORDS = 20, 64
 EPOCHS, RATE = 4, 0.3
 # Characters and words that are worked on at once.
-CHARS_AT_ONCE, WORDS_AT_ONCE = 1 << 20, 1 << 21
+CHARS_AT_ONCE, WORDS_AT_ONCE = 1 << 19, 1 << 20
+# No letters are assigned beyond.
+CODE_POINTS = 0x40000
 
 
 @dataclass
@@ -39,7 +41,7 @@ class Model:
 @cache
 def letters() -> tuple[np.ndarray, np.ndarray]:
     """For each code point: whether it is a letter, and its lower case."""
-    points = [chr(i) for i in range(0x110000)]
+    points = [chr(i) for i in range(CODE_POINTS)]
     lower = [p.lower() for p in points]
     return np.array([p.isalpha() for p in points]), np.array([ord(x) if len(x) == 1 else ord(p) for p, x in zip(points, lower, strict=True)], np.uint32)
 
@@ -61,7 +63,8 @@ def word_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     """
     is_letter, lower = letters()
     codes = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le", "replace"), np.uint32)
-    inside = is_letter[np.minimum(codes, 0x10FFFF)]
+    codes = np.minimum(codes, CODE_POINTS - 1)
+    inside = is_letter[codes]
     edge = np.diff(inside.astype(np.int8), prepend=0, append=0)
     starts, ends = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
     bounds = np.cumsum([len(t) + 1 for t in texts])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, language, line_dedup, packing, simhash_dedup
+from . import decontamination, extraction, fingerprints, language, line_dedup, packing, quality, simhash_dedup, toxicity
 from .shared import ascii_lower, held_out, id_text, read_table, text_hash
 
 
@@ -53,3 +53,29 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     found = docs.select("doc_id", language.language_of(language.fit(docs), docs).alias("found"))
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, compared with that of an edited copy and of the next document."""
+    return fingerprints.compare_with_edits(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, with the nearest labelled examples."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    index = toxicity.fit(docs, read_table(spark, data_dir, "labels"))
+    found = docs.select("doc_id", toxicity.toxicity_of(index, docs).alias("f"))
+    flagged = (F.col("f.score") >= 0.3).cast("int").alias("predicted")
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "f.score", flagged, "f.evidence")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from heuristic votes over all of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    _, scorer = quality.train(docs)
+    return quality.score(docs, scorer)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return extraction.extract(read_table(spark, data_dir, "pages"))
