@@ -17,18 +17,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .shared import cut_lineage, id_text, text_hash
+from .shared import computed_once, cut_lineage, id_text, text_hash
 
 PIECE = r"\S{1,4}"
 RUN_PIECES = 4
 SKETCH = 64
 
 
-def _with(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often the body names it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def anchors(text: Column, item: Callable[[Column, Column], Column]) -> Column:
     """``item(place, hash)`` for each anchor of a text, in order; place counts pieces from 0.
 
@@ -45,9 +40,9 @@ def anchors(text: Column, item: Callable[[Column, Column], Column]) -> Column:
     def of_pieces(pieces: Column) -> Column:
         pairs = F.zip_with(F.slice(pieces, 1, F.size(pieces) - 1), F.slice(pieces, 2, F.size(pieces)), lambda a, b: F.xxhash64(a, b))
         whole = F.transform(F.slice(pieces, 1, 1), lambda _: item(F.lit(0), F.xxhash64(F.array_join(pieces, " "))))
-        return F.when(F.size(pieces) < RUN_PIECES, whole).otherwise(_with(pairs, of_pairs))
+        return F.when(F.size(pieces) < RUN_PIECES, whole).otherwise(computed_once(pairs, of_pairs))
 
-    return _with(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0)), of_pieces)
+    return computed_once(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0)), of_pieces)
 
 
 def anchor_places(docs: DataFrame) -> DataFrame:

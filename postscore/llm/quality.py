@@ -8,6 +8,7 @@ and word shapes then learns these likelihoods, and so also judges texts on which
 all labellers abstain.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .shared import cut_lineage, text_hash
+from .shared import computed_once, cut_lineage, text_hash
 
 BUCKETS = 1 << 16
 # Bound of the sample that the scorer learns from.
@@ -26,61 +27,70 @@ TRAIN_DOCS = 20_000
 
 
 # A word right after itself.
-AGAIN = r"(?<!\S)(\S+)(?=\s+\1(?!\S))"
-
-
-def labellers(text: Column) -> dict[str, Column]:
-    """Votes on a text: 1 good, 0 bad, -1 abstain."""
-    length = F.greatest(F.length(text), F.lit(1))
-    share = lambda pattern: F.regexp_count(text, F.lit(pattern)) / length
-    words = F.greatest(F.regexp_count(text, F.lit(r"\S+")), F.lit(1))
-    lines = F.filter(F.split(text, "\n"), lambda x: F.trim(x) != "")
-
-    def vote(value: Column, bad: Column, good: Column) -> Column:
-        return F.when(bad, 0).when(good, 1).otherwise(-1)
-
-    symbols, capitals = share(r"[^\p{L}\p{N}\s.,;:'\"()\-]"), share(r"\p{Lu}")
-    letters, shout = share(r"\p{L}"), F.regexp_count(text, F.lit("[!?]{2}")) / words
-    bars = F.regexp_count(text, F.lit(r" [|>»·] ")) / words
-    again = F.regexp_count(text, F.lit(AGAIN)) / words
-    mean_word = length / words
-    repeated = 1 - F.size(F.array_distinct(lines)) / F.greatest(F.size(lines), F.lit(1))
-    return {
-        "symbols": vote(symbols, symbols > 0.05, symbols < 0.01),
-        "capitals": vote(capitals, capitals > 0.25, capitals < 0.06),
-        "letters": vote(letters, letters < 0.6, letters > 0.75),
-        "shouting": vote(shout, shout > 0.1, shout < 0.01),
-        "menu bars": vote(bars, bars > 0.1, bars < 0.01),
-        "word length": vote(mean_word, (mean_word < 3) | (mean_word > 14), mean_word.between(4, 9)),
-        "repeated lines": vote(repeated, repeated > 0.3, (repeated < 0.05) & (F.size(lines) > 3)),
-        "repeated words": vote(again, again > 0.2, again < 0.02),
-        "length": vote(words, F.trim(text) == "", words > 50),
-    }
+AGAIN = r"(?<!\S)(\S++)(?=\s+\1(?!\S))"
+LABELLERS = 10
+
+
+def votes_on(text: Column) -> Column:
+    """The labellers' votes on a text, as an array: 1 good, 0 bad, -1 abstain."""
+
+    def vote(value: Column, bad: Callable[[Column], Column], good: Callable[[Column], Column]) -> Column:
+        return computed_once(value, lambda v: F.when(bad(v), 0).when(good(v), 1).otherwise(-1))
+
+    def labellers(seen: Column) -> Column:
+        # Signs are counted in what is left of the text without its letters, which is far shorter.
+        signs, words, lines = seen["signs"], F.greatest(seen["words"], F.lit(1)), seen["lines"]
+        length = F.greatest(F.length(text), F.lit(1))
+        count = lambda where, pattern: F.regexp_count(where, F.lit(pattern))
+        return F.array(
+            vote(count(signs, r"[^\p{N}\s.,;:'\"()\-]") / length, lambda v: v > 0.05, lambda v: v < 0.01),
+            vote(count(text, r"\p{Lu}") / length, lambda v: v > 0.25, lambda v: v < 0.06),
+            vote(1 - F.length(signs) / length, lambda v: v < 0.6, lambda v: v > 0.75),  # letters
+            vote(count(signs, "[!?]{2}") / words, lambda v: v > 0.1, lambda v: v < 0.01),
+            vote(count(signs, " [|>»·] ") / words, lambda v: v > 0.1, lambda v: v < 0.01),  # menus
+            vote(length / words, lambda v: (v < 3) | (v > 14), lambda v: v.between(4, 9)),
+            vote(1 - F.size(F.array_distinct(lines)) / F.greatest(F.size(lines), F.lit(1)), lambda v: v > 0.3, lambda v: v < 0.05),
+            vote(count(text, AGAIN) / words, lambda v: v > 0.2, lambda v: v < 0.02),
+            vote(seen["distinct"] / words, lambda v: v < 0.15, lambda v: v > 0.25),
+            vote(seen["words"], lambda v: v == 0, lambda v: v > 50),
+        )
+
+    seen = F.struct(
+        F.regexp_replace(text, r"\p{L}++", "").alias("signs"),
+        F.regexp_count(text, F.lit(r"\S++")).alias("words"),
+        F.size(F.array_distinct(F.split(text, " "))).alias("distinct"),
+        F.filter(F.split(text, "\n"), lambda x: F.trim(x) != "").alias("lines"),
+    )
+    return computed_once(seen, labellers)
 
 
 @dataclass
 class LabelModel:
-    """Chance of a good text, and for each labeller the chance of each vote given a bad or good text."""
+    """Chance of a good text, and for each labeller how it votes on bad and on good texts. Abstaining says nothing."""
 
     good: float
-    votes: np.ndarray  # labeller x (bad, good) x (abstain, bad, good)
+    votes: np.ndarray  # labeller x text (bad, good) x vote (bad, good)
 
     def posterior(self, patterns: np.ndarray) -> np.ndarray:
         """Chance of a good text for each row of votes."""
         logs = np.log([1 - self.good, self.good])[None, :].repeat(len(patterns), axis=0)
         for k in range(patterns.shape[1]):
-            logs = logs + np.log(self.votes[k][:, patterns[:, k] + 1]).T
+            cast = patterns[:, k] >= 0
+            logs[cast] += np.log(self.votes[k][:, patterns[cast, k]]).T
         return 1 / (1 + np.exp(np.clip(logs[:, 0] - logs[:, 1], -50, 50)))
 
 
 def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> LabelModel:
-    """Expectation-maximisation over counted vote patterns. It starts from the majority and from labellers better than chance."""
-    ups, downs = (patterns == 1).sum(axis=1), (patterns == 0).sum(axis=1)
-    share = (ups + 1) / (ups + 4 * downs + 2)  # heuristics seldom call a good text bad
-    model = LabelModel(0.5, np.full((patterns.shape[1], 2, 3), 1 / 3))
+    """Expectation-maximisation over counted vote patterns.
+
+    It starts from the belief that a text is bad if any labeller says so: most of
+    them look for one kind of defect, and a text seldom has several.
+    """
+    share = np.where((patterns == 0).any(axis=1), 0.1, 0.9)
+    model = LabelModel(0.5, np.full((patterns.shape[1], 2, 2), 0.5))
     for _ in range(rounds):
         weight = np.stack([counts * (1 - share), counts * share])
-        votes = np.stack([[weight[:, patterns[:, k] == v].sum(axis=1) + 1 for v in (-1, 0, 1)] for k in range(patterns.shape[1])])
+        votes = np.stack([[weight[:, patterns[:, k] == v].sum(axis=1) + 1 for v in (0, 1)] for k in range(patterns.shape[1])])
         votes = votes.transpose(0, 2, 1)
         model = LabelModel(float((weight[1].sum() + 1) / (weight.sum() + 2)), votes / votes.sum(axis=2, keepdims=True))
         before, share = share, model.posterior(patterns)
@@ -92,7 +102,7 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100)
 def features(text: Column) -> Column:
     """Words, word shapes and repetitions. In a shape, runs of capitals, small letters and digits are one sign each."""
     shape = text
-    for pattern, sign in ((r"\p{Lu}+", "A"), (r"[\p{Ll}\p{Lo}\p{Lm}]+", "a"), (r"\p{N}+", "0")):
+    for pattern, sign in ((r"\p{Ll}++", "a"), (r"[\p{Lo}\p{Lm}]+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "0")):
         shape = F.regexp_replace(shape, pattern, sign)
     shapes = F.transform(F.split(shape, r"\s+"), lambda s: F.concat(F.lit("="), s))
     return F.concat(F.split(F.lower(text), r"\s+"), shapes, F.array_repeat(F.lit("=again"), F.regexp_count(text, F.lit(AGAIN))))
@@ -101,10 +111,9 @@ def features(text: Column) -> Column:
 def train(docs: DataFrame, max_docs: int = TRAIN_DOCS) -> tuple[LabelModel, PipelineModel]:
     """Fit the label model on all of ``docs`` (doc_id, text), and the scorer on at most ``max_docs`` distinct texts."""
     text = F.coalesce("text", F.lit(""))
-    votes = labellers(text)
-    voted = cut_lineage(docs.select("doc_id", text_hash(text).alias("text_key"), F.array(*votes.values()).alias("votes")))
+    voted = cut_lineage(docs.select("doc_id", text_hash(text).alias("text_key"), votes_on(text).alias("votes")))
     counted = voted.groupBy("votes").count().collect()  # at most three to the power of the labellers
-    patterns = np.array([r.votes for r in counted], np.int64).reshape(-1, len(votes))
+    patterns = np.array([r.votes for r in counted], np.int64).reshape(-1, LABELLERS)
     model = fit_label_model(patterns, np.array([r["count"] for r in counted], float))
     known = docs.sparkSession.createDataFrame(
         [(r.votes, float(p)) for r, p in zip(counted, model.posterior(patterns), strict=True)], "votes array<int>, good double"

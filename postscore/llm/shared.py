@@ -1,5 +1,7 @@
 """Helpers shared by the corpus operators: table reading, text keys, checked broadcasts, samples."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ def text_hash(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
+def computed_once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often the body names it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def id_text(doc_id: Column) -> Column:
     """An id that can be joined on with plain equality: null is an empty string."""
     return F.coalesce(doc_id.cast("string"), F.lit(""))

@@ -18,13 +18,14 @@ def test_accuracies_are_recovered_from_votes_alone():
     assert abs(model.good - 0.7) < 0.05
     for k, r in enumerate(right):
         for side in (0, 1):
-            assert abs(model.votes[k, side, side + 1] / model.votes[k, side, 1:].sum() - r) < 0.05
+            assert abs(model.votes[k, side, side] - r) < 0.05
 
 
 def test_junk_is_told_from_prose(spark):
     """Junk is made up for the test: stray signs, shouting and repetition."""
     rng = random.Random(12)
-    prose = lambda n: sentence(rng, n).replace("w", "Word ").replace("1", "ing ").capitalize() + "."
+    letters = str.maketrans("0123456789", "aeiouslnrt")
+    prose = lambda n: sentence(rng, n).translate(letters).capitalize() + "."
     texts, good = [], []
     for i in range(500):
         text = "\n".join(prose(12) for _ in range(5))
@@ -34,7 +35,7 @@ def test_junk_is_told_from_prose(spark):
         elif kind == 1:
             text = " ".join(w.upper() + "!!" for w in text.split())
         elif kind == 2:
-            text = " ".join([w + " "] * 20 for w in []) or "Again " * 90
+            text = "\n".join(" ".join([w] * 30) for w in prose(4).split())
         texts.append(text)
         good.append(kind > 2)
     docs = documents(spark, texts + ODD_TEXTS).withColumn("votes", F.lit("own")).withColumn("score", F.lit(1))
