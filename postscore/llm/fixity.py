@@ -136,6 +136,7 @@ def audit(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     ``damaged`` names the side whose record fails its own digest: ``ours``,
     ``replica``, ``both``, or ``unclear`` if neither does. Equal replicas give no rows.
     """
+    ours, theirs = cut_lineage(ours), cut_lineage(theirs)
     last = max(x.agg(F.max("offset")).first()[0] or 0 for x in (ours, theirs))
     levels = levels_for(last)
     a, b = merkle_tree(ours, levels), merkle_tree(theirs, levels)
