@@ -61,10 +61,13 @@ def held_out(doc_id: Column) -> Column:
 
 
 def sample_by_class(ids: DataFrame, label: str, per_class: int) -> DataFrame:
-    """At most ``per_class`` rows of each class of (doc_id, label), chosen by a hash of the id.
+    """At most ``per_class`` rows of each class of (doc_id, label), chosen by a hash of the id; classes are few.
 
-    The limit also holds inside each task before the shuffle, so a class with
-    most of the rows does not meet in one task.
+    A first filter on the hash leaves about twice the rows wanted, so that a
+    class with most of the rows does not meet in one task to be ranked.
     """
+    sizes = ids.groupBy(label).agg(F.count("*").alias("_size"))
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    few = ids.join(F.broadcast(sizes), label).filter(share * F.col("_size") <= 2 * per_class)
     order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    return ids.withColumn("_place", F.row_number().over(order)).filter(F.col("_place") <= per_class).drop("_place")
+    return few.withColumn("_place", F.row_number().over(order)).filter(F.col("_place") <= per_class).drop("_place", "_size")
