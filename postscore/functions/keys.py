@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # The publish format: yyyy-MM-ddTHH:mm:ss followed by a literal Z, in UTC.
 PUBLISHED_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 
+# First and last second that a timestamp can hold: the years 1 to 9999.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800.0, 253_402_300_799.0
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -38,8 +40,8 @@ def post_time(published_at: Column, ingest_ts: Column, created_utc: Column | Non
 
 
 def epoch_seconds_to_ts(seconds: Column) -> Column:
-    """Epoch seconds (double) to a timestamp, rounded to microseconds; NaN or inf give null."""
-    ok = seconds.isNotNull() & ~F.isnan(seconds) & (F.abs(seconds) < F.lit(1.0e11))
+    """Epoch seconds (double) to a timestamp, rounded to microseconds; NaN, inf and years a timestamp can't hold give null."""
+    ok = seconds.isNotNull() & ~F.isnan(seconds) & seconds.between(FIRST_SECOND, LAST_SECOND)
     return F.when(ok, F.timestamp_micros(F.round(seconds * F.lit(1.0e6)).cast("long")))
 
 

@@ -6,10 +6,13 @@ from pyspark.sql import types as T
 
 from ..schemas import PARSED_FIELDS, SENT_MESSAGE
 
-_CORRUPT = "_corrupt_record"
-_STRING_FIELDS = T.StructType(
-    [T.StructField(n, T.StringType()) for n in PARSED_FIELDS] + [T.StructField(_CORRUPT, T.StringType())]
+# Numbers that a message may carry; a value of another type counts as missing.
+_SENT_NUMBERS = {"upvotes": T.IntegerType(), "created_utc": T.DoubleType()}
+_MESSAGE = T.StructType(
+    [T.StructField(n, T.StringType()) for n in PARSED_FIELDS] + [T.StructField(f"sent_{n}", t) for n, t in _SENT_NUMBERS.items()]
 )
+_WIRE = T.StructType([T.StructField(f.name.removeprefix("sent_"), f.dataType) for f in _MESSAGE])
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def encode(*cols: str) -> Column:
@@ -18,33 +21,19 @@ def encode(*cols: str) -> Column:
 
 
 def decoded_struct(value: Column) -> Column:
-    """Parse a message value into the eight string fields plus a corrupt flag.
+    """Parse a message value into the eight string fields, the numbers ``sent_*``, and a corrupt flag.
 
-    A null value, invalid UTF-8, malformed JSON, or JSON that is not an object
+    A null value, invalid UTF-8, malformed JSON, or JSON that is not one object
     gives all fields null and ``corrupt`` true.
     """
-    text = value.cast("string")
-    parsed = F.from_json(text, _STRING_FIELDS, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    corrupt = (
-        value.isNull()
-        | ~F.is_valid_utf8(value)
-        | parsed.isNull()
-        | parsed.getField(_CORRUPT).isNotNull()
-    )
-    fields = [F.when(~corrupt, parsed.getField(n)).alias(n) for n in PARSED_FIELDS]
-    return F.struct(*fields, corrupt.alias("corrupt"))
-
-
-def sent_int(value: Column, field: str) -> Column:
-    """A JSON integer field of the message, null when missing or of another type."""
-    schema = T.StructType([T.StructField(field, T.IntegerType())])
-    return F.when(F.is_valid_utf8(value), F.from_json(value.cast("string"), schema).getField(field))
-
-
-def sent_double(value: Column, field: str) -> Column:
-    """A JSON number field of the message, null when missing or of another type."""
-    schema = T.StructType([T.StructField(field, T.DoubleType())])
-    return F.when(F.is_valid_utf8(value), F.from_json(value.cast("string"), schema).getField(field))
+    # The parser ignores what follows a complete value. Inside an array that is
+    # itself inside an object, a second value or stray text is an error instead.
+    wrapped = F.concat(F.lit('{"m":['), value.cast("string"), F.lit("]}"))
+    held = T.StructType([T.StructField("m", T.ArrayType(_WIRE))])
+    found = F.from_json(F.when(F.is_valid_utf8(value), wrapped), held, _STRICT).getField("m")
+    message = F.when(F.size(found) == 1, F.get(found, 0))
+    fields = [message.getField(w.name).alias(m.name) for w, m in zip(_WIRE, _MESSAGE, strict=True)]
+    return F.struct(*fields, message.isNull().alias("corrupt"))
 
 
 SENT_FIELDS = [f.name for f in SENT_MESSAGE.fields]

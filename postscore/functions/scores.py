@@ -41,8 +41,8 @@ def is_pending(prob_fake: Column) -> Column:
 
 
 def is_scored(prob_fake: Column) -> Column:
-    """A stored row counts as scored when prob_fake is at least 0."""
-    return prob_fake.isNotNull() & (prob_fake.cast("double") >= F.lit(0.0))
+    """A stored row counts as scored when prob_fake is at least 0; NaN is no score."""
+    return is_valid(prob_fake) & (prob_fake.cast("double") >= F.lit(0.0))
 
 
 def standin_logits(text: Column) -> Column:

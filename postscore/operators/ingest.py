@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import keys
-from ..functions.messages import decoded_struct, sent_double, sent_int
+from ..functions.messages import decoded_struct
 from ..functions.scores import PENDING
-from ..schemas import INGEST_WRITTEN, KEY, PARSED_FIELDS, STORED_COLUMNS
+from ..schemas import INGEST_WRITTEN, KEY, STORED_COLUMNS
 from .sizing import broadcast_if_small
 
 MODES = ("clock", "event")
@@ -34,11 +34,10 @@ def _ts(value) -> F.Column:
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Position columns plus the eight parsed string fields and ``corrupt``."""
+    """Position columns plus the parsed fields (see ``decoded_struct``) and ``corrupt``."""
     return messages.select(
         "partition", "offset", "timestamp", "value", decoded_struct(F.col("value")).alias("m")
-    ).select("partition", "offset", "timestamp", "value", *[F.col("m").getField(n).alias(n) for n in PARSED_FIELDS],
-             F.col("m").getField("corrupt").alias("corrupt"))
+    ).select("partition", "offset", "timestamp", "value", "m.*")
 
 
 def project_stored_rows(decoded: DataFrame, ingest_ts, mode: str = "clock") -> DataFrame:
@@ -47,9 +46,8 @@ def project_stored_rows(decoded: DataFrame, ingest_ts, mode: str = "clock") -> D
         raise ValueError(f"mode must be one of {MODES}")
     clock = _ts(ingest_ts)
     if mode == "event":
-        created = F.when(~F.col("corrupt"), sent_double(F.col("value"), "created_utc"))
-        upvotes = F.coalesce(F.when(~F.col("corrupt"), sent_int(F.col("value"), "upvotes")), F.lit(0))
-        post_time = keys.post_time(F.col("published_at"), clock, created)
+        upvotes = F.coalesce("sent_upvotes", F.lit(0))
+        post_time = keys.post_time(F.col("published_at"), clock, F.col("sent_created_utc"))
     else:
         upvotes = F.lit(0)
         post_time = keys.post_time(F.col("published_at"), clock)

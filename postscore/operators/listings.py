@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import clean_text, combine_text, trim_ws
 from ..schemas import LISTING, SENT_MESSAGE
-from .sizing import MAX_INLINE_TERMS, bounded_collect, broadcast_if_small
+from .sizing import broadcast_if_small
 
 LISTING_COLUMNS = LISTING.fieldNames()
 # Order of the earliest sighting of a post: earliest poll, then within one poll
@@ -40,7 +40,8 @@ def newest_per_subreddit(listings: DataFrame, k: int = 10) -> DataFrame:
     return ranked.dropDuplicates().withColumn("rank", F.col("rank").cast("int"))
 
 
-def _earliest_struct() -> Column:
+def sighting() -> Column:
+    """A listing as a struct whose smallest value is the earliest sighting."""
     rest = [c for c in LISTING_COLUMNS if c not in SIGHTING_ORDER]
     return F.struct(*[F.col(c) for c in SIGHTING_ORDER + rest])
 
@@ -51,7 +52,12 @@ def first_sighting(listings: DataFrame) -> DataFrame:
     ``min`` over a struct is a partial aggregate, so a post listed in thousands
     of polls is reduced inside each task before the shuffle.
     """
-    firsts = listings.groupBy("id").agg(F.min(_earliest_struct()).alias("_first"))
+    firsts = listings.groupBy("id").agg(F.min(sighting()).alias("_first"))
+    return from_sighting(firsts)
+
+
+def from_sighting(firsts: DataFrame) -> DataFrame:
+    """Listing columns of rows (id, _first), where ``_first`` is a ``sighting``."""
     return firsts.select(*[F.col("_first").getField(c).alias(c) if c != "id" else F.col("id") for c in LISTING_COLUMNS])
 
 
@@ -63,8 +69,11 @@ def drop_seen(listings: DataFrame, seen_ids: DataFrame) -> DataFrame:
 
 
 def anti_join_seen(listings: DataFrame, seen_ids: DataFrame) -> DataFrame:
-    """Listings of ids not yet sent, one row per id from its earliest poll."""
-    return first_sighting(drop_seen(listings, seen_ids))
+    """Listings of ids not yet sent, one row per id from its earliest poll.
+
+    Listings are reduced first, so a post shown in thousands of polls is joined once.
+    """
+    return drop_seen(first_sighting(listings), seen_ids)
 
 
 def project_post_message(listings: DataFrame) -> DataFrame:
@@ -83,46 +92,61 @@ def project_post_message(listings: DataFrame) -> DataFrame:
     ).select(*SENT_MESSAGE.fieldNames())
 
 
-def active_terms(watch_terms: DataFrame) -> list[str]:
-    """Active watch terms, trimmed and lower-cased, empty ones dropped, repeats merged.
-
-    The list is small by nature (a curated keyword list) and is checked against
-    ``MAX_INLINE_TERMS`` before it is inlined into plans.
-    """
-    terms = (
+def active_terms(watch_terms: DataFrame) -> DataFrame:
+    """Active watch terms (term), trimmed and lower-cased, empty ones dropped, repeats merged."""
+    return (
         watch_terms.where(F.col("active"))
         .select(F.lower(trim_ws(F.col("term"))).alias("term"))
-        .where(F.col("term").isNotNull() & (F.length("term") > 0))
+        .where(F.length("term") > 0)
         .distinct()
     )
-    return sorted(r.term for r in bounded_collect(terms, MAX_INLINE_TERMS, "watch terms"))
 
 
-# Up to this many terms are matched by one unrolled expression per term (whole-stage
-# code generation); longer lists use one higher-order function over a literal array.
-UNROLL_MAX_TERMS = 200
+# Up to this many terms are matched by one expression each; longer lists by a join on character n-grams.
+INLINE_TERMS = 200
+GRAM = 3
 
 
-def matched_terms(lowered: Column, terms: list[str]) -> Column:
-    """The distinct terms that occur in ``lowered`` (already lower-cased text), as an array.
+def with_matched_terms(rows: DataFrame, text: Column, terms: DataFrame) -> DataFrame:
+    """``rows`` with ``terms``: the distinct terms of (term) that occur in ``text``, ignoring case."""
+    few = terms.limit(INLINE_TERMS + 1).collect()
+    lowered = rows.withColumn("_text", F.lower(text))
+    if len(few) <= INLINE_TERMS:
+        found = [F.when(F.col("_text").contains(r.term), F.lit(r.term)) for r in sorted(few)]
+        matched = F.array_compact(F.array(*found)) if found else F.array().cast("array<string>")
+        return lowered.withColumn("terms", matched).drop("_text")
+    lowered = lowered.withColumn("_key", F.sha2("_text", 256))
+    found = _matches(lowered.select("_key", "_text").distinct(), terms).groupBy("_key").agg(F.collect_list("term").alias("terms"))
+    none = F.array().cast("array<string>")
+    return lowered.join(found, "_key", "left").withColumn("terms", F.coalesce("terms", none)).drop("_key", "_text")
 
-    ``lowered`` should be a column computed once per row, not an expression, so
-    that lower-casing a long text is not repeated for every term.
-    """
-    if not terms:
-        return F.array().cast("array<string>")
-    if len(terms) <= UNROLL_MAX_TERMS:
-        return F.array_compact(F.array(*[F.when(lowered.contains(F.lit(t)), F.lit(t)) for t in terms]))
-    return F.filter(F.array(*[F.lit(t) for t in terms]), lambda t: lowered.contains(t))
 
+def _matches(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """(_key, term) for the terms that occur in each text.
 
-def filter_keywords(listings: DataFrame, terms: list[str]) -> DataFrame:
-    """Rows whose title or body mentions at least one term, with the number matched."""
-    lowered = listings.select("id", "poll_id", F.lower(combine_text(F.col("title"), F.col("selftext"))).alias("_l"))
-    return (
-        lowered.select("id", "poll_id", F.size(matched_terms(F.col("_l"), terms)).cast("int").alias("matched"))
-        .where(F.col("matched") > 0)
-    )
+    A text that contains a term contains its n-grams, so only texts with the
+    one that fewest other terms share are searched for the term.
+    """
+
+    def grams(text: Column, n: int) -> Column:
+        return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))"), F.lit(1)))
+
+    sizes = range(1, GRAM + 1)
+    size = F.least(F.length("term"), F.lit(GRAM))
+    own = terms.select("term", F.explode(F.coalesce(*[F.when(size == n, grams(F.col("term"), n)) for n in sizes])).alias("gram"))
+    shared = own.groupBy("gram").agg(F.count("*").alias("n"))
+    chosen = own.join(shared, "gram").groupBy("term").agg(F.min_by("gram", F.struct("n", "gram")).alias("gram"))
+    held = texts.select("_key", F.explode(F.concat(*[grams(F.col("_text"), n) for n in sizes])).alias("gram"))
+    met = held.join(broadcast_if_small(chosen), "gram").select("_key", "term")
+    return met.join(texts, "_key").where(F.col("_text").contains(F.col("term"))).select("_key", "term")
+
+
+def filter_keywords(listings: DataFrame, terms: DataFrame) -> DataFrame:
+    """Rows whose title or body mentions at least one term of (term), with the number matched."""
+    found = with_matched_terms(listings, combine_text(F.col("title"), F.col("selftext")), terms)
+    # As a generator's output, the count is not computed again by a filter that Spark moves towards the scan.
+    counted = F.explode(F.filter(F.array(F.size("terms")), lambda n: n > 0))
+    return found.select("id", "poll_id", counted.alias("matched"))
 
 
 def edit_history(listings: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from ..functions import keys
 from ..functions.scores import PENDING, THRESHOLD, is_pending, is_scored
 from ..functions.text import combine_text
 from ..schemas import KEY
-from .listings import matched_terms
+from .listings import with_matched_terms
 from .sizing import broadcast_if_small
 
 
@@ -84,19 +84,16 @@ def pending_backlog_by_day(posts: DataFrame) -> DataFrame:
     )
 
 
-def keyword_fake_rate(posts: DataFrame, terms: list[str]) -> DataFrame:
-    """Per watch term: posts mentioning it, scored, fake, fake share, mean probability.
+def keyword_fake_rate(posts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per watch term of (term): posts mentioning it, scored, fake, fake share, mean probability.
 
-    Each post is matched against the inlined term list in the JVM, exploded to
-    the few terms it mentions, and counted with partial aggregation; terms with
-    no posts still get a row.
+    Each post is exploded to the few terms it mentions, which are counted with
+    partial aggregation; terms with no posts still get a row.
     """
-    spark = posts.sparkSession
-    lowered = posts.select(F.lower(combine_text(F.col("title"), F.col("text"))).alias("_l"), "prob_fake", "prediction")
-    hits = lowered.select(F.explode(matched_terms(F.col("_l"), terms)).alias("term"), "prob_fake", "prediction")
-    counts = _partials(hits, "term")
-    all_terms = spark.createDataFrame([(t,) for t in terms], "term string")
-    full = all_terms.join(F.broadcast(counts) if len(terms) <= 100_000 else counts, "term", "left").select(
+    rows = posts.select("title", "text", "prob_fake", "prediction")
+    found = with_matched_terms(rows, combine_text(F.col("title"), F.col("text")), terms)
+    counts = _partials(found.select(F.explode("terms").alias("term"), "prob_fake", "prediction"), "term")
+    full = terms.join(counts, "term", "left").select(
         "term",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("posts", "scored", "fake")],
         "prob_sum",

@@ -99,10 +99,11 @@ def valid_scores(outputs: DataFrame) -> DataFrame:
     return outputs.withColumn("prob", softmax_fake(F.col("logits"))).where(is_valid(F.col("prob")))
 
 
-def apply_updates(rows: DataFrame, updates: DataFrame) -> DataFrame:
+def apply_updates(rows: DataFrame, updates: DataFrame, how: str = "left") -> DataFrame:
     """``rows`` with prob_fake, prediction and last_checked replaced where ``updates`` has the KEY.
 
     ``updates`` holds at most one row per KEY. Keys absent from ``rows`` are ignored.
+    With ``how`` "inner" only updated rows are returned.
     """
     u = updates.select(
         *KEY,
@@ -113,7 +114,7 @@ def apply_updates(rows: DataFrame, updates: DataFrame) -> DataFrame:
     )
     # A pass or merge updates few rows of the days it touches: broadcast the
     # updates once their size is proven, so the stored rows are not shuffled.
-    joined = rows.join(broadcast_if_small(u), KEY, "left")
+    joined = rows.join(broadcast_if_small(u), KEY, how)
     hit = F.coalesce(F.col("_u_hit"), F.lit(False))
     out = []
     for c in STORED_COLUMNS:
@@ -130,7 +131,7 @@ def apply_updates(rows: DataFrame, updates: DataFrame) -> DataFrame:
 
 def changed_rows(rows: DataFrame, updates: DataFrame) -> DataFrame:
     """Only the stored rows an update changes, with their new values."""
-    return apply_updates(rows.join(updates.select(*KEY), KEY, "left_semi"), updates)
+    return apply_updates(rows, updates, "inner")
 
 
 def pass_report(scored_work: DataFrame) -> DataFrame:

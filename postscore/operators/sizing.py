@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 # Rows above which a lookup side is joined by shuffle instead of broadcast.
 BROADCAST_MAX_ROWS = 1_000_000
-# Watch terms above which matching is refused rather than inlined into the plan.
-MAX_INLINE_TERMS = 20_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -20,14 +18,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def bounded_collect(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a small lookup list to the driver, refusing one beyond ``max_rows``."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what}: more than {max_rows} rows; refusing to inline them into the plan")
-    return rows
-
-
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread rows over the cluster before per-row heavy work (regex, JSON, models).
 

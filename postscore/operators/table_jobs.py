@@ -8,14 +8,15 @@ runs once per row and a lost executor does not change the result.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.scores import THRESHOLD
+from ..functions.scores import THRESHOLD, label, softmax_fake
 from ..schemas import KEY
 from ..sources.post_table import PostTable
 from . import ingest as ing
 from . import scoring as sc
+from .sizing import broadcast_if_small
 
 
 @dataclass
@@ -81,19 +82,15 @@ def classify_pass(
 
 
 def classify_until_drained(table: PostTable, day, checked_at, scorer: sc.Scorer = sc.standin_scorer,
-                           n: int = sc.PROCESS_LIMIT, factor: int = sc.WINDOW_FACTOR,
-                           max_passes: int = 10_000) -> list[PassReport]:
+                           n: int = sc.PROCESS_LIMIT, factor: int = sc.WINDOW_FACTOR) -> list[PassReport]:
     """Repeat ``classify_pass`` until a pass writes nothing; one report per pass.
 
     Each pass writes at least one row or stops, so the loop ends after at most
     ``factor * n + 1`` passes for one day.
     """
     reports = []
-    for _ in range(max_passes):
-        rep = classify_pass(table, day, checked_at, scorer, n, factor)
-        reports.append(rep)
-        if rep.written == 0:
-            break
+    while not reports or reports[-1].written:
+        reports.append(classify_pass(table, day, checked_at, scorer, n, factor))
     return reports
 
 
@@ -112,31 +109,36 @@ def backfill(table: PostTable, checked_at, scorer: sc.Scorer = sc.standin_scorer
 
 def model_output_updates(outputs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Winning valid model outputs as updates: KEY, prob_fake, prediction, last_checked = scored_at."""
-    from ..functions.scores import label
+    return sc.valid_scores(sc.latest_model_outputs(outputs)).select(*KEY, *_update_columns(threshold))
 
-    winners = sc.valid_scores(sc.latest_model_outputs(outputs))
-    return winners.select(
-        *KEY,
+
+def _update_columns(threshold: float) -> list[Column]:
+    return [
         F.col("prob").cast("float").alias("prob_fake"),
         label(F.col("prob"), threshold).alias("prediction"),
         F.col("scored_at").alias("last_checked"),
-    )
+    ]
 
 
 def apply_model_outputs(table: PostTable, outputs: DataFrame, quarantine_path: str | None = None,
                         threshold: float = THRESHOLD) -> PassReport:
-    """Merge external model logits by KEY; scores for unknown keys are quarantined, never inserted."""
-    updates = model_output_updates(outputs, threshold).checkpoint(eager=True)
-    touched = [r[0] for r in updates.select("post_date").distinct().collect()]
-    current = table.read_dates(touched) if touched else table.read().limit(0)
-    known = updates.join(current.select(*KEY), KEY, "left_semi")
-    unknown = updates.join(current.select(*KEY), KEY, "left_anti")
+    """Merge external model logits by KEY, the latest output of each key.
+
+    Invalid scores and scores for unknown keys are rejected (and quarantined with
+    the reason), never inserted. Only days with a changed row are rewritten.
+    """
+    winners = sc.latest_model_outputs(outputs).withColumn("prob", softmax_fake(F.col("logits")))
+    keys_held = table.read().join(broadcast_if_small(winners.select(*KEY)), KEY, "left_semi").select(*KEY, F.lit(True).alias("known"))
+    judged = winners.join(keys_held, KEY, "left").select(
+        *KEY,
+        *_update_columns(threshold),
+        F.when(F.col("prob").isNull() | F.isnan("prob"), "invalid_score").when(F.col("known").isNull(), "unknown_key").alias("reason"),
+    ).checkpoint(eager=True)
     if quarantine_path:
-        unknown.withColumn("reason", F.lit("unknown_key")).write.mode("append").parquet(quarantine_path)
-    attempted = updates.count()
-    written = known.count()
-    dates = table.replace_dates(sc.apply_updates(current, updates)) if written else []
-    return PassReport(attempted, written, attempted - written, dates)
+        judged.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_path)
+    attempted = judged.count()
+    updates = judged.where(F.col("reason").isNull()).drop("reason")
+    return PassReport(attempted, written := updates.count(), attempted - written, classify_scores_into(table, updates))
 
 
 def classify_scores_into(table: PostTable, updates: DataFrame) -> list:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import listings as ls
 from ..operators import reports as rp
 from ..operators.sizing import spread
+from ..workspace import new_folder
 from .common import table
 
 
@@ -35,8 +36,11 @@ def stale_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every (row, broken rule) of the post table; callers fail or quarantine on any row."""
-    return rp.violations(table(spark, data_dir, "stored_posts"))
+    """Every (row, broken rule) of the post table. If there are any, they are also kept in a quarantine folder."""
+    found = rp.violations(table(spark, data_dir, "stored_posts")).checkpoint()
+    if not found.isEmpty():
+        found.write.parquet(new_folder(spark, "violations"))
+    return found
 
 
 def score_quantiles_by_subreddit(spark: SparkSession, data_dir: str) -> DataFrame:

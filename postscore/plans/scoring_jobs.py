@@ -94,15 +94,6 @@ def apply_model_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.read()
 
 
-def tokenize_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Byte-level BPE ids and attention mask of each post's combined text, at most 512 tokens."""
-    posts = spread(_posts(spark, data_dir))
-    tok = inf.tokenize_truncate(combine_text(F.col("title"), F.col("text")))
-    return posts.select(*KEY, tok.alias("t")).select(
-        *KEY, F.col("t.input_ids").alias("input_ids"), F.col("t.attention_mask").alias("attention_mask")
-    )
-
-
 def model_batch_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two logits per post from a classifier loaded once per worker (the stand-in model here)."""
     posts = spread(_posts(spark, data_dir)).select(

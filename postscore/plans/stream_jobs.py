@@ -4,6 +4,7 @@ waits for it, and returns what its sink holds. Checkpoints, sinks and working
 tables live under the session's checkpoint folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import producer as pr
 from ..sources import topic as tp
@@ -18,11 +19,11 @@ from ..workspace import new_folder
 from .common import INGEST_TS, TOPIC, table, working_copy
 
 
-def _ingest_run(spark: SparkSession, data_dir: str, job: str, mode: str, files_per_trigger: int | None = None):
+def _ingest_run(spark: SparkSession, data_dir: str, job: str, mode: str):
     target = working_copy(spark, data_dir, job)
     paths = {k: new_folder(spark, f"{job}-{k}") for k in ("checkpoint", "counts", "quarantine", "applied")}
     q = sing.ingest_stream(
-        stream_table(spark, data_dir, "post_messages", files_per_trigger),
+        stream_table(spark, data_dir, "post_messages"),
         target, paths["checkpoint"], paths["counts"], paths["quarantine"],
         ingest_ts=INGEST_TS, mode=mode, applied_path=paths["applied"],
     )
@@ -93,11 +94,16 @@ def stream_post_counts_by_window(spark: SparkSession, data_dir: str) -> DataFram
     return stopic.final_counts(spark, out)
 
 
-def source_message_stream(spark: SparkSession, data_dir: str, start: str = "earliest") -> DataFrame:
-    """Every message of the topic delivered once, from the chosen start."""
+def source_message_stream(
+    spark: SparkSession, data_dir: str, start: str = "earliest", topic: str | None = None
+) -> DataFrame:
+    """Every message of a topic (or of all that are present) delivered once, from the chosen start."""
     out, checkpoint = new_folder(spark, "delivered"), new_folder(spark, "subscribe-checkpoint")
-    starts = stopic.start_offsets(spark, table(spark, data_dir, "post_messages"), f"{checkpoint}-start", start)
-    stream = stopic.subscribe(stream_table(spark, data_dir, "post_messages"), TOPIC, starts)
+    current = table(spark, data_dir, "post_messages")
+    if topic is not None:
+        current = current.where(F.col("topic") == topic)
+    starts = stopic.start_offsets(spark, current, f"{checkpoint}-start", start)
+    stream = stopic.subscribe(stream_table(spark, data_dir, "post_messages"), topic, starts)
     stopic.deliver(stream, out, checkpoint).awaitTermination()
     return stopic.delivered(spark, out)
 

@@ -5,6 +5,9 @@ from pyspark.sql.types import StructType
 
 from ..schemas import TABLES
 
+# Most files that one micro-batch reads.
+FILES_PER_TRIGGER = 1000
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -16,23 +19,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType
     return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.fieldNames())
 
 
-def read_listings(spark: SparkSession, path: str) -> DataFrame:
-    """Listing snapshots, one row per listed post per poll, exactly as landed."""
-    schema = TABLES["post_listings"]
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
-def stream_listings(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """The same listing rows as a file stream; each landed file joins one micro-batch."""
-    schema = TABLES["post_listings"]
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(path)
-        .select(*schema.fieldNames())
-    )
-
-
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts for ``path``.
 
@@ -47,10 +33,8 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """A landed table as a file stream with its declared schema."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """A landed table as a file stream with its declared schema; a backlog is read in several micro-batches."""
     schema = TABLES[name]
-    reader = spark.readStream.schema(schema)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(stream_source_path(spark, table_path(data_dir, name))).select(*schema.fieldNames())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from ..schemas import MESSAGE
+from ..workspace import path_exists
 
 MESSAGE_COLUMNS = MESSAGE.fieldNames()
 
@@ -143,7 +144,4 @@ def publish(messages: DataFrame, path: str, topic: str, partitions: int = 3, ded
 
 
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return read_messages(spark, path)
-    except Exception:  # an absent topic folder has no messages yet
-        return None
+    return read_messages(spark, path) if path_exists(spark, path) else None

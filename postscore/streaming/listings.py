@@ -1,20 +1,10 @@
 """Streaming de-duplication of listing snapshots.
 
-``dedup_stream`` is exact: each id is emitted once, from its earliest sighting.
-Two ways keep the seen ids:
-
-* ``"history"`` (default): each micro-batch is reduced to one row per id in the
-  JVM (a partial aggregate, so a post listed in thousands of polls never
-  gathers in one task) and anti-joined with the ids emitted by earlier batches,
-  read back from the output folder (only the ``id`` column). Work per batch
-  grows with the number of ids ever emitted, but it is a columnar scan and a
-  join with no Python.
-* ``"state"``: the seen ids are Spark state (``applyInPandasWithState`` keyed by
-  id, in the query's checkpoint), so each batch touches only its own ids; the
-  price is one Python call per id and batch.
-
-Emitted rows are written per ``batch_id``, so a replayed batch rewrites its own
-output, and a restart keeps every id seen.
+``dedup_stream`` is exact: each id is emitted once, from its earliest sighting in
+the micro-batch that first shows it. The seen ids are the state of a streaming
+aggregate, kept in the query's checkpoint, so a batch's work does not grow with
+the ids seen before. Emitted rows are written per ``batch_id``: a replayed batch
+rewrites its own output, and a restart keeps every id seen.
 
 ``dedup_within_watermark`` bounds the state instead: Spark keeps an id only until
 the watermark on poll time passes it, after which a relisted post is emitted
@@ -22,67 +12,34 @@ again.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..operators import listings as ls
 from ..schemas import LISTING
 from . import sinks
 
 
-# Order of a sighting: earliest poll, then fewer comments, then lower score; the
-# remaining columns only make the choice deterministic (nulls first, as Spark
-# orders struct fields).
-_SIGHTING_ORDER = ls.SIGHTING_ORDER + [c for c in LISTING.fieldNames() if c not in ls.SIGHTING_ORDER]
-
-
-def _first_unseen(key, frames, state):
-    import pandas as pd
-
-    if state.exists:
-        return
-    parts = [f for f in frames if len(f)]
-    if not parts:
-        return
-    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    if len(rows) > 1:
-        rows = rows.sort_values(_SIGHTING_ORDER, na_position="first", kind="mergesort")
-    state.update((True,))
-    yield rows.iloc[:1]
-
-
 def first_unseen(listings: DataFrame) -> DataFrame:
-    """Streaming rows: each id once, from its earliest sighting, with the seen ids as state."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    return listings.groupBy("id").applyInPandasWithState(
-        _first_unseen,
-        outputStructType=LISTING,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    """Streaming rows (update mode): each id once, when it is first seen.
+
+    All rows of a micro-batch carry the same clock. An id comes back whenever it
+    is listed again; it is new only while its first and latest clock are equal.
+    """
+    clocked = listings.withColumn("_clock", F.current_timestamp())
+    seen = clocked.groupBy("id").agg(
+        F.min(ls.sighting()).alias("_first"), F.min("_clock").alias("_since"), F.max("_clock").alias("_until")
     )
+    return ls.from_sighting(seen.where(F.col("_since") == F.col("_until")))
 
 
-def dedup_stream(listings: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None,
-                 method: str = "history"):
+def dedup_stream(listings: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None):
     """Start the exact de-duplication query; emitted rows land under ``out_path``."""
-    spark = listings.sparkSession
-    if method == "state":
-        source = first_unseen(listings)
-
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            sinks.write_batch(batch, out_path, batch_id)
-    elif method == "history":
-        source = listings
 
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            firsts = ls.first_sighting(batch)
-            earlier = sinks.read_before(spark, out_path, LISTING, batch_id).select("id")
-            sinks.write_batch(firsts.join(earlier, "id", "left_anti"), out_path, batch_id)
-    else:
-        raise ValueError("method must be 'history' or 'state'")
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(batch, out_path, batch_id)
 
-    writer = source.writeStream.outputMode("append").foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    writer = first_unseen(listings).writeStream.outputMode("update").foreachBatch(apply)
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
 
 def emitted(spark, out_path: str) -> DataFrame:

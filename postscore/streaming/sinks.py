@@ -7,6 +7,8 @@ adding to it. Readers take the union of the batch folders.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..workspace import path_exists
+
 
 def batch_path(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/batch_id={int(batch_id)}"
@@ -22,10 +24,7 @@ def read_batches(spark: SparkSession, base: str, schema) -> DataFrame:
     from pyspark.sql import types as T
 
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.IntegerType())])
-    try:
-        return spark.read.schema(full).parquet(base)
-    except Exception:  # nothing written yet: no batch folder exists
-        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(base) if path_exists(spark, base) else spark.createDataFrame([], full)
 
 
 def read_before(spark: SparkSession, base: str, schema, batch_id: int) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from ..operators import ingest as ing
 from ..sources import topic as tp
+from ..workspace import path_exists
 from . import sinks
 
 DELIVERED = T.StructType([
@@ -26,16 +27,14 @@ START = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField
 
 
 def start_offsets(spark: SparkSession, current: DataFrame, path: str, start: str) -> DataFrame | None:
-    """Per-partition start offsets for a ``latest`` start, fixed at the first start."""
+    """Per-partition start offsets for a ``latest`` start, fixed at the first start; ``current`` holds one topic."""
     if start == "earliest":
         return None
     if start != "latest":
         raise ValueError("start must be 'earliest' or 'latest'")
-    try:
-        return spark.read.schema(START).parquet(path)
-    except Exception:  # first start: no offsets recorded yet
-        tp.latest_offsets(current).write.mode("errorifexists").parquet(path)
-        return spark.read.schema(START).parquet(path)
+    if not path_exists(spark, f"{path}/_SUCCESS"):  # the first start, or one that was cut short
+        tp.latest_offsets(current).write.mode("overwrite").parquet(path)
+    return spark.read.schema(START).parquet(path)
 
 
 def subscribe(messages: DataFrame, topic: str | None, starts: DataFrame | None) -> DataFrame:

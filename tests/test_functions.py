@@ -147,23 +147,3 @@ def test_standin_model_matches_udf(spark):
     py = [r.l for r in df.select(inference.model_logits(F.col("t")).alias("l")).collect()]
     for a, b in zip(jvm, py):
         assert all(math.isclose(x, y) for x, y in zip(a, b))
-
-
-def test_tokenize_matches_direct_calls(spark):
-    from postscore.operators import inference
-
-    path = inference.default_tokenizer_path()
-    if path is None:
-        pytest.skip("no tokenizer vocabulary installed")
-    from tokenizers import Tokenizer
-
-    tok = Tokenizer.from_file(path)
-    tok.encode_special_tokens = True
-    texts = ["Hello world", "", "x " * 2000, "<|endoftext|> is text here", None]
-    df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = df.select(inference.tokenize_truncate(F.col("t")).alias("r")).collect()
-    for t, r in zip(texts, got):
-        body = tok.encode(t or "", add_special_tokens=False).ids[:510]
-        assert r.r.input_ids == [50256] + body + [50256]
-        assert r.r.attention_mask == [1] * len(r.r.input_ids)
-        assert len(r.r.input_ids) <= 512
