@@ -24,6 +24,10 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def working_copy(spark: SparkSession, data_dir: str, job: str) -> PostTable:
-    """A post table under the checkpoint folder, loaded from ``stored_posts``."""
-    t = PostTable(spark, new_folder(spark, job))
-    return t.load(table(spark, data_dir, "stored_posts"))
+    """A post table that starts as ``stored_posts``; only days that the job changes are written, under the checkpoint folder."""
+    return PostTable(spark, new_folder(spark, job), base=table(spark, data_dir, "stored_posts"))
+
+
+def written_copy(spark: SparkSession, data_dir: str, job: str) -> PostTable:
+    """``stored_posts`` written in full as a post table of its own, partitioned and in storage order."""
+    return PostTable(spark, new_folder(spark, job)).load(table(spark, data_dir, "stored_posts"))

@@ -6,26 +6,31 @@ partitions with a dynamic partition overwrite. Partitions that a change does not
 touch are never read or rewritten. The table assumes a single writer.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..schemas import STORED, STORED_COLUMNS
+from ..workspace import names_in, path_exists
 
 
 class PostTable:
-    """A post table at ``path``, optionally registered in the catalog as ``name``."""
+    """A post table at ``path``, optionally registered in the catalog as ``name``.
+
+    With ``base``, the table starts as those rows without copying them: ``path``
+    holds only the days changed since, which hide the same days of the base.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, name: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, name: str | None = None, base: DataFrame | None = None):
+        self.base = base
         self.spark = spark
         self.path = path.rstrip("/")
         self.name = name
 
     # -- lifecycle -----------------------------------------------------------------
     def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jpath)
+        return path_exists(self.spark, self.path)
 
     def create(self, reset: bool = False, database: str | None = None, table: str = "posts") -> "PostTable":
         """Create the table if absent; empty it only when ``reset`` is true.
@@ -53,7 +58,15 @@ class PostTable:
     # -- reads ---------------------------------------------------------------------
     def read(self) -> DataFrame:
         """All rows, with the twelve declared columns."""
-        return self.spark.read.schema(STORED).parquet(self.path).select(*STORED_COLUMNS)
+        if self.base is not None and not self.exists():
+            return self.base.select(*STORED_COLUMNS)
+        own = self.spark.read.schema(STORED).parquet(self.path).select(*STORED_COLUMNS)
+        if self.base is None:
+            return own
+        day = F.col("post_date")
+        days = [name.partition("=")[2] for name in names_in(self.spark, self.path) if name.startswith("post_date=")]
+        unchanged = self.base.where(day.isNull() | ~day.isin([dt.date.fromisoformat(d) for d in days]))
+        return unchanged.select(*STORED_COLUMNS).unionByName(own)
 
     def read_dates(self, dates: list) -> DataFrame:
         """Rows of the given dates only; the filter prunes partitions."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from postscore.operators import inference
 from postscore.operators import scoring as sc
 from postscore.plans import text_jobs as tj
-from postscore.plans.common import DAY, working_copy
+from postscore.plans.common import DAY, working_copy, written_copy
 
 
 def _plan(df) -> str:
@@ -13,7 +13,7 @@ def _plan(df) -> str:
 
 
 def test_day_scan_prunes_partitions(spark, sf_small):
-    t = working_copy(spark, sf_small, "plan-prune")
+    t = written_copy(spark, sf_small, "plan-prune")
     plan = _plan(sc.scan_day(t.read(), DAY))
     assert "PartitionFilters: [isnotnull(post_date" in plan and DAY.isoformat() in plan
 

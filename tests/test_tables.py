@@ -13,6 +13,8 @@ from postscore.schemas import KEY
 def _files_by_date(spark, t):
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(t.path)
+    if not t.exists():
+        return {}
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     out = {}
     for st in fs.listStatus(path):
@@ -54,11 +56,9 @@ def test_scoring_pass_rewrites_only_its_day(spark, sf_small):
     after = _files_by_date(spark, t)
     day_dir = f"post_date={DAY.isoformat()}"
     assert report.attempted == report.written + report.rejected
-    if report.written:
-        assert before[day_dir] != after[day_dir]
-    for d in before:
-        if d != day_dir:
-            assert before[d] == after[d], d
+    assert report.written and before == {} and list(after) == [day_dir]
+    changed = t.read().exceptAll(table(spark, sf_small, "stored_posts"))
+    assert changed.count() == report.written and t.read().count() == table(spark, sf_small, "stored_posts").count()
 
 
 def test_drain_ends_with_an_empty_pass(spark, sf_small):
