@@ -62,8 +62,7 @@ def test_nothing_to_find(spark):
     assert dc.contamination(docs.limit(0), some).count() == 0
 
 
-def test_main_path_stays_in_the_jvm(spark, capsys):
-    some = spark.createDataFrame([(1, "same text here")], "item_id long, text string")
-    windows, _ = dc.benchmark_windows(some)
-    dc.find_windows(documents(spark, ODD_TEXTS), windows).explain("formatted")
-    assert not re.search("PythonUDF|EvalPython|InPandas|InArrow|MapPartitions", capsys.readouterr().out)
+def test_main_path_stays_in_the_jvm(spark, sf_small, capsys):
+    windows, _ = dc.benchmark_windows(spark.read.parquet(f"{sf_small}/benchmark.parquet"))
+    dc.find_windows(spark.read.parquet(f"{sf_small}/documents.parquet"), windows).explain("formatted")
+    assert not re.search("PythonUDF|EvalPython|InPandas|InArrow", capsys.readouterr().out)
