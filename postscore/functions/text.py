@@ -71,3 +71,8 @@ def combine_text(title: Column, text: Column) -> Column:
 def normalize_for_model(c: Column) -> Column:
     """Lower case, no special characters, each run of . , ! ? cut to its first mark."""
     return F.regexp_replace(strip_special_chars(F.lower(c)), F.lit(PUNCT_RUN), F.lit("$1"))
+
+
+def words_of(c: Column) -> Column:
+    """The words of a text in lower case: its runs of letters and numbers, in order."""
+    return F.regexp_extract_all(F.lower(c), F.lit("[\\p{L}\\p{N}]+"), F.lit(0))

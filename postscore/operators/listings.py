@@ -76,8 +76,8 @@ def anti_join_seen(listings: DataFrame, seen_ids: DataFrame) -> DataFrame:
     return drop_seen(first_sighting(listings), seen_ids)
 
 
-def project_post_message(listings: DataFrame) -> DataFrame:
-    """The ten-field message per listing row: cleaned text, renamed score, author as text."""
+def project_post_message(listings: DataFrame, *keep: str) -> DataFrame:
+    """The ten-field message per listing row: cleaned text, renamed score, author as text; then the columns to ``keep``."""
     return listings.select(
         "id",
         clean_text(F.col("title")).alias("title"),
@@ -89,7 +89,8 @@ def project_post_message(listings: DataFrame) -> DataFrame:
         "created_utc",
         "is_self",
         "num_comments",
-    ).select(*SENT_MESSAGE.fieldNames())
+        *keep,
+    )
 
 
 def active_terms(watch_terms: DataFrame) -> DataFrame:

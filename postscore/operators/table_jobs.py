@@ -95,16 +95,13 @@ def classify_until_drained(table: PostTable, day, checked_at, scorer: sc.Scorer
 
 
 def backfill(table: PostTable, checked_at, scorer: sc.Scorer = sc.standin_scorer,
-             threshold: float = THRESHOLD) -> PassReport:
-    """Score every pending row on every date, with no limit, and write the scores back."""
-    scored = sc.score_texts(sc.pending(table.read()), scorer, threshold).checkpoint(eager=True)
+             threshold: float = THRESHOLD, dates: list | None = None) -> PassReport:
+    """Score every pending row on every date (or on the given ``dates``), with no limit, and write the scores back."""
+    rows = table.read() if dates is None else table.read_dates(dates)
+    scored = sc.score_texts(sc.pending(rows), scorer, threshold).checkpoint(eager=True)
     attempted, written, rejected = _report(scored)
-    dates = []
-    if written:
-        updates = sc.score_updates(scored, checked_at)
-        touched = [r[0] for r in updates.select("post_date").distinct().collect()]
-        dates = table.replace_dates(sc.apply_updates(table.read_dates(touched), updates))
-    return PassReport(attempted, written, rejected, dates)
+    changed = classify_scores_into(table, sc.score_updates(scored, checked_at)) if written else []
+    return PassReport(attempted, written, rejected, changed)
 
 
 def model_output_updates(outputs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 
 from ..operators import producer as pr
 from ..sources import topic as tp
+from ..sources.post_table import PostTable
 from ..sources.tables import stream_table
 from ..streaming import ingest as sing
 from ..streaming import listings as slst
 from ..streaming import scoring as sscore
 from ..streaming import sinks
 from ..streaming import topic as stopic
+from ..streaming.detection import detect_fake_posts
 from ..schemas import LISTING
 from ..workspace import new_folder
-from .common import INGEST_TS, TOPIC, table, working_copy
+from .ingest_jobs import EVENT_ROWS_SQL
+from .text_jobs import cleaned_sql
+from .common import CHECKED_TS, INGEST_TS, K_NEWEST, TOPIC, table, working_copy
 
 
 def _ingest_run(spark: SparkSession, data_dir: str, job: str, mode: str):
@@ -58,15 +62,30 @@ def count_ingested(spark: SparkSession, data_dir: str) -> DataFrame:
     return sing.batch_counts(spark, paths["counts"])
 
 
-def stream_classify_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_classify_posts(spark: SparkSession, data_dir: str, checked_at=None) -> DataFrame:
     """One score update per pending stored row with a valid score, applied to a copy of the table."""
     target = working_copy(spark, data_dir, "stream-classify")
     updates, checkpoint = new_folder(spark, "score-updates"), new_folder(spark, "stream-classify-checkpoint")
-    q = sscore.classify_stream(stream_table(spark, data_dir, "stored_posts"), target, updates, checkpoint)
+    q = sscore.classify_stream(stream_table(spark, data_dir, "stored_posts"), target, updates, checkpoint, checked_at=checked_at)
     q.awaitTermination()
     return sscore.all_updates(spark, updates)
 
 
+def stream_classify_posts_fixed_clock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same updates with a given check time, so that runs can be compared exactly."""
+    return stream_classify_posts(spark, data_dir, CHECKED_TS)
+
+
+def stream_detect_fake_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole flow live: listings are sent as messages, ingested into an empty post table and scored."""
+    target = PostTable(spark, new_folder(spark, "detected-posts")).create()
+    detect_fake_posts(
+        stream_table(spark, data_dir, "post_listings"), table(spark, data_dir, "communities"), table(spark, data_dir, "seen_ids"),
+        target, new_folder(spark, "detection"), TOPIC, INGEST_TS, CHECKED_TS, K_NEWEST,
+    )
+    return target.read()
+
+
 def stream_dedup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed id once, from its earliest sighting, over the listing stream."""
     out, checkpoint = new_folder(spark, "dedup-out"), new_folder(spark, "dedup-checkpoint")
@@ -115,3 +134,39 @@ def sink_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     pr.sweep(table(spark, data_dir, "post_listings"), table(spark, data_dir, "communities"),
              seen_path, topic_path, TOPIC)
     return tp.read_messages(spark, topic_path, TOPIC)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what the streams leave behind.
+STREAM_CLASSIFY_POSTS_FIXED_CLOCK_SQL = r"""
+WITH s AS (
+  SELECT *, 1 / (1 + exp(-(CAST('0x' || substr(md5(coalesce(title, '') || ' ' || coalesce(text, '')), 1, 4) AS INTEGER) - 32768) / 8192.0::DOUBLE)) AS prob
+  FROM stored_posts WHERE prob_fake IS NULL OR prob_fake = -1
+)
+SELECT post_date, post_time, post_id, CAST(prob AS FLOAT) AS prob_fake, CASE WHEN prob > 0.85 THEN 'Fake' ELSE 'True' END AS prediction,
+       TIMESTAMPTZ '2026-03-02 12:00:20+00' AS last_checked
+FROM s
+"""
+
+# Messages as the producer sends them, in place of the landed topic; then ingested and scored.
+STREAM_DETECT_FAKE_POSTS_SQL = rf"""
+WITH newest AS (
+  SELECT *, dense_rank() OVER (PARTITION BY poll_id, subreddit ORDER BY created_utc DESC, id) AS place
+  FROM (SELECT DISTINCT * FROM post_listings) WHERE subreddit IN (SELECT subreddit FROM communities WHERE allowed)
+), first_seen AS (
+  SELECT * FROM newest WHERE place <= 10 AND id NOT IN (SELECT id FROM seen_ids)
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY polled_at, poll_id, num_comments, score) = 1
+), post_messages AS (
+  SELECT 0 AS partition, row_number() OVER (ORDER BY polled_at, poll_id, id) AS "offset", polled_at AS "timestamp",
+         encode(CAST(json_object('title', {cleaned_sql("title")}, 'text', {cleaned_sql("selftext")}, 'author', coalesce(author, 'None'),
+                                 'subreddit', subreddit, 'upvotes', score, 'url', url, 'created_utc', created_utc) AS VARCHAR)) AS value
+  FROM first_seen
+), {EVENT_ROWS_SQL}, last_sent AS (
+  SELECT *, 1 / (1 + exp(-(CAST('0x' || substr(md5(title || ' ' || text), 1, 4) AS INTEGER) - 32768) / 8192.0::DOUBLE)) AS prob
+  FROM rows WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY post_date, post_time, post_id ORDER BY "offset" DESC) = 1
+)
+SELECT post_date, post_time, post_id, author, TIMESTAMPTZ '2026-03-02 12:00:20+00' AS last_checked,
+       CASE WHEN prob > 0.85 THEN 'Fake' ELSE 'True' END AS prediction, CAST(prob AS FLOAT) AS prob_fake,
+       subreddit, text, title, upvotes, url
+FROM last_sent
+"""

@@ -185,3 +185,11 @@ SELECT post_date, post_time, post_id,
                       '([.,!?])[.,!?]+', '\1', 'g') AS normalized
 FROM n
 """
+
+
+def cleaned_sql(text: str) -> str:
+    """Reference SQL (DuckDB dialect) for the producer's cleaning of a column."""
+    return rf"""regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+      coalesce({text}, ''), 'http[^\t-\r\x1c-\x20\x{{85}}\p{{Z}}]+', '', 'g'), '\[[^\n]*?\]\([^\n]*?\)', '', 'g'),
+      '[^\p{{L}}\p{{N}}_\t-\r\x1c-\x20\x{{85}}\p{{Z}}.,!?''"-]', '', 'g'),
+      '^[\t-\r\x1c-\x20\x{{85}}\p{{Z}}]+|[\t-\r\x1c-\x20\x{{85}}\p{{Z}}]+$', '', 'g')"""

@@ -8,9 +8,10 @@ touch are never read or rewritten. The table assumes a single writer.
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.ranking import ranked_within
 from ..schemas import STORED, STORED_COLUMNS
 from ..workspace import names_in, path_exists
 
@@ -114,15 +115,7 @@ def clustered(rows: DataFrame) -> DataFrame:
 def ranked_by_recency(rows: DataFrame) -> DataFrame:
     """Rows in storage order with their ``rank`` within the day.
 
-    Files of a day are not read in the order they were written, so the order is
-    made anew. Each task ranks its own range of a day; the counts of the ranges
-    before it are added, so no task holds a whole day.
+    Files of a day are not read in the order they were written, so the order is made anew.
     """
-    ranges = clustered(rows).withColumn("_range", F.spark_partition_id()).checkpoint()
-    inside = Window.partitionBy("post_date", "_range").orderBy(F.col("post_time").desc(), "post_id")
-    before = Window.partitionBy("post_date").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    counts = ranges.groupBy("post_date", "_range").count()
-    starts = counts.select("post_date", "_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
-    ranked = ranges.withColumn("_place", F.row_number().over(inside)).join(starts, ["post_date", "_range"])
-    ranked = ranked.select(*rows.columns, (F.col("_start") + F.col("_place")).cast("int").alias("rank"))
+    ranked = ranked_within(rows, "post_date", [F.col("post_time").desc(), F.col("post_id")])
     return ranked.orderBy("post_date", "rank")

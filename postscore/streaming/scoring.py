@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from ..functions.scores import THRESHOLD, is_pending
 from ..operators import scoring as sc
 from ..operators.table_jobs import classify_scores_into
-from ..schemas import KEY, STORED
+from ..schemas import KEY
 from ..sources.post_table import PostTable
 from . import sinks
 
@@ -35,14 +35,6 @@ UPDATE = T.StructType([
 ])
 
 
-def stream_posts(spark, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Landed stored-row files as a stream, with the declared schema."""
-    reader = spark.readStream.schema(STORED)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
-
-
 def classify_stream(
     posts: DataFrame,
     table: PostTable,
@@ -52,9 +44,14 @@ def classify_stream(
     threshold: float = THRESHOLD,
     trigger: dict | None = None,
     apply_to_table: bool = True,
+    checked_at=None,
 ):
-    """Start the scoring query; returns the ``StreamingQuery``."""
-    stream = posts.where(is_pending(F.col("prob_fake"))).withColumn("_clock", F.current_timestamp())
+    """Start the scoring query; returns the ``StreamingQuery``.
+
+    ``checked_at`` is the check time of every update; by default it is the micro-batch's clock.
+    """
+    clock = F.current_timestamp() if checked_at is None else F.lit(checked_at)
+    stream = posts.where(is_pending(F.col("prob_fake"))).withColumn("_clock", clock)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         scored = sc.score_texts(batch, scorer, threshold)

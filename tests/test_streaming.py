@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from postscore.plans import ingest_jobs as ij
 from postscore.plans import listing_jobs as lj
-from postscore.plans.common import INGEST_TS, working_copy
+from postscore.plans.common import CHECKED_TS, INGEST_TS, working_copy
+from postscore.plans.stream_jobs import STREAM_DETECT_FAKE_POSTS_SQL
 from postscore.schemas import LISTING, MESSAGE
+from postscore.sources.post_table import PostTable
 from postscore.streaming import ingest as sing
 from postscore.streaming import listings as slst
 from postscore.streaming import topic as stopic
+from postscore.streaming.detection import detect_fake_posts
 
 from .compare import assert_same, duck
 
@@ -104,3 +107,28 @@ def test_window_counts_restart_equals_batch(spark, sf_small):
     _land(chunks[3:], source)
     run()
     assert_same(stopic.final_counts(spark, out), duck(sf_small), ij.POST_COUNTS_BY_WINDOW_SQL)
+
+
+def test_detection_over_several_sweeps_equals_one(spark, sf_small):
+    listings = spark.read.schema(LISTING).parquet(os.path.join(sf_small, "post_listings.parquet"))
+    source, folder = _folder(spark, "listings"), _folder(spark, "detection")
+    table = PostTable(spark, _folder(spark, "detected")).create()
+    third = F.dense_rank().over(Window.orderBy("polled_at")) / listings.select("polled_at").distinct().count()
+
+    def run():
+        detect_fake_posts(
+            spark.readStream.schema(LISTING).option("maxFilesPerTrigger", 1).parquet(source),
+            spark.read.parquet(os.path.join(sf_small, "communities.parquet")),
+            spark.read.parquet(os.path.join(sf_small, "seen_ids.parquet")),
+            table, folder, "posts", INGEST_TS, CHECKED_TS,
+        )
+
+    cut = listings.withColumn("_at", F.ceil(third * 3)).checkpoint()
+    for i in (1, 2, 3):
+        chunk = _folder(spark, f"chunk-{i}")
+        cut.where(F.col("_at") == i).drop("_at").coalesce(1).write.parquet(chunk)
+        _land([chunk], source)
+        if i > 1:
+            run()
+    run()  # nothing new
+    assert_same(table.read(), duck(sf_small), STREAM_DETECT_FAKE_POSTS_SQL)
