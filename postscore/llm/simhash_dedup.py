@@ -209,35 +209,33 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
                 keys = (keys + np.uint64(i)) * np.uint64(0x9E3779B97F4A7C15)
                 yield pd.DataFrame({"key": keys.view(np.int64), "fingerprint": own[rows].view(np.int64)})
 
-    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Links with block -1; members of buckets too large for one task come back with their key and block."""
+    def linked(key: np.ndarray, own: np.ndarray) -> pd.DataFrame:
+        a, b = stars(key, own.view(np.uint64), max_distance)
+        return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64), "block": -1})
 
-        def done(key: np.ndarray, own: np.ndarray) -> Iterator[pd.DataFrame]:
-            if len(key) > BLOCK and key[0] == key[-1]:
-                yield pd.DataFrame({"a": key, "b": own, "block": np.arange(len(key)) // BLOCK})
-            else:
-                a, b = stars(key, own.view(np.uint64), max_distance)
-                yield pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64), "block": -1})
+    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Links with block -1; members of buckets too large for one task come back with their key and block.
 
-        held: list[tuple[np.ndarray, np.ndarray]] = []  # the bucket that the next batch may go on with
+        Holds one batch and at most a block of the bucket that the next batch may go on with.
+        """
+        key = own = np.zeros(0, np.int64)
+        crowded, dealt = 0, 0  # key of a bucket that is being dealt out, and its members so far
         for batch in batches:
-            key, own = batch.key.to_numpy(), batch.fingerprint.to_numpy()
-            if held and key[0] != held[0][0][0]:
-                yield from done(*map(np.concatenate, zip(*held, strict=True)))
-                held = []
-            if held and key[0] == key[-1]:
-                held.append((key, own))
+            key, own = np.concatenate((key, batch.key.to_numpy())), np.concatenate((own, batch.fingerprint.to_numpy()))
+            if dealt:
+                end = np.searchsorted(key, crowded, "right")
+                yield pd.DataFrame({"a": key[:end], "b": own[:end], "block": np.arange(dealt, dealt + end) // BLOCK})
+                key, own, dealt = key[end:], own[end:], 0 if end < len(key) else dealt + end
+            if not len(key):
                 continue
-            if held:
-                cut = np.searchsorted(key, key[0], "right")
-                held.append((key[:cut], own[:cut]))
-                yield from done(*map(np.concatenate, zip(*held, strict=True)))
-                key, own = key[cut:], own[cut:]
-            cut = np.searchsorted(key, key[-1], "left")
-            yield from done(key[:cut], own[:cut])
-            held = [(key[cut:], own[cut:])]
-        if held:
-            yield from done(*map(np.concatenate, zip(*held, strict=True)))
+            last = np.searchsorted(key, key[-1], "left")
+            yield linked(key[:last], own[:last])
+            key, own = key[last:], own[last:]
+            if len(key) > BLOCK:
+                yield pd.DataFrame({"a": key, "b": own, "block": np.arange(len(key)) // BLOCK})
+                crowded, dealt = key[0], len(key)
+                key = own = key[:0]
+        yield linked(key, own)
 
     def verify_blocks(rows: pd.DataFrame) -> pd.DataFrame:
         own = np.unique(rows.b.to_numpy())

@@ -61,7 +61,16 @@ def test_groups_equal_brute_force(spark):
     assert [r.component_id for r in found] == brute_groups(prints, sd.MAX_DISTANCE)
 
 
-def test_crowded_buckets_are_split_without_losing_links(spark, monkeypatch):
+@pytest.fixture(params=[7, 10_000])
+def rows_at_once(spark, request):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield
+    spark.conf.set(name, before)
+
+
+def test_crowded_buckets_are_split_without_losing_links(spark, monkeypatch, rows_at_once):
     monkeypatch.setattr(sd, "BLOCK", 16)
     rng = random.Random(2)
     prints, own = [rng.getrandbits(63)], set()
