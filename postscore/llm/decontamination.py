@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .shared import ascii_lower, broadcast_if_small, cut_lineage, id_text, text_hash
+from .shared import BROADCAST_MAX_ROWS, ascii_lower, broadcast_if_small, cut_lineage, id_text, text_hash
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
@@ -46,16 +46,23 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
     return cut_lineage(windows), cut.select("window_id", "item_id").distinct()
 
 
-def _occurrences(docs: DataFrame, keys: DataFrame, sizes: list[int]) -> DataFrame:
-    """Places in ``docs`` (id, text_key, w) where one of the shingles ``keys`` (shingle, ...) begins."""
+def _occurrences(docs: DataFrame, keys: DataFrame, sizes: list[int], columns: list[str]) -> DataFrame:
+    """Places ``at`` in ``docs`` (w, ...) where one of the shingles ``keys`` (shingle, ...) begins, with some ``columns`` of docs."""
     at = docs.select("*", F.posexplode("w").alias("at", "word"))
     hashes = [_shingle(F.col("w"), F.col("at"), n) for n in sizes]
     shingle = hashes[0] if len(hashes) == 1 else F.explode(F.array(*hashes))
-    return at.select("id", "text_key", "w", "at", shingle.alias("shingle")).join(broadcast_if_small(keys), "shingle")
+    return at.select(*columns, "at", shingle.alias("shingle")).join(keys, "shingle")
 
 
-def find_windows(docs: DataFrame, windows: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(id, text_key, start, length, window_id) for every place where a document holds a window."""
+def find_windows(
+    docs: DataFrame, windows: DataFrame, shingle_words: int = SHINGLE_WORDS, max_broadcast: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """(id, text_key, start, length, window_id) for every place where a document holds a window.
+
+    Up to ``max_broadcast`` windows are sent to the documents. More are joined by
+    shuffle: then only hashes and places move, and the words to verify are looked
+    up afterwards, in the documents that have any.
+    """
     lengths = [r[0] for r in windows.select(F.least("length", F.lit(shingle_words))).distinct().collect()]
     tokens = docs.select(id_text(F.col("doc_id")).alias("id"), text_hash(F.col("text")).alias("text_key"), words(F.col("text")).alias("w"))
     if not lengths:
@@ -63,12 +70,17 @@ def find_windows(docs: DataFrame, windows: DataFrame, shingle_words: int = SHING
     offsets = windows.select("*", F.explode(F.sequence(F.lit(0), F.col("length") - F.least("length", F.lit(shingle_words)))).alias("offset"))
     by_length = [F.when(F.least("length", F.lit(shingle_words)) == n, _shingle(F.col("content"), F.col("offset"), n)) for n in lengths]
     offsets = offsets.withColumn("shingle", reduce(lambda a, b: F.coalesce(a, b), by_length))
-    frequency = _occurrences(tokens, offsets.select("shingle").distinct(), lengths).groupBy("shingle").agg(F.count("*").alias("n"))
+    shingles = broadcast_if_small(offsets.select("shingle").distinct(), max_broadcast)
+    frequency = _occurrences(tokens, shingles, lengths, []).groupBy("shingle").agg(F.count("*").alias("n"))
     order = F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "shingle")
     prefix = offsets.join(frequency, "shingle", "left").groupBy("window_id", "content", "length").agg(F.min(order).alias("p"))
     prefix = cut_lineage(prefix.select("window_id", "content", "length", "p.offset", "p.shingle", "p.n"))
     # A window with a shingle that no document holds is in no document.
-    met = _occurrences(tokens, prefix.filter("n > 0").drop("n"), lengths)
+    prefix = prefix.filter("n > 0").drop("n")
+    if prefix.limit(max_broadcast + 1).count() <= max_broadcast:
+        met = _occurrences(tokens, F.broadcast(prefix), lengths, ["id", "text_key", "w"])
+    else:
+        met = _occurrences(tokens, prefix, lengths, ["id", "text_key"]).join(tokens, ["id", "text_key"])
     start = F.col("at") - F.col("offset")
     inside = (start >= 0) & (start + F.col("length") <= F.size("w"))
     same = F.slice("w", F.greatest(start, F.lit(0)) + 1, F.col("length")) == F.col("content")

@@ -53,6 +53,15 @@ def test_leaks_equal_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(len(texts))) - set(expected)
 
 
+def test_many_windows_are_joined_by_shuffle(spark):
+    rng = random.Random(5)
+    items = [(i, sentence(rng, n, 40)) for i, n in enumerate([30, 12, 5, 2])]
+    docs = documents(spark, [*ODD_TEXTS[:-1], items[0][1], items[0][1], *[sentence(rng, 60, 40) + " " + items[i % 4][1] for i in range(20)]])
+    windows, _ = dc.benchmark_windows(spark.createDataFrame(items, "item_id long, text string"))
+    few, many = (set(map(tuple, dc.find_windows(docs, windows, max_broadcast=n).collect())) for n in (1_000_000, 0))
+    assert len(few) > 50 and few == many
+
+
 def test_nothing_to_find(spark):
     docs = documents(spark, ODD_TEXTS)
     empty = spark.createDataFrame([], "item_id long, text string")
