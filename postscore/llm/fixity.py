@@ -46,10 +46,14 @@ def is_intact(content: Column) -> Column:
 
 
 def lay_out(pages: DataFrame, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
-    """Arrange ``pages`` (url, html) as records (archive, offset, content) in archives of about the given size."""
-    records = pages.select(F.coalesce("url", F.lit("")).alias("url"), warc_record(F.col("url"), F.col("html")).alias("content"))
+    """Arrange ``pages`` (url, html, ...) as records (archive, offset, content) in archives of about the given size.
+
+    All columns together choose a page's archive. So copies of one page spread over archives if an id tells them apart.
+    """
+    url, content = F.coalesce("url", F.lit("")).alias("url"), warc_record(F.col("url"), F.col("html")).alias("content")
+    records = pages.select(F.xxhash64(*pages.columns).alias("dealt"), url, content)
     size = records.agg(F.sum(F.octet_length("content"))).first()[0] or 0
-    archive = F.pmod(F.xxhash64("content"), F.lit(math.ceil(size / archive_bytes) or 1)).cast("int")
+    archive = F.pmod("dealt", F.lit(math.ceil(size / archive_bytes) or 1)).cast("int")
     before = Window.partitionBy("archive").orderBy("url", "digest").rowsBetween(Window.unboundedPreceding, -1)
     placed = records.select("url", archive.alias("archive"), F.xxhash64("content").alias("digest"), "content")
     offset = F.coalesce(F.sum(F.octet_length("content").cast("long")).over(before), F.lit(0))
