@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import keys
 from ..functions.messages import decoded_struct
 from ..functions.scores import PENDING
-from ..schemas import INGEST_WRITTEN, KEY, STORED_COLUMNS
+from ..schemas import INGEST_WRITTEN, KEY, POSITION_COLUMNS, STORED_COLUMNS
 from .sizing import broadcast_if_small
 
 MODES = ("clock", "event")
@@ -106,17 +106,16 @@ def rejection_counts(judged: DataFrame) -> DataFrame:
 
 
 def latest_per_key(valid: DataFrame) -> DataFrame:
-    """One row per KEY: the latest message wins (timestamp, partition, offset).
+    """One row per KEY, with its message position: the latest message wins (timestamp, partition, offset).
 
     ``max_by`` is a partial aggregate, so a KEY shared by a large share of the
     batch (one viral link in one ingest clock tick) is reduced in every task
     before the shuffle instead of landing whole in one task.
     """
     payload = F.struct(*[F.col(c) for c in INGEST_WRITTEN])
-    order = F.struct(*[F.col(c) for c in MESSAGE_ORDER])
-    return valid.groupBy(*KEY).agg(F.max_by(payload, order).alias("_w")).select(
-        *KEY, *[F.col("_w").getField(c).alias(c) for c in INGEST_WRITTEN]
-    )
+    order = F.struct(*[F.col(c).alias(name) for c, name in zip(MESSAGE_ORDER, POSITION_COLUMNS, strict=True)])
+    latest = valid.groupBy(*KEY).agg(F.max_by(payload, order).alias("_w"), F.max(order).alias("_at"))
+    return latest.select(*KEY, "_w.*", "_at.*")
 
 
 def upsert(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -124,7 +123,8 @@ def upsert(current: DataFrame, batch: DataFrame) -> DataFrame:
 
     The batch sets the seven written columns; ``prediction`` and
     ``last_checked`` keep their stored values and are null for new keys.
-    ``current`` only needs the rows of the dates the batch touches.
+    ``current`` only needs the rows of the dates the batch touches. Where it has
+    message positions, a stored row that comes from a later message stays.
 
     A micro-batch is small next to a day of stored rows, so its keys are
     broadcast once their number is proven small: stored rows the batch does not
@@ -132,9 +132,17 @@ def upsert(current: DataFrame, batch: DataFrame) -> DataFrame:
     few matched rows are joined to the batch. A batch too large to broadcast is
     joined by shuffle on KEY (one exchange of ``current``, reused by both joins).
     """
-    b = batch.select(*KEY, *INGEST_WRITTEN)
+    position = [c for c in POSITION_COLUMNS if c in current.columns]
+    content = F.struct(*INGEST_WRITTEN, *position)
+    b = batch.select(*KEY, content.alias("_new"))
     keys = broadcast_if_small(b.select(*KEY))
     untouched = current.join(keys, KEY, "left_anti")
-    kept = current.join(keys, KEY, "left_semi").select(*KEY, "prediction", "last_checked")
-    written = b.join(kept, KEY, "left")
-    return untouched.select(*STORED_COLUMNS).unionByName(written.select(*STORED_COLUMNS))
+    kept = current.join(keys, KEY, "left_semi").select(*KEY, "prediction", "last_checked", content.alias("_old"))
+    row = F.col("_new")
+    if position:
+        of = lambda side: F.struct(*[F.col(f"{side}.{c}") for c in position])
+        row = F.when(of("_old") > of("_new"), F.col("_old")).otherwise(row)
+    written = b.join(kept, KEY, "left").select(*KEY, "prediction", "last_checked", row.alias("_row"))
+    columns = [*STORED_COLUMNS, *position]
+    written = written.select(*KEY, "prediction", "last_checked", "_row.*")
+    return untouched.select(*columns).unionByName(written.select(*columns))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.scores import THRESHOLD, is_pending, is_valid, label, softmax_fake, standin_logits
 from ..functions.text import combine_text
-from ..schemas import KEY, STORED_COLUMNS
+from ..schemas import KEY, POSITION_COLUMNS, STORED_COLUMNS
 from .sizing import broadcast_if_small
 
 Scorer = Callable[[DataFrame, str], DataFrame]
@@ -117,7 +117,7 @@ def apply_updates(rows: DataFrame, updates: DataFrame, how: str = "left") -> Dat
     joined = rows.join(broadcast_if_small(u), KEY, how)
     hit = F.coalesce(F.col("_u_hit"), F.lit(False))
     out = []
-    for c in STORED_COLUMNS:
+    for c in [*STORED_COLUMNS, *(c for c in POSITION_COLUMNS if c in rows.columns)]:
         if c == "prob_fake":
             out.append(F.when(hit, F.col("_u_prob")).otherwise(F.col(c)).alias(c))
         elif c == "prediction":

@@ -44,6 +44,7 @@ def ingest_batch(
     Within the batch the latest message per KEY wins. Re-running the same batch
     leaves the table unchanged.
     """
+    table.recover()
     judged = ing.ingest_rows(messages, ingest_ts, mode).checkpoint(eager=True)
     if quarantine_path:
         ing.rejected_rows(judged).write.mode("append").parquet(quarantine_path)
@@ -69,6 +70,7 @@ def classify_pass(
 
     Only that day's partition is read and, when a score is written, rewritten.
     """
+    table.recover()
     work = sc.select_pending_batch(sc.scan_day(table.read(), day), n, factor).withColumn(
         "post_date", F.lit(day).cast("date")
     )
@@ -97,6 +99,7 @@ def classify_until_drained(table: PostTable, day, checked_at, scorer: sc.Scorer
 def backfill(table: PostTable, checked_at, scorer: sc.Scorer = sc.standin_scorer,
              threshold: float = THRESHOLD, dates: list | None = None) -> PassReport:
     """Score every pending row on every date (or on the given ``dates``), with no limit, and write the scores back."""
+    table.recover()
     rows = table.read() if dates is None else table.read_dates(dates)
     scored = sc.score_texts(sc.pending(rows), scorer, threshold).checkpoint(eager=True)
     attempted, written, rejected = _report(scored)
@@ -124,6 +127,7 @@ def apply_model_outputs(table: PostTable, outputs: DataFrame, quarantine_path: s
     Invalid scores and scores for unknown keys are rejected (and quarantined with
     the reason), never inserted. Only days with a changed row are rewritten.
     """
+    table.recover()
     winners = sc.latest_model_outputs(outputs).withColumn("prob", softmax_fake(F.col("logits")))
     keys_held = table.read().join(broadcast_if_small(winners.select(*KEY)), KEY, "left_semi").select(*KEY, F.lit(True).alias("known"))
     judged = winners.join(keys_held, KEY, "left").select(

@@ -62,6 +62,14 @@ STORED = T.StructType([
 ])
 STORED_COLUMNS = [f.name for f in STORED.fields]
 
+# Position of the message that a stored row comes from, kept beside the declared columns; null for loaded rows.
+POSITION = T.StructType([
+    T.StructField("message_time", T.TimestampType()),
+    T.StructField("message_partition", T.IntegerType()),
+    T.StructField("message_offset", T.LongType()),
+])
+POSITION_COLUMNS = [f.name for f in POSITION.fields]
+
 # Columns an ingest write sets; prediction and last_checked keep their stored values.
 INGEST_WRITTEN = ["title", "text", "author", "subreddit", "upvotes", "url", "prob_fake"]
 

@@ -4,16 +4,26 @@ Parquet files are immutable, so updates are expressed as joins that produce the
 full new content of the touched date partitions, which then replace those
 partitions with a dynamic partition overwrite. Partitions that a change does not
 touch are never read or rewritten. The table assumes a single writer.
+
+Spark deletes a day's old files before it moves the new ones in. So a change is
+first written in full to a folder under ``_changes``, which readers skip, and then
+published from there. After a crash in between, ``recover`` publishes it again.
 """
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.ranking import ranked_within
-from ..schemas import STORED, STORED_COLUMNS
-from ..workspace import names_in, path_exists
+from ..schemas import POSITION, STORED, STORED_COLUMNS
+from ..workspace import create_marker, delete_own, names_in, path_exists
+
+WRITTEN = T.StructType([*STORED.fields, *POSITION.fields])
+# Folder of changes within a table, and the mark of one that was recovered.
+CHANGES, PUBLISHED = "_changes", "_PUBLISHED"
 
 
 class PostTable:
@@ -59,19 +69,23 @@ class PostTable:
     # -- reads ---------------------------------------------------------------------
     def read(self) -> DataFrame:
         """All rows, with the twelve declared columns."""
+        return self._rows().select(*STORED_COLUMNS)
+
+    def _rows(self) -> DataFrame:
+        """All rows, with the declared columns and the message position."""
         if self.base is not None and not self.exists():
-            return self.base.select(*STORED_COLUMNS)
-        own = self.spark.read.schema(STORED).parquet(self.path).select(*STORED_COLUMNS)
+            return _with_position(self.base)
+        own = self.spark.read.schema(WRITTEN).parquet(self.path).select(*WRITTEN.names)
         if self.base is None:
             return own
         day = F.col("post_date")
         days = [name.partition("=")[2] for name in names_in(self.spark, self.path) if name.startswith("post_date=")]
         unchanged = self.base.where(day.isNull() | ~day.isin([dt.date.fromisoformat(d) for d in days]))
-        return unchanged.select(*STORED_COLUMNS).unionByName(own)
+        return _with_position(unchanged).unionByName(own)
 
     def read_dates(self, dates: list) -> DataFrame:
-        """Rows of the given dates only; the filter prunes partitions."""
-        return self.read().where(F.col("post_date").isin(dates))
+        """Rows of the given dates only, with their message position; the filter prunes partitions."""
+        return self._rows().where(F.col("post_date").isin(dates))
 
     # -- writes --------------------------------------------------------------------
     def load(self, rows: DataFrame) -> "PostTable":
@@ -82,11 +96,33 @@ class PostTable:
     def replace_dates(self, rows: DataFrame) -> list:
         """Replace every date partition present in ``rows`` with those rows.
 
-        ``rows`` must hold the complete new content of each of its dates. The
-        input is checkpointed first, so it may itself be derived from this table.
+        ``rows`` must hold the complete new content of each of its dates. They
+        are written aside first, so they may be derived from this table.
         Returns the dates written.
         """
-        staged = rows.select(*STORED_COLUMNS).checkpoint(eager=True)
+        change = f"{self.path}/{CHANGES}/{uuid.uuid4().hex}"
+        _with_position(rows).write.parquet(change)
+        dates = self._publish(change)
+        # Without its mark of success, a half-deleted change is never taken for a full one.
+        delete_own(self.spark, f"{change}/_SUCCESS")
+        delete_own(self.spark, change)
+        return dates
+
+    def recover(self) -> None:
+        """Publish a change that a crash left written but not, or only partly, in its place.
+
+        Jobs that write call this before they read. A change that was not written in full is ignored.
+        """
+        folder = f"{self.path}/{CHANGES}"
+        for name in names_in(self.spark, folder) if path_exists(self.spark, folder) else []:
+            files = names_in(self.spark, f"{folder}/{name}")
+            if "_SUCCESS" in files and PUBLISHED not in files:
+                self._publish(f"{folder}/{name}")
+                create_marker(self.spark, f"{folder}/{name}/{PUBLISHED}")
+
+    def _publish(self, change: str) -> list:
+        """Replace the dates of a written change; returns them."""
+        staged = self.spark.read.schema(WRITTEN).parquet(change)
         dates = [r[0] for r in staged.select("post_date").distinct().collect()]
         if dates:
             (
@@ -102,6 +138,12 @@ class PostTable:
         return dates
 
 
+def _with_position(rows: DataFrame) -> DataFrame:
+    """``rows`` with the columns that are written; without a message position it is null."""
+    position = [F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in POSITION.fields]
+    return rows.select(*STORED_COLUMNS, *position)
+
+
 def clustered(rows: DataFrame) -> DataFrame:
     """Storage order: rows of a day together, newest post_time first, then post_id.
 

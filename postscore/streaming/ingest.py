@@ -4,7 +4,8 @@ The consumer is a ``foreachBatch`` query. Every micro-batch is judged once
 (checkpointed), counted, its rejects are quarantined and its valid rows are
 upserted into the post table with the batch step of ``operators.table_jobs``.
 Progress lives in the query's checkpoint folder; a replayed batch repeats the
-same upsert (latest message per KEY wins), so the table ends the same.
+same upsert. The latest message per KEY wins, in whatever order batches arrive,
+so the table ends the same.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import ingest as ing
+from ..schemas import POSITION_COLUMNS
 from ..sources.post_table import PostTable
 from . import sinks
 
@@ -58,9 +60,10 @@ def ingest_stream(
         sinks.write_batch(ing.rejected_rows(judged), quarantine_path, batch_id)
         good = ing.latest_per_key(ing.valid_rows(judged)).checkpoint(eager=True)
         if applied_path:
-            sinks.write_batch(good, applied_path, batch_id)
+            sinks.write_batch(good.drop(*POSITION_COLUMNS), applied_path, batch_id)
         dates = [r[0] for r in good.select("post_date").distinct().collect()]
         if dates:
+            table.recover()
             table.replace_dates(ing.upsert(table.read_dates(dates), good))
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)

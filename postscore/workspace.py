@@ -32,6 +32,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """An empty file at ``path``."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(jpath).close()
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller made in this run."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def names_in(spark: SparkSession, path: str) -> list[str]:
     """Names of the files and folders directly in a folder."""
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

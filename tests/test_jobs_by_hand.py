@@ -1,10 +1,12 @@
 """Hand-worked inputs and expected rows. All posts, messages and terms are made up for the tests."""
 
 import datetime as dt
+import json
 import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from postscore.functions.messages import decoded_struct
@@ -141,3 +143,39 @@ def test_named_table_is_created_kept_and_reset(spark, tmp_path):
 def test_registered_subscription_reads_all_topics(spark, sf_small):
     all_rows = spark.read.parquet(f"{sf_small}/post_messages.parquet").count()
     assert stream_jobs.source_message_stream(spark, sf_small).count() == all_rows
+
+
+def test_a_change_that_a_crash_left_unpublished_is_recovered_once(spark, tmp_path, monkeypatch):
+    table = PostTable(spark, str(tmp_path / "posts"))
+    table.load(spark.createDataFrame([stored(1), stored(2)], STORED))
+
+    def crash(self, change):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(PostTable, "_publish", crash)
+        table.replace_dates(spark.createDataFrame([stored(1), stored(2), stored(3)], STORED))
+    again = PostTable(spark, table.path)
+    assert {r.post_id for r in again.read().collect()} == {"p1", "p2"}
+    again.recover()
+    assert {r.post_id for r in again.read().collect()} == {"p1", "p2", "p3"}
+    again.replace_dates(spark.createDataFrame([stored(4)], STORED))
+    again.recover()
+    assert {r.post_id for r in again.read().collect()} == {"p4"}
+
+
+def test_batches_out_of_order_end_like_one_batch(spark, tmp_path):
+    sent = dt.datetime(2026, 3, 2, 12, tzinfo=UTC)
+    # Messages made up for the test: one link sent three times with a new title, and another link.
+    value = lambda url, title: json.dumps({"title": title, "url": url, "created_utc": 1772400000}).encode()
+    rows = [(0, 1, sent, value("a", "first")), (0, 2, sent, value("a", "second")), (1, 0, sent + dt.timedelta(hours=1), value("a", "last")), (0, 3, sent, value("b", "other"))]
+    schema = "partition int, offset long, timestamp timestamp, value binary"
+    results = []
+    for name, batches in {"one": [rows], "mixed": [[rows[1]], [rows[2], rows[3]], [rows[0]], [rows[1]]]}.items():
+        table = PostTable(spark, str(tmp_path / name)).create()
+        for i, batch in enumerate(batches):
+            tj.ingest_batch(table, spark.createDataFrame(batch, schema), sent, "event")
+            if i == 1:  # a scoring pass in between keeps the positions
+                tj.backfill(table, sent)
+        results.append({(r.url, r.title) for r in table.read().collect()})
+    assert results == [{("a", "last"), ("b", "other")}] * 2
