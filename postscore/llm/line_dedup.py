@@ -2,16 +2,19 @@
 
 Menus, notices and footers stand on many pages of their own site and nowhere
 else, so a line is judged within its site: the share of the site's pages that
-contain it. Lines above a given share are removed.
+contain it. Lines above a small share, on several pages, are removed. Near copies
+of a page count as one page, so an article that stands on a site many times keeps
+its lines.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .shared import BROADCAST_MAX_ROWS, cut_lineage, text_hash
+from .shared import BROADCAST_MAX_ROWS, broadcast_if_small, cut_lineage, text_hash
+from .simhash_dedup import near_duplicate_groups
 
-MAX_SHARE = 0.1
-MIN_PAGES = 3
+MAX_SHARE = 0.001
+MIN_PAGES = 4
 
 
 def line_hash(line: Column) -> Column:
@@ -23,14 +26,20 @@ def boilerplate_lines(docs: DataFrame, max_share: float = MAX_SHARE, min_pages:
     """(site, lines): for each site of ``docs`` (site, text) the hashes of its boilerplate lines.
 
     A line is boilerplate if more than ``max_share`` of the site's pages contain
-    it, and at least ``min_pages`` do. Pages with the same text count once: a
-    page crawled again does not make its own lines boilerplate. A site has at
-    most (lines per page / max_share) such lines, so its list stays short.
+    it, and at least ``min_pages`` do. Pages with the same or nearly the same text
+    count once: a page crawled again, or an article with a word changed, does not
+    make its own lines boilerplate. A site has at most (lines per page / max_share)
+    such lines.
     """
+    page = text_hash(F.col("text"))
     lines = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
-    pages = docs.select("site", text_hash(F.col("text")).alias("page"), F.array_distinct(F.transform(lines, line_hash)).alias("lines"))
+    pages = docs.select("site", page.alias("page"), F.array_distinct(F.transform(lines, line_hash)).alias("lines"))
+    groups = near_duplicate_groups(docs.select(page.alias("doc_id"), "text"))
+    copies = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("page"), F.col("component_id").alias("first")).distinct()
+    pages = pages.dropDuplicates(["site", "page"]).join(broadcast_if_small(cut_lineage(copies)), "page", "left")
     # One row per page and line, and one with a null line that counts the page itself.
-    held = pages.select("site", "page", F.explode(F.concat(F.array(F.lit(None).cast("long")), F.coalesce("lines", F.array()))).alias("line"))
+    every = F.concat(F.array(F.lit(None).cast("long")), F.coalesce("lines", F.array()))
+    held = pages.select("site", F.coalesce("first", "page").alias("page"), F.explode(every).alias("line"))
     counts = held.distinct().groupBy("site", "line").agg(F.count("*").alias("n"))
     total = counts.filter("line is null").select("site", F.col("n").alias("pages"))
     common = counts.filter(F.col("line").isNotNull() & (F.col("n") >= min_pages))

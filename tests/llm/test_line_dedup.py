@@ -1,8 +1,10 @@
+import random
+
 from pyspark.sql import functions as F
 
 from postscore.llm.line_dedup import remove_boilerplate_lines
 
-from .rows import ODD_TEXTS, documents
+from .rows import ODD_TEXTS, documents, sentence
 
 
 def test_lines_common_on_their_own_site_go(spark):
@@ -27,6 +29,17 @@ def test_shares_equal_a_direct_count(spark):
             assert found[i] == "\n".join(kept)
 
 
+def test_rare_notices_go_and_copied_articles_keep_their_lines(spark):
+    rng = random.Random(4)
+    texts = [f"{sentence(rng, 30)}\n{sentence(rng, 30)}" for _ in range(300)]
+    noticed = [f"{t}\nAll rights reserved" if i % 50 == 0 else t for i, t in enumerate(texts)]  # on 2% of the pages
+    article = [sentence(rng, 60) for _ in range(8)]
+    copies = ["\n".join([*article, f"{sentence(rng, 1)} {i}"]) for i in range(40)]  # differ in their last line
+    docs = documents(spark, noticed + copies, sources=["a"] * 340)
+    found = [r.text for r in remove_boilerplate_lines(docs, "source").orderBy("doc_id").collect()]
+    assert found == texts + copies
+
+
 def test_odd_rows_stay(spark):
     docs = documents(spark, ODD_TEXTS, sources=[None] * len(ODD_TEXTS))
     found = remove_boilerplate_lines(docs, "source").orderBy("doc_id").collect()
