@@ -52,6 +52,8 @@ ASIDE_WORDS = set(
     " signup login search share sharing social related recommended breadcrumb breadcrumbs pagination pager comment comments"
     " disqus reply replies respond copyright contentinfo complementary".split()
 )
+# Words that make a header one of the article.
+ARTICLE_WORDS = set("article entry post story".split())
 READER_WORDS = set("comment comments disqus reply replies respond".split())
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -64,11 +66,58 @@ def marks_of(tag: str, attributes: str) -> list[str]:
     return [w.lower() for m in MARKS.findall(attributes) for w in WORDS.findall(" ".join(m))]
 
 
-def is_aside(tag: str, marks: list[str], inside: bool) -> bool:
-    """Whether an element is a menu, header, footer, advert, form, notice or reader comment; ``inside`` an article or not."""
+def kind_of(tag: str, marks: list[str], inside: bool) -> str:
+    """What an element says about its text: "never" the article, "readers" or "aside" by a class word, "article", "main" or nothing.
+
+    ``inside`` tells whether it stands in an article. The header of an article is part of it.
+    """
     if tag in ASIDE_TAGS or (tag == "header" and not inside):
-        return True
-    return tag != "main" and not (READER_WORDS if tag in ("article", "header") else ASIDE_WORDS).isdisjoint(marks)
+        return "never"
+    if tag == "main":
+        return "main"
+    if not READER_WORDS.isdisjoint(marks):
+        return "readers"
+    if tag == "article":
+        return "" if inside else "article"
+    words = ASIDE_WORDS - {"header"} if inside or not ARTICLE_WORDS.isdisjoint(marks) else ASIDE_WORDS
+    return "" if tag == "header" or words.isdisjoint(marks) else "aside"
+
+
+@dataclass
+class Section:
+    """An element whose kind bears on whether its text is read."""
+
+    parent: int
+    kind: str
+    size: int = 0  # characters inside
+    titled: bool = False  # holds an <h1>
+
+
+def left_out(sections: list[Section]) -> list[bool]:
+    """For each section, whether its text stands beside the article; the first is the whole page.
+
+    A class word can also name the layout of what holds the article. So it leaves out
+    no element with most of the page's text, no <main>, and no article with a title or most of the text.
+    Readers may write more than the author: their comments are told from a layout by having no title.
+    """
+    for s in reversed(sections[1:]):
+        sections[s.parent].size += s.size
+        sections[s.parent].titled |= s.titled
+    replies = [False] * len(sections)
+    total = sections[0].size
+    for i, s in enumerate(sections[1:], 1):
+        replies[i] = s.kind != "main" and (replies[s.parent] or (s.kind == "readers" and not s.titled))
+        if replies[i] and not replies[s.parent]:
+            total -= s.size
+    out = [False] * len(sections)
+    for i, s in enumerate(sections[1:], 1):
+        most = 2 * s.size > total
+        if s.kind == "article":
+            out[i] = out[s.parent] and not (most or s.titled)
+        elif s.kind != "main":
+            out[i] = out[s.parent] or not most
+        out[i] |= replies[i]
+    return out
 
 
 def blocks(page: str | None) -> Iterator[tuple[str, str]]:
@@ -80,15 +129,20 @@ def blocks(page: str | None) -> Iterator[tuple[str, str]]:
     never closed, or closed twice, are put right as browsers do.
     """
     page = page or ""
-    path: list[tuple[str, str, bool, bool]] = []  # (tag, name with marks, in an aside, in an article)
+    path: list[tuple[str, str, int, bool]] = []  # (tag, name with marks, section or -1 if never read, in an article)
+    sections = [Section(0, "")]
+    found: list[tuple[str, str, int]] = []
     text: list[str] = []
     at = 0
 
-    def ended() -> Iterator[tuple[str, str]]:
+    def end_block() -> None:
         block = " ".join(html.unescape("".join(text)).split())
         text.clear()
-        if block and not (path and path[-1][2]):
-            yield "/".join(p[1] for p in path), block
+        section = path[-1][2] if path else 0
+        if block and section >= 0:
+            found.append(("/".join(p[1] for p in path), block, section))
+            sections[section].size += len(block)
+            sections[section].titled |= bool(path) and path[-1][0] == "h1"
 
     for token in TOKEN.finditer(page):
         text.append(page[at : token.start()])
@@ -99,7 +153,7 @@ def blocks(page: str | None) -> Iterator[tuple[str, str]]:
         if tag in ("br", "hr"):
             text.append(" ")
             continue
-        yield from ended()
+        end_block()
         if closing:
             open_at = next((i for i in range(len(path) - 1, -1, -1) if path[i][0] == tag), None)
             if open_at is not None:
@@ -114,11 +168,18 @@ def blocks(page: str | None) -> Iterator[tuple[str, str]]:
                 del path[i:]
                 break
         if not attributes.endswith("/") or tag in ("p", "div", "li"):
-            marks, (_, _, beside, inside) = marks_of(tag, attributes), path[-1] if path else ("", "", False, False)
-            beside = beside or is_aside(tag, marks, inside)
-            path.append((tag, ".".join([tag, *marks]), beside, inside or tag in ("article", "main")))
+            marks, (_, _, section, inside) = marks_of(tag, attributes), path[-1] if path else ("", "", 0, False)
+            kind = kind_of(tag, marks, inside)
+            if kind == "never":
+                section = -1
+            elif kind and section >= 0:
+                sections.append(Section(section, kind))
+                section = len(sections) - 1
+            path.append((tag, ".".join([tag, *marks]), section, inside or tag in ("article", "main")))
     text.append(page[at:])
-    yield from ended()
+    end_block()
+    out = left_out(sections)
+    yield from ((p, t) for p, t, section in found if not out[section])
 
 
 def text_key(path: str, text: str) -> int:

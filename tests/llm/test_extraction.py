@@ -19,6 +19,11 @@ MENU = '<nav><a href="/">Home</a></nav><div class="side-bar Sidebar">more</div>'
         ('<body class="has-sidebar"><div class="content"><p>long story told here</p><p>and more</p></div><div class="x">by</div></body>', "long story told here\nand more"),
         ("<article><p>never closed <div>inner</article> <p>after</p>", "never closed\ninner"),
         ("<article><header><h1>T</h1></header><p>b</p></article>", "T\nb"),
+        ('<div class="content-sidebar-wrap"><main><h1>T</h1><p>b</p></main><div class="sidebar">s</div></div>', "T\nb"),
+        ('<div class="has-sidebar"><article><h1>T</h1><p>b</p></article></div><div>much more text than that</div>', "T\nb"),
+        ('<div class="comments-open"><article><h1>T</h1><p>b</p></article><div id="comments"><p>a long reply</p></div></div>', "T\nb"),
+        ('<article><div class="article-header"><h1>T</h1></div><p>the story</p></article>', "T\nthe story"),
+        ('<div class="content"><p>the long story</p></div><div class="sidebar"><article><h3>other</h3></article></div>', "the long story"),
     ],
 )
 def test_one_page(page, expected):
