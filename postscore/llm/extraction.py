@@ -14,7 +14,7 @@ belong to the template. Pages are then read by what their host's wrapper says.
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, replace
 from difflib import SequenceMatcher
 
@@ -27,6 +27,10 @@ from .shared import broadcast_if_small, cut_lineage
 
 # Bound of the pages from which a host's wrapper is inferred, and fewest pages from which a text counts as template.
 WRAPPER_PAGES, TEMPLATE_PAGES = 12, 4
+# Share of a page's text that the element around its article holds, if no element is named as the article.
+NEARLY_ALL = 0.9
+# Elements that are part of an article where they stand beside its main part.
+PROSE = set("h1 h2 h3 h4 h5 h6 p blockquote pre".split())
 # Longest run of blocks that is recognised as a repeated group.
 MAX_PERIOD = 4
 
@@ -242,42 +246,66 @@ def infer(streams: list[list[tuple[str, int, int]]]) -> list[Group]:
     return wrapper
 
 
-def article_of(wrapper: list[Group]) -> tuple[str, list[int]]:
-    """Where the article stands: the path of the element that holds it, and the template texts inside.
+def within(path: str, region: str) -> bool:
+    return not region or f"{path}/".startswith(f"{region}/")
+
+
+def article_of(wrapper: list[Group], template: Collection[int] = ()) -> str | None:
+    """The path of the element that holds the article, empty for the whole page; none without any text.
 
     It is the article or main element with the most text, if there is one; else the
-    element around the group with the most text. A text is template if it stood
-    on each of several pages, while other texts there differed.
+    deepest element that holds nearly all text, its title and the paragraphs around its parts. Template texts do not count.
     """
-    sizes: dict[str, int] = {}
-    for named in (True, False):
-        for g in wrapper:
-            for path in g.paths:
-                tags = path.split("/")
-                at = next((i for i, t in enumerate(tags) if t.split(".")[0] in ("article", "main")), None) if named else max(0, len(tags) - 2)
-                if at is not None:
-                    region = "/".join(tags[: at + 1])
-                    sizes[region] = sizes.get(region, 0) + g.size
-        if sizes:
-            break
-    region = max(sizes, key=lambda r: (sizes[r], r), default="")
-    inside = [g for g in wrapper if f"{g.paths[0]}/".startswith(f"{region}/")]
+    own = [g for g in wrapper if not all(t in template for t in g.texts)] or wrapper
+    found = [(path.split("/"), g.size / len(g.paths)) for g in own for path in g.paths]
+    sizes: dict[str, float] = {}
+    for tags, size in found:
+        at = next((i for i, t in enumerate(tags) if t.split(".")[0] in ("article", "main")), None)
+        if at is not None:
+            region = "/".join(tags[: at + 1])
+            sizes[region] = sizes.get(region, 0) + size
+    if sizes:
+        return max(sizes, key=lambda r: (sizes[r], r))
+    if not found:
+        return None
+    total, region = sum(size for _, size in found), []
+    while True:
+        depth = len(region)
+        sizes = {}
+        for tags, size in found:
+            if len(tags) > depth + 1:
+                sizes[tags[depth]] = sizes.get(tags[depth], 0) + size
+        deeper = max(sizes, key=lambda r: (sizes[r], r), default=None)
+        if deeper is None or sizes[deeper] < NEARLY_ALL * total:
+            return "/".join(region)
+        inside = [f for f in found if len(f[0]) > depth + 1 and f[0][depth] == deeper]
+        if len(inside) < len(found):
+            beside = [tags for tags, _ in found if len(tags) == depth + 1 or tags[depth] != deeper]
+            if any(t[-1].split(".")[0] == "h1" or (len(t) == depth + 1 and t[-1].split(".")[0] in PROSE) for t in beside):
+                return "/".join(region)
+        found = inside
+        region.append(deeper)
+
+
+def template_of(wrapper: list[Group], region: str | None) -> list[int]:
+    """Texts inside the region that stood on each of several pages, while other texts there differed."""
+    inside = [g for g in wrapper if region is not None and within(g.paths[0], region)]
     if not any(None in g.texts for g in inside):
-        return region, []
+        return []
     fixed = [g for g in inside if g.pages >= TEMPLATE_PAGES and not g.optional and not g.repeated]
-    return region, [t for g in fixed for t in g.texts if t is not None]
+    return [t for g in fixed for t in g.texts if t is not None]
 
 
-def main_text(page: str | None, region: str | None, template: list[int]) -> str:
+def main_text(page: str | None, region: str | None, template: Collection[int]) -> str:
     """The article of a page: blocks inside the region that are no template text, joined by line breaks.
 
     A page without such a region is read by a wrapper of its own.
     """
     found = list(blocks(page))
-    inside = [b for b in found if region is not None and f"{b[0]}/".startswith(f"{region}/")]
+    inside = [b for b in found if region is not None and within(b[0], region)]
     if not inside and found:
-        region, _ = article_of(infer([[(p, text_key(p, t), len(t)) for p, t in found]]))
-        inside = [b for b in found if f"{b[0]}/".startswith(f"{region}/")]
+        region = article_of(infer([[(p, text_key(p, t), len(t)) for p, t in found]]))
+        inside = [b for b in found if within(b[0], region)]
     drop = set(template)
     return "\n".join(t for p, t in inside if not drop or text_key(p, t) not in drop)
 
@@ -296,7 +324,9 @@ def wrappers(pages: DataFrame, max_pages: int = WRAPPER_PAGES) -> DataFrame:
 
     def of_host(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("place")
-        region, template = article_of(infer([[(b["path"], b["text"], b["size"]) for b in s] for s in rows.blocks]))
+        wrapper = infer([[(b["path"], b["text"], b["size"]) for b in s] for s in rows.blocks])
+        region = article_of(wrapper)
+        template = template_of(wrapper, region)
         return pd.DataFrame({"host": rows.host.iloc[:1], "region": [region], "template": [template]})
 
     order = Window.partitionBy("host").orderBy("place", "page")

@@ -24,6 +24,8 @@ MENU = '<nav><a href="/">Home</a></nav><div class="side-bar Sidebar">more</div>'
         ('<div class="comments-open"><article><h1>T</h1><p>b</p></article><div id="comments"><p>a long reply</p></div></div>', "T\nb"),
         ('<article><div class="article-header"><h1>T</h1></div><p>the story</p></article>', "T\nthe story"),
         ('<div class="content"><p>the long story</p></div><div class="sidebar"><article><h3>other</h3></article></div>', "the long story"),
+        (f'<div class="content"><h1>T</h1><p>intro</p><div class="section"><p>{"long " * 99}</p></div></div>', f"T\nintro\n{'long ' * 98}long"),
+        ("<div><p>before</p><ul><li>a longer item</li><li>and another one</li></ul><p>after</p></div>", "before\na longer item\nand another one\nafter"),
     ],
 )
 def test_one_page(page, expected):
