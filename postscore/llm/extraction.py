@@ -8,8 +8,8 @@ pages are aligned one by one into a union-free regular expression, the wrapper:
 * groups that some pages lack become optional,
 * texts that differ between pages become slots; the rest is template text.
 
-The wrapper shows where the host's articles stand, and which texts inside them
-belong to the template. Pages are then read by what their host's wrapper says.
+The wrapper shows where the host's articles stand. Which texts inside them belong
+to the template is counted over all pages of the host, near copies of a page once.
 """
 
 import html
@@ -23,10 +23,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..workspace import new_folder
+from . import simhash_dedup
+from .components import connected_components
 from .shared import broadcast_if_small, cut_lineage
 
-# Bound of the pages from which a host's wrapper is inferred, and fewest pages from which a text counts as template.
-WRAPPER_PAGES, TEMPLATE_PAGES = 12, 4
+# Bound of the different articles from which a host's wrapper is inferred.
+WRAPPER_PAGES = 12
+# A text is template if it stands on so many different articles of a host, and on more than this share of them.
+TEMPLATE_PAGES, TEMPLATE_SHARE = 4, 0.5
 # Share of a page's text that the element around its article holds, if no element is named as the article.
 NEARLY_ALL = 0.9
 # Elements that are part of an article where they stand beside its main part.
@@ -287,15 +292,6 @@ def article_of(wrapper: list[Group], template: Collection[int] = ()) -> str | No
         region.append(deeper)
 
 
-def template_of(wrapper: list[Group], region: str | None) -> list[int]:
-    """Texts inside the region that stood on each of several pages, while other texts there differed."""
-    inside = [g for g in wrapper if region is not None and within(g.paths[0], region)]
-    if not any(None in g.texts for g in inside):
-        return []
-    fixed = [g for g in inside if g.pages >= TEMPLATE_PAGES and not g.optional and not g.repeated]
-    return [t for g in fixed for t in g.texts if t is not None]
-
-
 def main_text(page: str | None, region: str | None, template: Collection[int]) -> str:
     """The article of a page: blocks inside the region that are no template text, joined by line breaks.
 
@@ -315,24 +311,57 @@ def host(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//([^/?#]*)", 1)), F.lit(""))
 
 
+def template_texts(articles: DataFrame) -> DataFrame:
+    """(host, template): the texts that stand on most articles of a host; ``articles`` has (host, article, texts) for every page.
+
+    Pages with the same ``article`` count once, so that copies of a page do not turn its own text into a template.
+    """
+    # One row per article and text, and one with a null text that counts the article itself.
+    every = F.concat(F.array(F.lit(None).cast("long")), F.array_distinct("texts"))
+    counts = articles.select("host", "article", F.explode(every).alias("text")).distinct().groupBy("host", "text").agg(F.count("*").alias("n"))
+    total = counts.filter("text is null").select("host", F.col("n").alias("articles"))
+    common = counts.filter(F.col("text").isNotNull() & (F.col("n") >= TEMPLATE_PAGES)).join(total, "host")
+    return common.filter(F.col("n") > TEMPLATE_SHARE * F.col("articles")).groupBy("host").agg(F.collect_list("text").alias("template"))
+
+
 def wrappers(pages: DataFrame, max_pages: int = WRAPPER_PAGES) -> DataFrame:
-    """(host, region, template) for each host of ``pages`` (url, html), from at most ``max_pages`` pages chosen by a hash."""
+    """(host, region, template) for each host of ``pages`` (url, html).
+
+    Template texts are counted over all pages; the region comes from at most
+    ``max_pages`` different articles, chosen by a hash.
+    """
 
-    @F.pandas_udf("array<struct<path: string, text: long, size: int>>")
-    def stream(batch: pd.Series) -> pd.Series:
-        return pd.Series([[{"path": p, "text": text_key(p, t), "size": len(t)} for p, t in blocks(x)] for x in batch], dtype=object)
+    @F.pandas_udf("fingerprint long, blocks array<struct<path: string, text: long, size: int>>")
+    def stream(batch: pd.Series) -> pd.DataFrame:
+        found = [list(blocks(x)) for x in batch]
+        prints = [simhash_dedup.fingerprint("\n".join(t for _, t in page)) for page in found]
+        streams = [[{"path": p, "text": text_key(p, t), "size": len(t)} for p, t in page] for page in found]
+        return pd.DataFrame({"fingerprint": pd.Series(prints, dtype="int64"), "blocks": pd.Series(streams, dtype=object)})
 
     def of_host(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("place")
-        wrapper = infer([[(b["path"], b["text"], b["size"]) for b in s] for s in rows.blocks])
-        region = article_of(wrapper)
-        template = template_of(wrapper, region)
-        return pd.DataFrame({"host": rows.host.iloc[:1], "region": [region], "template": [template]})
-
-    order = Window.partitionBy("host").orderBy("place", "page")
-    streams = pages.select(host(F.col("url")).alias("host"), F.xxhash64("url").alias("place"), F.xxhash64("html").alias("page"), stream("html").alias("blocks"))
-    chosen = streams.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= max_pages)
-    return chosen.groupBy("host").applyInPandas(of_host, "host string, region string, template array<long>")
+        rows = rows.sort_values(["place", "page"])
+        template = rows.template.iloc[0]
+        template = [] if template is None else [int(t) for t in template]
+        region = article_of(infer([[(b["path"], b["text"], b["size"]) for b in s] for s in rows.blocks]), set(template))
+        return pd.DataFrame({"host": rows.host.iloc[:1].tolist(), "region": [region], "template": [template]})
+
+    spark = pages.sparkSession
+    read = pages.select(host(F.col("url")).alias("host"), F.xxhash64("url").alias("place"), F.xxhash64("html").alias("page"), stream("html").alias("s"))
+    # Parsed once for the steps below.
+    path = new_folder(spark, "page-blocks")
+    read.select("host", "place", "page", "s.fingerprint", "s.blocks").write.parquet(path)
+    streams = spark.read.parquet(path)
+    copies = simhash_dedup.near_links(cut_lineage(streams.select("fingerprint").distinct()))
+    copies = cut_lineage(connected_components(copies).select(F.col("node").alias("fingerprint"), "component"))
+    articles = streams.join(broadcast_if_small(copies), "fingerprint", "left").withColumn("article", F.coalesce("component", "fingerprint"))
+    template = template_texts(articles.select("host", "article", F.col("blocks.text").alias("texts")))
+    # One page for each article, then some articles of each host.
+    order = Window.partitionBy("host").orderBy("first")
+    chosen = articles.groupBy("host", "article").agg(F.min(F.struct("place", "page")).alias("first"))
+    chosen = chosen.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= max_pages).select("host", "first.*")
+    chosen = streams.join(broadcast_if_small(cut_lineage(chosen)), ["host", "place", "page"]).dropDuplicates(["host", "place", "page"])
+    rows = chosen.select("host", "place", "page", "blocks").join(template, "host", "left")
+    return rows.groupBy("host").applyInPandas(of_host, "host string, region string, template array<long>")
 
 
 def extract(pages: DataFrame) -> DataFrame:

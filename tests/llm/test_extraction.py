@@ -70,6 +70,16 @@ def test_pages_that_are_all_equal_keep_their_text(spark):
     rows = [(i, "http://a.example/", page(3, "a")) for i in range(9)]
     found = ex.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.text.count("story") for r in found} == {4}
+    lines = ["Title 3", "Read by many", *(f"story 3 part {k} of a" for k in range(4)), "said someone"]
+    assert {r.text for r in found} == {"\n".join(lines)}
+
+
+def test_copies_of_one_article_keep_its_title(spark):
+    words = " ".join(f"w{k}" for k in range(400))
+    copy = lambda i: f"<article><h1>One title</h1><p>{words}</p><p>{i}</p></article>"  # only a counter differs
+    rows = [(i, "http://a.example/", copy(i)) for i in range(20)]
+    found = ex.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"One title\n{words}\n{i}" for i in range(20)}
 
 
 def test_very_long_and_deep_pages():
