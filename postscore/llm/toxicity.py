@@ -1,10 +1,9 @@
 """Toxicity by the nearest labelled examples, with the examples as evidence.
 
-Texts are compared by the cosine of their TF-IDF vectors. The terms are those
-that set toxic and clean examples apart; all other words together are one more
-term, so that a telling word weighs less in a long text. The examples lie in an inverted index whose
-blocks know the largest weight of each term. A search visits blocks in order of
-the largest similarity they could hold, and stops when no block left can reach
+Texts are compared by the cosine of their TF-IDF vectors over all words. Words
+that are tied to toxic examples weigh more. The examples lie in an inverted index whose
+blocks know the largest weight of each term. A search visits the blocks that could hold
+the largest similarities, then all others that can reach
 the nearest examples found so far, so its result is exact. The examples vote
 by similarity, and votes are calibrated to the labels' true proportions.
 """
@@ -12,7 +11,7 @@ by similarity, and votes are calibrated to the labels' true proportions.
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -26,63 +25,95 @@ from .shared import held_out, sample_by_class
 EXAMPLES = 2000
 NEIGHBOURS = 25
 BLOCK = 64
-# Chi-squared value from which a term counts as tied to the label; by chance one in 20 million reaches it.
-MIN_CHI2 = 30.0
+# Blocks searched before the others are judged by what these hold.
+FIRST_BLOCKS = 4
 EVIDENCE = 3
 WORD = re.compile(r"\w+")
 
 
+class Postings:
+    """Examples by term: for each term its examples and their weights, in blocks of neighbouring examples."""
+
+    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int):
+        terms = np.concatenate([np.zeros(0, np.int64), *(used for used, _ in vectors)])
+        rows = np.repeat(np.arange(len(vectors)), [len(used) for used, _ in vectors])
+        weights = np.concatenate([np.zeros(0, np.float32), *(w for _, w in vectors)])
+        self.n, self.blocks = len(vectors), -(-len(vectors) // BLOCK)
+        order = np.lexsort((rows, terms))
+        self.rows, self.weights = rows[order].astype(np.int32), weights[order]
+        sizes = np.bincount(terms * self.blocks + rows // BLOCK, minlength=n_terms * self.blocks)
+        # Postings of term t in block b start at place t * blocks + b.
+        self.first = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+        self.upper = np.zeros(n_terms * self.blocks, np.float32)
+        if len(rows):
+            held = np.flatnonzero(sizes)
+            self.upper[held] = np.maximum.reduceat(self.weights, self.first[held])
+        self.upper = self.upper.reshape(n_terms, self.blocks)
+
+    def __len__(self) -> int:
+        return self.n
+
+    def __matmul__(self, query: np.ndarray) -> np.ndarray:
+        used = np.flatnonzero(query)
+        return self.similarity(used, query[used], np.arange(self.blocks))
+
+    def similarity(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """Similarity of each example in ``blocks``, 0 for the others."""
+        cells = (terms[:, None] * self.blocks + blocks).ravel()
+        start = self.first[cells]
+        n = self.first[cells + 1] - start
+        at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return np.bincount(self.rows[at], self.weights[at] * np.repeat(np.repeat(weights, len(blocks)), n), self.n)
+
+
 @dataclass
 class Index:
-    terms: dict[str, int]  # all other words count as one last term
-    idf: np.ndarray
-    weights: np.ndarray  # example x term, rows of length 1, similar examples side by side
+    terms: dict[str, int]  # words that no example holds count as one last term
+    idf: np.ndarray  # weight of each term
+    weights: Postings  # vectors of length 1, similar examples side by side
     toxic: np.ndarray
     ids: list[str]
-    share: float  # of toxic texts among those without any term
+    share: float  # of toxic texts among all
     slope: float = 1.0
     offset: float = 0.0
-    upper: np.ndarray = field(init=False)  # block x term: the largest weight
 
-    def __post_init__(self):
-        starts = np.arange(0, len(self.weights), BLOCK)
-        self.upper = np.maximum.reduceat(self.weights, starts) if len(starts) else self.weights
+    def weighed(self, text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
+        """Terms of a text and their TF-IDF weights, as a vector of length 1; none for a text without a word of the examples."""
+        counts = Counter(self.terms.get(w, len(self.terms)) for w in WORD.findall((text or "").lower()))
+        if not counts.keys() - {len(self.terms)}:
+            return None
+        used = np.array(sorted(counts))
+        weights = (1 + np.log([counts[t] for t in used.tolist()])) * self.idf[used]
+        return used, (weights / np.linalg.norm(weights)).astype(np.float32)
 
     def vector(self, text: str | None) -> np.ndarray | None:
-        """TF-IDF vector of length 1; none for a text without terms."""
-        words = WORD.findall((text or "").lower())
-        counts = Counter(self.terms[w] for w in words if w in self.terms)
-        if not counts:
-            return None
-        if others := len(words) - counts.total():
-            counts[len(self.terms)] = others
+        """The weights of a text as one value for each term."""
+        found = self.weighed(text)
+        return None if found is None else self.spread(*found)
+
+    def spread(self, used: np.ndarray, weights: np.ndarray) -> np.ndarray:
         v = np.zeros(len(self.idf), np.float32)
-        v[list(counts)] = 1 + np.log(list(counts.values()))
-        v *= self.idf
-        return v / np.linalg.norm(v)
+        v[used] = weights
+        return v
 
     def nearest(self, query: np.ndarray, k: int = NEIGHBOURS, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """(examples, similarities) of the k nearest and all that tie with the last; ``without`` leaves one out."""
         used = np.flatnonzero(query)
-        bounds = self.upper[:, used] @ query[used]
-        rows, near, least = [], [], 0.0
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] < least - 1e-6 or bounds[block] <= 0:
-                break
-            found = self.weights[block * BLOCK : (block + 1) * BLOCK, used] @ query[used]
-            own = np.arange(block * BLOCK, block * BLOCK + len(found))
-            held = (found > 0) & (found >= least - 1e-6) & (own != without)
-            rows.append(own[held])
-            near.append(found[held])
-            together = np.concatenate(near)
-            if len(together) >= k:
-                least = float(np.partition(together, -k)[-k])
-        if not rows:
-            return np.zeros(0, np.int64), np.zeros(0, np.float32)
-        rows, near = np.concatenate(rows), np.concatenate(near)
-        held = near >= least - 1e-6
-        order = np.lexsort((rows[held], -near[held]))
-        return rows[held][order], near[held][order]
+        bounds = query[used] @ self.weights.upper[used]
+        order = np.argsort(-bounds, kind="stable")
+        near, least = np.zeros(len(self.weights)), 0.0
+        # The most promising blocks first, then all that can still reach the nearest found there.
+        for blocks in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
+            blocks = blocks[(bounds[blocks] > 0) & (bounds[blocks] >= least - 1e-6)]
+            if len(blocks):
+                near += self.weights.similarity(used, query[used], blocks)
+            if without >= 0:
+                near[without] = 0
+            if len(near) >= k:
+                least = float(np.partition(near, -k)[-k])
+        rows = np.flatnonzero((near > 0) & (near >= least - 1e-6))
+        rows = rows[np.lexsort((rows, -near[rows]))]
+        return rows, near[rows]
 
     def vote(self, near: np.ndarray, similarity: np.ndarray) -> float:
         return float(similarity @ self.toxic[near] / similarity.sum()) if len(near) else 0.0
@@ -102,8 +133,17 @@ def calibrated(vote: float, slope: float, offset: float) -> float:
     return float(1 / (1 + np.exp(-(slope * np.log(vote / (1 - vote)) + offset))))
 
 
+def telling(bad: np.ndarray, good: np.ndarray, n_bad: int, n_good: int) -> np.ndarray:
+    """Factor for the weight of terms that stand in so many toxic and clean examples: 1, and more if tied to toxic ones.
+
+    It grows with the log odds ratio, measured in its standard errors, so a rare word has to be one-sided to gain much.
+    """
+    ratio = np.log((bad + 0.5) / (n_bad + 1)) - np.log((good + 0.5) / (n_good + 1))
+    return 1 + np.maximum(ratio / np.sqrt(1 / (bad + 0.5) + 1 / (good + 0.5)), 0) ** 2
+
+
 def build_index(texts: list[str], toxic: np.ndarray, ids: list[str], odds: float) -> Index:
-    """Choose the terms, weigh the examples and calibrate the votes.
+    """Weigh the terms and the examples and calibrate the votes.
 
     ``odds`` says how many clean texts each clean example stands for, per toxic text that a toxic example stands for.
     """
@@ -116,26 +156,19 @@ def build_index(texts: list[str], toxic: np.ndarray, ids: list[str], odds: float
     sets = [set(WORD.findall(t.lower())) for t in texts]
     bad, good = (Counter(w for s, t in zip(sets, toxic, strict=True) if t == side for w in s) for side in (1, 0))
     n, n_bad = len(texts), int(toxic.sum())
-    terms = []
-    for w, a in bad.items():
-        b = good[w]
-        c, d = n_bad - a, n - n_bad - b
-        below = (a + b) * (c + d) * (a + c) * (b + d)
-        if below and n * (a * d - b * c) ** 2 / below >= MIN_CHI2 and a * (n - n_bad) > b * n_bad:
-            terms.append(w)
-    terms.sort()
-    idf = np.log((1 + n) / (1 + np.array([bad[w] + good[w] for w in terms] + [n]))) + 1
-    index = Index({w: i for i, w in enumerate(terms)}, idf, np.zeros((0, len(idf)), np.float32), toxic, ids, 0.0)
-    vectors = [index.vector(t) for t in texts]
-    with_terms = [i for i, v in enumerate(vectors) if v is not None]
-    without = [i for i, v in enumerate(vectors) if v is None]
-    t = toxic[without]
-    share = (t.sum() + 0.5) / (t.sum() + odds * (t == 0).sum() + 1)
+    terms = sorted(bad.keys() | good.keys())
+    a, b = (np.array([side[w] for w in terms] + [0], float) for side in (bad, good))
+    idf = (np.log((1 + n) / (1 + a + b)) + 1) * telling(a, b, n_bad, n - n_bad)
+    share = (n_bad + 0.5) / (n_bad + odds * (n - n_bad) + 1)
+    index = Index({w: i for i, w in enumerate(terms)}, idf, Postings([], len(idf)), toxic, ids, float(share))
+    vectors = [index.weighed(t) for t in texts]
+    kept = [i for i, v in enumerate(vectors) if v is not None]
     # Examples whose main terms agree stand together, so that block bounds are tight.
-    with_terms.sort(key=lambda i: np.argsort(-vectors[i], kind="stable")[:4].tolist())
-    weights = np.array([vectors[i] for i in with_terms], np.float32).reshape(len(with_terms), len(idf))
-    index = Index(index.terms, index.idf, weights, toxic[with_terms].astype(np.float32), [ids[i] for i in with_terms], float(share))
-    votes = np.array([index.vote(*index.nearest(v, without=i)) for i, v in enumerate(weights)])
+    main = {i: vectors[i][0][np.argsort(-vectors[i][1], kind="stable")[:4]].tolist() for i in kept}
+    kept.sort(key=main.get)
+    vectors = [vectors[i] for i in kept]
+    index = Index(index.terms, idf, Postings(vectors, len(idf)), toxic[kept].astype(np.float32), [ids[i] for i in kept], float(share))
+    votes = np.array([index.vote(*index.nearest(index.spread(*v), without=i)) for i, v in enumerate(vectors)])
     index.slope, index.offset = fit_calibration(votes, index.toxic, np.where(index.toxic == 1, 1.0, odds))
     return index
 
@@ -174,7 +207,7 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Index:
 def toxicity_of(index: Index, docs: DataFrame, text: str = "text") -> Column:
     """Column (score double, evidence array) for a text column of ``docs``.
 
-    Null texts, empty ones and those without a telling term get the share of toxic texts among such examples.
+    Null texts, empty ones and those without a word of any example get the share of toxic texts among all.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 

@@ -43,6 +43,17 @@ def test_search_equals_comparison_with_every_example(index):
         assert np.allclose(similarity, every[near], atol=1e-5)
 
 
+def test_rare_insults_and_plain_texts_are_searched():
+    rng = random.Random(11)
+    texts, toxic = labelled(rng, 600)
+    rare = [f"{sentence(rng, 12)} grelk" for _ in range(4)]  # made up, in four examples only
+    found = tx.build_index(texts + rare, np.append(toxic, [1] * 4), [str(i) for i in range(604)], odds=1.0)
+    score, evidence = found.score(rare[0])
+    assert score >= 0.3 and evidence[0][0] == "600" and evidence[0][1] > 0.99
+    plain = next(i for i, t in enumerate(texts) if set(BAD).isdisjoint(t.split()))
+    assert found.score(texts[plain])[1][0][0] == str(plain)
+
+
 def test_scores_of_held_out_rows(spark):
     texts, toxic = labelled(random.Random(10), 1500)
     docs = documents(spark, texts).withColumn("toxic", F.lit("own"))
