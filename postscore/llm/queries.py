@@ -1,9 +1,22 @@
-"""Corpus jobs over the landed tables ``documents``, ``benchmark``, ``labels`` and ``pages`` of a folder."""
+"""Corpus jobs over the landed tables ``documents``, ``benchmark``, ``labels``, ``pages`` and ``embeddings`` of a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, extraction, fingerprints, language, line_dedup, packing, quality, simhash_dedup, toxicity
+from . import (
+    decontamination,
+    exact_dedup,
+    extraction,
+    fingerprints,
+    language,
+    line_dedup,
+    packing,
+    quality,
+    search,
+    simhash_dedup,
+    toxicity,
+    whitening,
+)
 from .shared import ascii_lower, held_out, id_text, read_table, text_hash
 
 
@@ -79,3 +92,23 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return extraction.extract(read_table(spark, data_dir, "pages"))
+
+
+def best_documents_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item by their words."""
+    return search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
+
+
+def text_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, which of the documents with the same text is kept: the one with the largest id."""
+    return exact_dedup.owners(read_table(spark, data_dir, "documents"), largest=True)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, one row each, learned from each distinct embedding once.
+
+    Entries are first made whole numbers (64 steps to one, moved to be positive), so that sums over any
+    number of rows are exact. Embeddings that are null, hold null or non-finite entries, or
+    have another length than most are left out.
+    """
+    return whitening.whitened_steps(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", components=16)
