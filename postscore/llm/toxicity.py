@@ -1,9 +1,9 @@
 """Toxicity by the nearest labelled examples, with the examples as evidence.
 
-Texts are compared by the cosine of their TF-IDF vectors over all words. Words
-that are tied to toxic examples weigh more. The examples lie in an inverted index whose
-blocks know the largest weight of each term. A search visits the blocks that could hold
-the largest similarities, then all others that can reach
+Texts are compared by the cosine of their TF-IDF vectors over all words. A word that
+is tied to toxic examples weighs up to forty times as much, since a few insults would
+otherwise be lost among the words of a long text. The examples lie in an inverted index whose
+blocks know the largest weight of each term. A search skips the blocks that cannot reach
 the nearest examples found so far, so its result is exact. The examples vote
 by similarity, and votes are calibrated to the labels' true proportions.
 """
@@ -25,107 +25,118 @@ from .shared import held_out, sample_by_class
 EXAMPLES = 2000
 NEIGHBOURS = 25
 BLOCK = 64
-# Blocks searched before the others are judged by what these hold.
-FIRST_BLOCKS = 4
+# Terms that more than this share of the examples hold are compared with all examples at once.
+COMMON = 1 / 16
+# Texts that are compared at once.
+TOGETHER = 256
+# Largest factor for a word that is tied to toxic examples.
+MOST_TELLING = 40
 EVIDENCE = 3
 WORD = re.compile(r"\w+")
 
 
+# Terms of a text and their weights, as a vector of length 1.
+Vector = tuple[np.ndarray, np.ndarray]
+
+
+def ranges(start: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The places start, start + 1, ... of ranges with ``n`` places each, one after another."""
+    return np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
 class Postings:
-    """Examples by term: for each term its examples and their weights, in blocks of neighbouring examples."""
+    """Examples by term, in blocks of neighbouring examples.
+
+    A common term has a weight for every example. Any other term has a list of blocks, each
+    with the largest weight of the term in it, and for each block the examples and their weights.
+    """
 
-    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int):
+    def __init__(self, vectors: list[Vector], n_terms: int):
         terms = np.concatenate([np.zeros(0, np.int64), *(used for used, _ in vectors)])
         rows = np.repeat(np.arange(len(vectors)), [len(used) for used, _ in vectors])
         weights = np.concatenate([np.zeros(0, np.float32), *(w for _, w in vectors)])
-        self.n, self.blocks = len(vectors), -(-len(vectors) // BLOCK)
+        self.n = len(vectors)
+        common = np.flatnonzero(np.bincount(terms, minlength=n_terms) > COMMON * self.n)
+        self.common = np.full(n_terms, -1, np.int32)
+        self.common[common] = np.arange(len(common))
+        self.every = np.zeros((len(common), self.n), np.float32)
+        dense = self.common[terms] >= 0
+        self.every[self.common[terms[dense]], rows[dense]] = weights[dense]
+        terms, rows, weights = terms[~dense], rows[~dense], weights[~dense]
         order = np.lexsort((rows, terms))
-        self.rows, self.weights = rows[order].astype(np.int32), weights[order]
-        sizes = np.bincount(terms * self.blocks + rows // BLOCK, minlength=n_terms * self.blocks)
-        # Postings of term t in block b start at place t * blocks + b.
-        self.first = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-        self.upper = np.zeros(n_terms * self.blocks, np.float32)
-        if len(rows):
-            held = np.flatnonzero(sizes)
-            self.upper[held] = np.maximum.reduceat(self.weights, self.first[held])
-        self.upper = self.upper.reshape(n_terms, self.blocks)
-
-    def __len__(self) -> int:
-        return self.n
-
-    def __matmul__(self, query: np.ndarray) -> np.ndarray:
-        used = np.flatnonzero(query)
-        return self.similarity(used, query[used], np.arange(self.blocks))
-
-    def similarity(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """Similarity of each example in ``blocks``, 0 for the others."""
-        cells = (terms[:, None] * self.blocks + blocks).ravel()
-        start = self.first[cells]
-        n = self.first[cells + 1] - start
-        at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
-        return np.bincount(self.rows[at], self.weights[at] * np.repeat(np.repeat(weights, len(blocks)), n), self.n)
+        terms, self.rows, self.weights = terms[order], rows[order].astype(np.int32), weights[order]
+        held = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(self.rows // BLOCK, prepend=-1))
+        self.start = np.append(held, len(terms))
+        self.block = self.rows[held] // BLOCK
+        self.upper = np.maximum.reduceat(self.weights, held) if len(held) else self.weights
+        self.first = np.searchsorted(terms[held], np.arange(n_terms + 1))
+
+    def nearest(self, queries: list[Vector], k: int, without: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query (examples, similarities) of the k nearest and all that tie with the last; ``without`` leaves one out of each."""
+        dense = np.zeros((len(queries), len(self.every)), np.float32)
+        for row, (used, weights) in zip(dense, queries, strict=True):
+            at = self.common[used]
+            row[at[at >= 0]] = weights[at >= 0]
+        blocks = np.arange(0, self.n, BLOCK)
+        for i, (near, (used, weights)) in enumerate(zip(dense @ self.every, queries, strict=True)):
+            left_out = slice(0) if without is None else without[i]
+            near[left_out] = 0
+            rare = self.common[used] < 0
+            first, n = self.first[used[rare]], self.first[used[rare] + 1] - self.first[used[rare]]
+            lists, factor = ranges(first, n), np.repeat(weights[rare], n)
+            # What the other terms can add in each block at most.
+            added = np.bincount(self.block[lists], factor * self.upper[lists], len(blocks))
+            bounds = np.maximum.reduceat(near, blocks) + added
+            reached = (bounds >= self.least(near, k))[self.block[lists]]
+            lists, factor = lists[reached], factor[reached]
+            n = self.start[lists + 1] - self.start[lists]
+            at = ranges(self.start[lists], n)
+            near = near + np.bincount(self.rows[at], self.weights[at] * np.repeat(factor, n), self.n)
+            near[left_out] = 0
+            rows = np.flatnonzero((near > 0) & (near >= self.least(near, k)))
+            rows = rows[np.lexsort((rows, -near[rows]))]
+            yield rows, near[rows]
+
+    def least(self, near: np.ndarray, k: int) -> float:
+        """Similarity that the k nearest reach, less a rounding error."""
+        return float(np.partition(near, -k)[-k]) - 1e-6 if self.n >= k else 0.0
 
 
 @dataclass
 class Index:
     terms: dict[str, int]  # words that no example holds count as one last term
     idf: np.ndarray  # weight of each term
-    weights: Postings  # vectors of length 1, similar examples side by side
+    examples: Postings  # similar ones side by side
     toxic: np.ndarray
     ids: list[str]
     share: float  # of toxic texts among all
     slope: float = 1.0
     offset: float = 0.0
 
-    def weighed(self, text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
-        """Terms of a text and their TF-IDF weights, as a vector of length 1; none for a text without a word of the examples."""
+    def vector(self, text: str | None) -> Vector | None:
+        """Terms of a text and their TF-IDF weights; none for a text without a word of the examples."""
         counts = Counter(self.terms.get(w, len(self.terms)) for w in WORD.findall((text or "").lower()))
         if not counts.keys() - {len(self.terms)}:
             return None
-        used = np.array(sorted(counts))
-        weights = (1 + np.log([counts[t] for t in used.tolist()])) * self.idf[used]
-        return used, (weights / np.linalg.norm(weights)).astype(np.float32)
-
-    def vector(self, text: str | None) -> np.ndarray | None:
-        """The weights of a text as one value for each term."""
-        found = self.weighed(text)
-        return None if found is None else self.spread(*found)
-
-    def spread(self, used: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        v = np.zeros(len(self.idf), np.float32)
-        v[used] = weights
-        return v
-
-    def nearest(self, query: np.ndarray, k: int = NEIGHBOURS, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """(examples, similarities) of the k nearest and all that tie with the last; ``without`` leaves one out."""
-        used = np.flatnonzero(query)
-        bounds = query[used] @ self.weights.upper[used]
-        order = np.argsort(-bounds, kind="stable")
-        near, least = np.zeros(len(self.weights)), 0.0
-        # The most promising blocks first, then all that can still reach the nearest found there.
-        for blocks in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
-            blocks = blocks[(bounds[blocks] > 0) & (bounds[blocks] >= least - 1e-6)]
-            if len(blocks):
-                near += self.weights.similarity(used, query[used], blocks)
-            if without >= 0:
-                near[without] = 0
-            if len(near) >= k:
-                least = float(np.partition(near, -k)[-k])
-        rows = np.flatnonzero((near > 0) & (near >= least - 1e-6))
-        rows = rows[np.lexsort((rows, -near[rows]))]
-        return rows, near[rows]
+        used = np.fromiter(counts.keys(), np.int64, len(counts))
+        weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[used]
+        return used, (weights / np.sqrt(weights @ weights)).astype(np.float32)
 
     def vote(self, near: np.ndarray, similarity: np.ndarray) -> float:
         return float(similarity @ self.toxic[near] / similarity.sum()) if len(near) else 0.0
 
-    def score(self, text: str | None) -> tuple[float, list[tuple[str, float, bool]]]:
-        """Probability that a text is toxic, and the nearest examples as (id, similarity, toxic)."""
-        query = self.vector(text)
-        near, similarity = self.nearest(query) if query is not None else ([], np.zeros(0))
-        if not len(near):
-            return self.share, []
-        evidence = [(self.ids[i], float(s), bool(self.toxic[i])) for i, s in zip(near[:EVIDENCE], similarity, strict=False)]
-        return calibrated(self.vote(near, similarity), self.slope, self.offset), evidence
+    def scores(self, texts: list[str | None]) -> Iterator[tuple[float, list[tuple[str, float, bool]]]]:
+        """For each text the probability that it is toxic, and the nearest examples as (id, similarity, toxic)."""
+        for start in range(0, len(texts), TOGETHER):
+            vectors = [self.vector(t) for t in texts[start : start + TOGETHER]]
+            found = self.examples.nearest([v for v in vectors if v is not None], NEIGHBOURS)
+            for v in vectors:
+                near, similarity = next(found) if v is not None else ((), ())
+                if not len(near):
+                    yield self.share, []
+                    continue
+                evidence = [(self.ids[i], float(s), bool(self.toxic[i])) for i, s in zip(near[:EVIDENCE], similarity, strict=False)]
+                yield calibrated(self.vote(near, similarity), self.slope, self.offset), evidence
 
 
 def calibrated(vote: float, slope: float, offset: float) -> float:
@@ -134,12 +145,12 @@ def calibrated(vote: float, slope: float, offset: float) -> float:
 
 
 def telling(bad: np.ndarray, good: np.ndarray, n_bad: int, n_good: int) -> np.ndarray:
-    """Factor for the weight of terms that stand in so many toxic and clean examples: 1, and more if tied to toxic ones.
+    """Factor for the weight of terms that stand in so many toxic and clean examples: 1, and up to MOST_TELLING if tied to toxic ones.
 
     It grows with the log odds ratio, measured in its standard errors, so a rare word has to be one-sided to gain much.
     """
     ratio = np.log((bad + 0.5) / (n_bad + 1)) - np.log((good + 0.5) / (n_good + 1))
-    return 1 + np.maximum(ratio / np.sqrt(1 / (bad + 0.5) + 1 / (good + 0.5)), 0) ** 2
+    return np.minimum(1 + np.maximum(ratio / np.sqrt(1 / (bad + 0.5) + 1 / (good + 0.5)), 0) ** 2, MOST_TELLING)
 
 
 def build_index(texts: list[str], toxic: np.ndarray, ids: list[str], odds: float) -> Index:
@@ -161,14 +172,14 @@ def build_index(texts: list[str], toxic: np.ndarray, ids: list[str], odds: float
     idf = (np.log((1 + n) / (1 + a + b)) + 1) * telling(a, b, n_bad, n - n_bad)
     share = (n_bad + 0.5) / (n_bad + odds * (n - n_bad) + 1)
     index = Index({w: i for i, w in enumerate(terms)}, idf, Postings([], len(idf)), toxic, ids, float(share))
-    vectors = [index.weighed(t) for t in texts]
+    vectors = [index.vector(t) for t in texts]
     kept = [i for i, v in enumerate(vectors) if v is not None]
     # Examples whose main terms agree stand together, so that block bounds are tight.
-    main = {i: vectors[i][0][np.argsort(-vectors[i][1], kind="stable")[:4]].tolist() for i in kept}
+    main = {i: vectors[i][0][np.lexsort((vectors[i][0], -vectors[i][1]))[:4]].tolist() for i in kept}
     kept.sort(key=main.get)
     vectors = [vectors[i] for i in kept]
     index = Index(index.terms, idf, Postings(vectors, len(idf)), toxic[kept].astype(np.float32), [ids[i] for i in kept], float(share))
-    votes = np.array([index.vote(*index.nearest(index.spread(*v), without=i)) for i, v in enumerate(vectors)])
+    votes = np.array([index.vote(*found) for found in index.examples.nearest(vectors, NEIGHBOURS, np.arange(len(vectors)))])
     index.slope, index.offset = fit_calibration(votes, index.toxic, np.where(index.toxic == 1, 1.0, odds))
     return index
 
@@ -214,7 +225,7 @@ def toxicity_of(index: Index, docs: DataFrame, text: str = "text") -> Column:
     @F.pandas_udf("score double, evidence array<struct<id: string, similarity: double, toxic: boolean>>")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [shared.value.score(t) for t in batch]
+            found = list(shared.value.scores(batch.tolist()))
             evidence = [[{"id": i, "similarity": s, "toxic": t} for i, s, t in e] for _, e in found]
             yield pd.DataFrame({"score": pd.Series([s for s, _ in found], dtype=float), "evidence": pd.Series(evidence, dtype=object)})
 

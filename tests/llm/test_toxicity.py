@@ -30,14 +30,26 @@ def index():
     return tx.build_index(texts, toxic, [str(i) for i in range(len(texts))], odds=1.0)
 
 
+def index_texts(index):
+    texts = labelled(random.Random(8), 900)[0]
+    return [texts[int(i)] for i in index.ids]
+
+
+def test_weights_are_tfidf_up_to_a_bounded_factor(index):
+    texts = index_texts(index)
+    for word in ["w1", "w77", *BAD]:
+        plain = np.log((1 + len(texts)) / (1 + sum(word in t.split() for t in texts))) + 1
+        assert 1 - 1e-9 <= index.idf[index.terms[word]] / plain <= tx.MOST_TELLING + 1e-9
+
+
 def test_search_equals_comparison_with_every_example(index):
     assert set(BAD) <= set(index.terms)
-    for text in labelled(random.Random(9), 200)[0]:
-        query = index.vector(text)
-        if query is None:
-            continue
-        near, similarity = index.nearest(query, k=9)
-        every = index.weights @ query
+    texts = labelled(random.Random(9), 200)[0]
+    examples = [index.vector(t) for t in index_texts(index)]
+    vectors = [index.vector(t) for t in texts]
+    for query, (near, similarity) in zip(vectors, index.examples.nearest(vectors, k=9), strict=True):
+        own = dict(zip(*(x.tolist() for x in query), strict=True))
+        every = np.array([sum(own.get(t, 0) * w for t, w in zip(*(x.tolist() for x in e), strict=True)) for e in examples])
         least = np.sort(every)[-9]
         assert set(near) >= set(np.flatnonzero(every > least + 1e-5)) and set(near) <= set(np.flatnonzero(every > least - 1e-5))
         assert np.allclose(similarity, every[near], atol=1e-5)
@@ -48,10 +60,10 @@ def test_rare_insults_and_plain_texts_are_searched():
     texts, toxic = labelled(rng, 600)
     rare = [f"{sentence(rng, 12)} grelk" for _ in range(4)]  # made up, in four examples only
     found = tx.build_index(texts + rare, np.append(toxic, [1] * 4), [str(i) for i in range(604)], odds=1.0)
-    score, evidence = found.score(rare[0])
+    score, evidence = next(found.scores(rare[:1]))
     assert score >= 0.3 and evidence[0][0] == "600" and evidence[0][1] > 0.99
     plain = next(i for i, t in enumerate(texts) if set(BAD).isdisjoint(t.split()))
-    assert found.score(texts[plain])[1][0][0] == str(plain)
+    assert next(found.scores([texts[plain]]))[1][0][0] == str(plain)
 
 
 def test_scores_of_held_out_rows(spark):
