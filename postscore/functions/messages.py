@@ -12,6 +12,8 @@ _MESSAGE = T.StructType(
     [T.StructField(n, T.StringType()) for n in PARSED_FIELDS] + [T.StructField(f"sent_{n}", t) for n, t in _SENT_NUMBERS.items()]
 )
 _WIRE = T.StructType([T.StructField(f.name.removeprefix("sent_"), f.dataType) for f in _MESSAGE])
+# Enough to read a message for, when only its form matters.
+_FORM = T.StructType([T.StructField("m", T.StructType([T.StructField("id", T.StringType())]))])
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -28,10 +30,12 @@ def decoded_struct(value: Column) -> Column:
     """
     # The parser ignores what follows a complete value. Inside an array that is
     # itself inside an object, a second value or stray text is an error instead.
-    wrapped = F.concat(F.lit('{"m":['), value.cast("string"), F.lit("]}"))
+    # A value that closes this wrapper itself breaks the other one, an object inside an array.
+    text = F.when(F.is_valid_utf8(value), value.cast("string"))
     held = T.StructType([T.StructField("m", T.ArrayType(_WIRE))])
-    found = F.from_json(F.when(F.is_valid_utf8(value), wrapped), held, _STRICT).getField("m")
-    message = F.when(F.size(found) == 1, F.get(found, 0))
+    found = F.from_json(F.concat(F.lit('{"m":['), text, F.lit("]}")), held, _STRICT).getField("m")
+    form = F.from_json(F.concat(F.lit('[{"m":'), text, F.lit("}]")), T.ArrayType(_FORM), _STRICT)
+    message = F.when((F.size(found) == 1) & (F.size(form) == 1), F.get(found, 0))
     fields = [message.getField(w.name).alias(m.name) for w, m in zip(_WIRE, _MESSAGE, strict=True)]
     return F.struct(*fields, message.isNull().alias("corrupt"))
 

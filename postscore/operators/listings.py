@@ -106,6 +106,8 @@ def active_terms(watch_terms: DataFrame) -> DataFrame:
 # Up to this many terms are matched by one expression each; longer lists by a join on character n-grams.
 INLINE_TERMS = 200
 GRAM = 3
+# Up to this many n-grams are looked for within each text; more are joined to those of all texts.
+INLINE_GRAMS = 50_000
 
 
 def with_matched_terms(rows: DataFrame, text: Column, terms: DataFrame) -> DataFrame:
@@ -136,8 +138,12 @@ def _matches(texts: DataFrame, terms: DataFrame) -> DataFrame:
     size = F.least(F.length("term"), F.lit(GRAM))
     own = terms.select("term", F.explode(F.coalesce(*[F.when(size == n, grams(F.col("term"), n)) for n in sizes])).alias("gram"))
     shared = own.groupBy("gram").agg(F.count("*").alias("n"))
-    chosen = own.join(shared, "gram").groupBy("term").agg(F.min_by("gram", F.struct("n", "gram")).alias("gram"))
-    held = texts.select("_key", F.explode(F.concat(*[grams(F.col("_text"), n) for n in sizes])).alias("gram"))
+    chosen = own.join(shared, "gram").groupBy("term").agg(F.min_by("gram", F.struct("n", "gram")).alias("gram")).checkpoint()
+    in_text = F.concat(*[grams(F.col("_text"), n) for n in sizes])
+    wanted = [r.gram for r in chosen.select("gram").distinct().limit(INLINE_GRAMS + 1).collect()]
+    if len(wanted) <= INLINE_GRAMS:
+        in_text = F.filter(in_text, lambda gram: gram.isin(wanted))
+    held = texts.select("_key", F.explode(in_text).alias("gram"))
     met = held.join(broadcast_if_small(chosen), "gram").select("_key", "term")
     return met.join(texts, "_key").where(F.col("_text").contains(F.col("term"))).select("_key", "term")
 

@@ -3,19 +3,25 @@
 A sweep publishes its messages first and records their ids in the seen-id table
 afterwards. A rerun of the same sweep finds the ids recorded and emits nothing;
 a sweep stopped between the two steps is safe too, because publishing skips
-values sent since the latest recorded id.
+values sent since the last sweep that ended. How far the topic had come then is
+written beside the seen ids, so this depends on no clock.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.messages import encode
 from ..schemas import SENT_MESSAGE, SEEN_ID
 from ..sources import topic as tp
+from ..workspace import path_exists
 from . import listings as ls
 
 SENT = SENT_MESSAGE.fieldNames()
 DEFAULT_K = 10
+# Folder within the seen-id table, which its readers skip: the topic's offsets at the end of each sweep.
+ENDED = "_ended"
+OFFSETS = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("start_offset", T.LongType())])
 
 
 def new_messages(listings: DataFrame, communities: DataFrame, seen_ids: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -39,10 +45,12 @@ def sweep(listings: DataFrame, communities: DataFrame, seen_path: str, topic_pat
     """Publish the sweep's new messages, then add their ids to the seen-id table at ``seen_path``."""
     spark = listings.sparkSession
     seen = read_seen(spark, seen_path)
-    # Messages of an earlier sweep that stopped before recording its ids were sent
-    # after the latest recorded id; only those need the duplicate check.
-    last_recorded = seen.agg(F.max(F.unix_micros("first_seen"))).first()[0]
+    # Only messages of sweeps that stopped before recording their ids can be sent again.
+    ended, after = f"{seen_path}/{ENDED}", None
+    if path_exists(spark, ended):
+        after = spark.read.schema(OFFSETS).parquet(ended).groupBy("partition").agg(F.max("start_offset").alias("start_offset"))
     msgs = new_messages(listings, communities, seen, k).checkpoint(eager=True)
-    tp.publish(msgs, topic_path, topic, partitions, dedupe_since=last_recorded)
+    tp.publish(msgs, topic_path, topic, partitions, after)
     msgs.select("id", F.current_timestamp().alias("first_seen")).write.mode("append").parquet(seen_path)
+    tp.latest_offsets(tp.read_messages(spark, topic_path)).write.mode("append").parquet(ended)
     return msgs

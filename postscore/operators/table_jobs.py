@@ -143,7 +143,11 @@ def apply_model_outputs(table: PostTable, outputs: DataFrame, quarantine_path: s
 
 
 def classify_scores_into(table: PostTable, updates: DataFrame) -> list:
-    """Write ready-made score updates (KEY, prob_fake, prediction, last_checked) by key."""
+    """Write ready-made score updates (KEY, prob_fake, prediction, last_checked) by key.
+
+    A change that a crash left unfinished is finished first; later it would undo these scores.
+    """
+    table.recover()
     touched = [r[0] for r in updates.select("post_date").distinct().collect()]
     if not touched:
         return []

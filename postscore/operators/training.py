@@ -1,14 +1,14 @@
 """A text classifier trained with MLlib, standing in for an externally fine-tuned model.
 
-Pipeline: Unicode word tokens (lower case) and word bigrams, hashed term
-frequencies, IDF weighting and a logistic regression. Everything runs as
+Pipeline: Unicode word tokens (lower case) and word bigrams, counts of those that
+several texts hold, IDF weighting and a logistic regression. Everything runs as
 distributed MLlib stages; the model is saved and loaded as a ``PipelineModel``.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import IDF, CountVectorizer, NGram, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,17 +30,18 @@ def labelled_rows(labels: DataFrame) -> DataFrame:
     )
 
 
-def build_pipeline(num_features: int = 1 << 14, reg: float = 0.3, max_iter: int = 40) -> Pipeline:
-    """Word and bigram hashing, IDF and L2-regularized logistic regression.
+def build_pipeline(min_texts: int = 5, max_terms: int = 1 << 20, reg: float = 0.3, max_iter: int = 40) -> Pipeline:
+    """Word and bigram counts, IDF and L2-regularized logistic regression.
 
-    The hashed space is kept modest: every optimizer iteration is one distributed
-    pass whose gradient has ``2 * num_features`` entries, merged by tree aggregation.
+    The features are the words and the bigrams that at least ``min_texts`` texts
+    hold, so their number follows from the vocabulary and no two share a place.
+    ``max_terms`` of each kind, the most frequent, bound the memory of a model.
     """
     words = RegexTokenizer(inputCol=TEXT, outputCol="_words", pattern="[^\\p{L}\\p{N}_]+", gaps=True,
                            toLowercase=True, minTokenLength=1)
     bigrams = NGram(n=2, inputCol="_words", outputCol="_bigrams")
-    tf1 = HashingTF(inputCol="_words", outputCol="_tf1", numFeatures=num_features)
-    tf2 = HashingTF(inputCol="_bigrams", outputCol="_tf2", numFeatures=num_features)
+    tf1 = CountVectorizer(inputCol="_words", outputCol="_tf1", minDF=min_texts, vocabSize=max_terms)
+    tf2 = CountVectorizer(inputCol="_bigrams", outputCol="_tf2", minDF=min_texts, vocabSize=max_terms)
     assembled = VectorAssembler(inputCols=["_tf1", "_tf2"], outputCol="_tf")
     idf = IDF(inputCol="_tf", outputCol="features", minDocFreq=1)
     lr = LogisticRegression(

@@ -23,8 +23,8 @@ from .text_jobs import cleaned_sql
 from .common import CHECKED_TS, INGEST_TS, K_NEWEST, TOPIC, table, working_copy
 
 
-def _ingest_run(spark: SparkSession, data_dir: str, job: str, mode: str):
-    target = working_copy(spark, data_dir, job)
+def _ingest_run(spark: SparkSession, data_dir: str, job: str, mode: str, store: bool = True):
+    target = working_copy(spark, data_dir, job) if store else None
     paths = {k: new_folder(spark, f"{job}-{k}") for k in ("checkpoint", "counts", "quarantine", "applied")}
     q = sing.ingest_stream(
         stream_table(spark, data_dir, "post_messages"),
@@ -43,7 +43,7 @@ def stream_ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_microbatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only log of rows each non-empty micro-batch upserted, with its batch id."""
-    _, paths = _ingest_run(spark, data_dir, "microbatch", "clock")
+    _, paths = _ingest_run(spark, data_dir, "microbatch", "clock", store=False)
     return sinks.read_batches(spark, paths["applied"], _applied_schema()).select("batch_id", *_applied_schema().fieldNames())
 
 
@@ -58,7 +58,7 @@ def _applied_schema():
 
 def count_ingested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, valid and rejected rows per ingest micro-batch, before equal keys collapse."""
-    _, paths = _ingest_run(spark, data_dir, "count-ingest", "clock")
+    _, paths = _ingest_run(spark, data_dir, "count-ingest", "clock", store=False)
     return sing.batch_counts(spark, paths["counts"])
 
 
@@ -89,7 +89,8 @@ def stream_detect_fake_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed id once, from its earliest sighting, over the listing stream."""
     out, checkpoint = new_folder(spark, "dedup-out"), new_folder(spark, "dedup-checkpoint")
-    slst.dedup_stream(stream_table(spark, data_dir, "post_listings"), out, checkpoint).awaitTermination()
+    landed = lambda: table(spark, data_dir, "post_listings")
+    slst.dedup_stream(stream_table(spark, data_dir, "post_listings"), landed, out, checkpoint).awaitTermination()
     return slst.emitted(spark, out)
 
 
@@ -116,11 +117,11 @@ def stream_post_counts_by_window(spark: SparkSession, data_dir: str) -> DataFram
 def source_message_stream(
     spark: SparkSession, data_dir: str, start: str = "earliest", topic: str | None = None
 ) -> DataFrame:
-    """Every message of a topic (or of all that are present) delivered once, from the chosen start."""
+    """Every message of a topic delivered once, from the chosen start. Without a name, there must be only one topic."""
     out, checkpoint = new_folder(spark, "delivered"), new_folder(spark, "subscribe-checkpoint")
     current = table(spark, data_dir, "post_messages")
-    if topic is not None:
-        current = current.where(F.col("topic") == topic)
+    topic = topic or tp.only_topic(current)
+    current = current.where(F.col("topic") == topic)
     starts = stopic.start_offsets(spark, current, f"{checkpoint}-start", start)
     stream = stopic.subscribe(stream_table(spark, data_dir, "post_messages"), topic, starts)
     stopic.deliver(stream, out, checkpoint).awaitTermination()

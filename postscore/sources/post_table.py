@@ -13,15 +13,18 @@ published from there. After a crash in between, ``recover`` publishes it again.
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.ranking import ranked_within
-from ..schemas import POSITION, STORED, STORED_COLUMNS
+from ..operators.sizing import broadcast_if_small
+from ..schemas import KEY, POSITION, STORED, STORED_COLUMNS
 from ..workspace import create_marker, delete_own, names_in, path_exists
 
 WRITTEN = T.StructType([*STORED.fields, *POSITION.fields])
+# Place of a row in storage order: the number of the range it was sorted in, times 2**33, and its place there.
+PLACE = T.StructField("_place", T.LongType())
 # Folder of changes within a table, and the mark of one that was recovered.
 CHANGES, PUBLISHED = "_changes", "_PUBLISHED"
 
@@ -56,7 +59,7 @@ class PostTable:
         if database:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
             self.name = f"{database}.{table}"
-            ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STORED.fields)
+            ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}{'' if f.nullable else ' NOT NULL'}" for f in STORED.fields)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl}) USING parquet "
                 f"PARTITIONED BY (post_date) LOCATION '{self.path}'"
@@ -87,10 +90,23 @@ class PostTable:
         """Rows of the given dates only, with their message position; the filter prunes partitions."""
         return self._rows().where(F.col("post_date").isin(dates))
 
+    def ranked(self) -> DataFrame:
+        """All rows of a table without a base, with their ``rank`` within the day: newest first, then by post_id.
+
+        The place of each row was written with it, so nothing is sorted again.
+        """
+        rows = self.spark.read.schema(T.StructType([*STORED.fields, PLACE])).parquet(self.path)
+        rows = rows.withColumn("_range", F.shiftright(PLACE.name, 33))
+        ranges = rows.groupBy("post_date", "_range").agg(F.min(PLACE.name).alias("_first"), F.count("*").alias("_n"))
+        earlier = Window.partitionBy("post_date").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        ranges = ranges.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+        rank = (F.col("_before") + F.col(PLACE.name) - F.col("_first") + 1).cast("int").alias("rank")
+        return rows.join(broadcast_if_small(ranges), ["post_date", "_range"]).select(*STORED_COLUMNS, rank)
+
     # -- writes --------------------------------------------------------------------
     def load(self, rows: DataFrame) -> "PostTable":
-        """Replace the whole table with ``rows``, sorted within each day by recency."""
-        clustered(rows).write.mode("overwrite").partitionBy("post_date").parquet(self.path)
+        """Replace the whole table with ``rows``, sorted within each day by recency. A null in the key is an error."""
+        clustered(_with_position(rows)).write.mode("overwrite").partitionBy("post_date").parquet(self.path)
         return self
 
     def replace_dates(self, rows: DataFrame) -> list:
@@ -98,10 +114,10 @@ class PostTable:
 
         ``rows`` must hold the complete new content of each of its dates. They
         are written aside first, so they may be derived from this table.
-        Returns the dates written.
+        A null in the key is an error. Returns the dates written.
         """
         change = f"{self.path}/{CHANGES}/{uuid.uuid4().hex}"
-        _with_position(rows).write.parquet(change)
+        clustered(_with_position(rows)).write.parquet(change)
         dates = self._publish(change)
         # Without its mark of success, a half-deleted change is never taken for a full one.
         delete_own(self.spark, f"{change}/_SUCCESS")
@@ -121,12 +137,12 @@ class PostTable:
                 create_marker(self.spark, f"{folder}/{name}/{PUBLISHED}")
 
     def _publish(self, change: str) -> list:
-        """Replace the dates of a written change; returns them."""
-        staged = self.spark.read.schema(WRITTEN).parquet(change)
+        """Replace the dates of a written change; returns them. Its files are sorted, so the rows are not dealt out again."""
+        staged = self.spark.read.schema(T.StructType([*WRITTEN.fields, PLACE])).parquet(change)
         dates = [r[0] for r in staged.select("post_date").distinct().collect()]
         if dates:
             (
-                clustered(staged)
+                staged.sortWithinPartitions("post_date", PLACE.name)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("post_date")
@@ -139,19 +155,21 @@ class PostTable:
 
 
 def _with_position(rows: DataFrame) -> DataFrame:
-    """``rows`` with the columns that are written; without a message position it is null."""
+    """``rows`` with the columns that are written; without a message position it is null. A null in the key is an error."""
+    given = lambda c: F.coalesce(F.col(c), F.raise_error(F.lit(f"{c} is null, but part of the post table's key"))).alias(c)
+    stored = [given(c) if c in KEY else F.col(c) for c in STORED_COLUMNS]
     position = [F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in POSITION.fields]
-    return rows.select(*STORED_COLUMNS, *position)
+    return rows.select(*stored, *position)
 
 
 def clustered(rows: DataFrame) -> DataFrame:
-    """Storage order: rows of a day together, newest post_time first, then post_id.
+    """Storage order: rows of a day together, newest post_time first, then post_id; with each row's place in it.
 
     Range partitioning on the full order spreads one busy day over many tasks,
     and sorting within partitions keeps each file in clustering order.
     """
     order = [F.col("post_date"), F.col("post_time").desc(), F.col("post_id")]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(PLACE.name, F.monotonically_increasing_id())
 
 
 def ranked_by_recency(rows: DataFrame) -> DataFrame:

@@ -81,13 +81,20 @@ def publish_kafka(messages: DataFrame, topic: str, kafka_options: dict) -> None:
     )
 
 
-def publish(messages: DataFrame, path: str, topic: str, partitions: int = 3, dedupe_since=None) -> DataFrame:
+def only_topic(messages: DataFrame) -> str | None:
+    """The name of the only topic in ``messages``, none if there are no messages; several are an error."""
+    names = [r.topic for r in messages.select("topic").distinct().limit(2).collect()]
+    if len(names) > 1:
+        raise ValueError("there are several topics: name one")
+    return names[0] if names else None
+
+
+def publish(messages: DataFrame, path: str, topic: str, partitions: int = 3, after: DataFrame | None = None) -> DataFrame:
     """Append one unkeyed message per row of ``messages.value`` to a topic folder.
 
     A value already in the topic is not sent again, so a rerun of the same sweep
-    publishes nothing twice. ``dedupe_since`` (epoch microseconds) limits that check to
-    messages sent after it; the filter on the send time skips older Parquet row
-    groups, so a long topic is not re-read in full. Partitions are chosen by a
+    publishes nothing twice. ``after`` (``partition``, ``start_offset``) limits that check to
+    messages after these offsets. Partitions are chosen by a
     hash of the value; offsets continue each partition's log, dense and
     increasing in send order. Returns the rows written.
     """
@@ -96,8 +103,7 @@ def publish(messages: DataFrame, path: str, topic: str, partitions: int = 3, ded
     digest = F.sha2(F.col("value"), 256)
     existing = _existing(spark, path)
     if existing is not None:
-        since = None if dedupe_since is None else F.timestamp_micros(F.lit(int(dedupe_since)))
-        recent = existing if since is None else existing.where(F.col("timestamp") > since)
+        recent = existing if after is None else after_offsets(existing, after)
         sent = recent.select(digest.alias("digest"))
         values = values.withColumn("digest", digest).join(sent, "digest", "left_anti")
         # Only the two position columns are read to continue each partition's log.

@@ -23,7 +23,7 @@ from ..sources.post_table import PostTable
 from ..workspace import path_exists
 from . import sinks
 from .ingest import ingest_stream
-from .listings import first_unseen
+from .listings import first_unseen, looked_up
 
 
 def as_messages(posts: DataFrame, topic: str, batch_id: int) -> DataFrame:
@@ -70,7 +70,8 @@ def detect_fake_posts(
         sinks.write_batch(ls.drop_seen(newest.drop("rank"), seen_ids), f"{folder}/selected", batch_id)
 
     def send(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(as_messages(batch.checkpoint(), topic, batch_id), f"{folder}/messages", batch_id)
+        selected = spark.read.schema(LISTING).parquet(f"{folder}/selected").select(*LISTING.fieldNames())
+        sinks.write_batch(as_messages(looked_up(batch, selected), topic, batch_id), f"{folder}/messages", batch_id)
 
     def score(batch: DataFrame, batch_id: int) -> None:
         days = [r[0] for r in batch.select("post_date").distinct().collect()]

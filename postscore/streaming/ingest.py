@@ -26,7 +26,7 @@ BATCH_COUNTS = T.StructType([
 
 def ingest_stream(
     messages: DataFrame,
-    table: PostTable,
+    table: PostTable | None,
     checkpoint: str,
     counts_path: str,
     quarantine_path: str,
@@ -37,6 +37,7 @@ def ingest_stream(
 ):
     """Start the ingest query; returns the ``StreamingQuery``.
 
+    Without a ``table`` the batches are only judged, counted and logged.
     ``ingest_ts`` is the clock used when a message carries no time of its own.
     ``applied_path``, when given, receives the rows each batch upserts (one per
     KEY), an append-only change log that downstream streams can follow.
@@ -61,7 +62,7 @@ def ingest_stream(
         good = ing.latest_per_key(ing.valid_rows(judged)).checkpoint(eager=True)
         if applied_path:
             sinks.write_batch(good.drop(*POSITION_COLUMNS), applied_path, batch_id)
-        dates = [r[0] for r in good.select("post_date").distinct().collect()]
+        dates = [r[0] for r in good.select("post_date").distinct().collect()] if table else []
         if dates:
             table.recover()
             table.replace_dates(ing.upsert(table.read_dates(dates), good))

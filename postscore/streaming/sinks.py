@@ -26,9 +26,3 @@ def read_batches(spark: SparkSession, base: str, schema) -> DataFrame:
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.IntegerType())])
     return spark.read.schema(full).parquet(base) if path_exists(spark, base) else spark.createDataFrame([], full)
 
-
-def read_before(spark: SparkSession, base: str, schema, batch_id: int) -> DataFrame:
-    """Rows written by batches before ``batch_id``; the filter prunes batch folders."""
-    from pyspark.sql import functions as F
-
-    return read_batches(spark, base, schema).where(F.col("batch_id") < F.lit(int(batch_id)))

@@ -36,7 +36,8 @@ def test_only_one_whole_json_object_is_a_message(spark):
         "{}": (None, None, None),
     }
     bad = ["{'title':'x'}", '{"title":"x"} junk', '{"title":"a"}{"title":"b"}', '{"title":"a"},{"title":"b"}', '{"title":"x","upvotes":NaN}',
-           '{"title":"a"}]', "[1]", "5", "null", "", "{bad", '[{"title":"a"}]']
+           '{"title":"a"}]', '{"title":"a"}]}', '{"title":"a"}]} junk', '{"title":"a"}],"x":[1', '{"title":"a"}}]', '{"title":"a"}},{"m":{"title":"b"}',
+           "[1]", "5", "null", "", "{bad", '[{"title":"a"}]']
     rows = spark.createDataFrame([(t.encode(),) for t in [*good, *bad]] + [(None,), (b'{"title":"\xff"}',)], "value binary")
     found = rows.select("value", decoded_struct(F.col("value")).alias("m")).collect()
     for r in found:

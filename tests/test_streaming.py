@@ -84,7 +84,7 @@ def test_dedup_stream_restart_equals_first_sightings(spark, sf_small):
 
     def run():
         stream = spark.readStream.schema(LISTING).option("maxFilesPerTrigger", 1).parquet(source)
-        slst.dedup_stream(stream, out, ckpt).awaitTermination()
+        slst.dedup_stream(stream, lambda: spark.read.schema(LISTING).parquet(source), out, ckpt).awaitTermination()
 
     _land(chunks[:1], source)
     run()

@@ -91,7 +91,7 @@ def test_sweep_rerun_and_interrupted_sweep_publish_nothing_twice(spark, sf_small
     assert pr.sweep(listings, communities, seen, topic_dir, "posts-feed").count() == 0
     # A sweep that published but stopped before recording its ids: publish the same values again.
     again = pr.new_messages(listings, communities, table(spark, sf_small, "seen_ids"))
-    tp.publish(again, topic_dir, "posts-feed", dedupe_since=0)
+    tp.publish(again, topic_dir, "posts-feed")
     sent = tp.read_messages(spark, topic_dir)
     assert sent.count() == first == sent.select("value").distinct().count()
     assert sent.groupBy("partition", "offset").count().where("count > 1").count() == 0
