@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.scores import THRESHOLD, label, softmax_fake
+from ..functions.scores import THRESHOLD, is_scored, label, softmax_fake
+from ..functions.text import combine_text
 from ..schemas import KEY
 from ..sources.post_table import PostTable
 from . import ingest as ing
@@ -142,6 +143,24 @@ def apply_model_outputs(table: PostTable, outputs: DataFrame, quarantine_path: s
     return PassReport(attempted, written := updates.count(), attempted - written, classify_scores_into(table, updates))
 
 
+def reuse_known_scores(table: PostTable) -> PassReport:
+    """Give pending posts the score of a post with exactly the same text, the one checked last; the model then runs on new texts only.
+
+    Reports the pending rows, those filled and those left. Only days with a filled row are rewritten.
+    """
+    table.recover()
+    posts = table.read().withColumn("_text", F.sha2(combine_text(F.col("title"), F.col("text")), 256))
+    scored = posts.where(is_scored(F.col("prob_fake")) & (F.col("prob_fake") <= 1))
+    # The smallest comes first: checked last (never checked is earliest), then newest.
+    place = F.struct(F.coalesce(-F.unix_micros("last_checked"), F.lit((1 << 63) - 1)), -F.unix_micros("post_time"), "post_id", -F.unix_date("post_date"))
+    known = scored.groupBy("_text").agg(F.min_by(F.struct("prob_fake", "prediction", "last_checked"), place).alias("_known"))
+    waiting = sc.pending(posts).select(*KEY, "_text")
+    updates = waiting.join(known, "_text", "left").select(*KEY, "_known").checkpoint()
+    pending, filled = updates.agg(F.count("*"), F.count("_known")).first()
+    dates = classify_scores_into(table, updates.where("_known is not null").select(*KEY, "_known.*"))
+    return PassReport(pending, filled, pending - filled, dates)
+
+
 def classify_scores_into(table: PostTable, updates: DataFrame) -> list:
     """Write ready-made score updates (KEY, prob_fake, prediction, last_checked) by key.
 
