@@ -10,6 +10,9 @@ pages are aligned one by one into a union-free regular expression, the wrapper:
 
 The wrapper shows where the host's articles stand. Which texts inside them belong
 to the template is counted over all pages of the host, near copies of a page once.
+Such a text is left out at the edges of an article, and where it stands in an element
+that holds template text on every page. Between an article's own paragraphs it stays:
+recipes share their headings.
 """
 
 import html
@@ -23,9 +26,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.components import connected_components
 from ..workspace import new_folder
 from . import simhash_dedup
-from .components import connected_components
 from .shared import broadcast_if_small, cut_lineage
 
 # Bound of the different articles from which a host's wrapper is inferred.
@@ -36,11 +39,14 @@ TEMPLATE_PAGES, TEMPLATE_SHARE = 4, 0.5
 NEARLY_ALL = 0.9
 # Elements that are part of an article where they stand beside its main part.
 PROSE = set("h1 h2 h3 h4 h5 h6 p blockquote pre".split())
+# Elements that text of an article stands in; a repeated text in any other one can be left out between them.
+TEXT_TAGS = PROSE | set("li dt dd td th caption figcaption summary".split())
+HEADING = re.compile("h[1-6]")
 # Longest run of blocks that is recognised as a repeated group.
 MAX_PERIOD = 4
 
 # Elements whose content is no text of the page.
-UNREAD = "script|style|template|noscript|head|svg|iframe|object|textarea|select|math|canvas|audio|video"
+UNREAD = "script|style|template|noscript|head|svg|iframe|object|textarea|select|annotation|canvas|audio|video"
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({UNREAD})\b[^>]*(?:(?<=/)>|>.*?(?:</\1\s*>|\Z))|<[!?][^>]*>"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|</?[a-zA-Z][^>]*>""",
@@ -49,7 +55,8 @@ TOKEN = re.compile(
 # Elements within a line of text.
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span"
-    " strike strong sub sup time tt u var wbr input source track link meta area base col embed param".split()
+    " strike strong sub sup time tt u var wbr input source track link meta area base col embed param"
+    " math semantics mrow mi mn mo ms mtext mspace msup msub msubsup mfrac msqrt mroot mover munder munderover mstyle mpadded mphantom menclose".split()
 )
 # Elements that end an open one of the same kind, up to the element that holds them.
 ENDS_OWN_KIND = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}}
@@ -292,18 +299,42 @@ def article_of(wrapper: list[Group], template: Collection[int] = ()) -> str | No
         region.append(deeper)
 
 
-def main_text(page: str | None, region: str | None, template: Collection[int]) -> str:
-    """The article of a page: blocks inside the region that are no template text, joined by line breaks.
+def tag_of(path: str) -> str:
+    """The element that a block stands in."""
+    return path.rsplit("/", 1)[-1].split(".")[0]
 
-    A page without such a region is read by a wrapper of its own.
+
+def insertions(wrapper: list[Group], template: Collection[int]) -> set[int]:
+    """Template texts that stand between the parts of articles: in elements that hold nothing else on any page."""
+    held = [(path, text) for g in wrapper for path, text in zip(g.paths, g.texts, strict=True)]
+    own = {path for path, text in held if text not in template}
+    return {text for path, text in held if path not in own and tag_of(path) not in TEXT_TAGS}
+
+
+def main_text(page: str | None, region: str | None, template: Collection[int], inserted: Collection[int] = ()) -> str:
+    """The article of a page: blocks inside the region, joined by line breaks.
+
+    Texts of ``template`` are left out before the first and after the last other one, those of ``inserted``
+    everywhere. A heading stays, with all that stands below it, and a list stays whole. A page without such a region is read by a wrapper of its own.
     """
     found = list(blocks(page))
     inside = [b for b in found if region is not None and within(b[0], region)]
     if not inside and found:
         region = article_of(infer([[(p, text_key(p, t), len(t)) for p, t in found]]))
         inside = [b for b in found if within(b[0], region)]
-    drop = set(template)
-    return "\n".join(t for p, t in inside if not drop or text_key(p, t) not in drop)
+    if len(template):
+        edge, drop = set(template), set(inserted)
+        keys = [text_key(p, t) for p, t in inside]
+        own = [i for i, key in enumerate(keys) if key not in edge]
+        first, last = (own[0], own[-1]) if own else (0, -1)
+        headed = [i for i in range(first) if HEADING.fullmatch(tag_of(inside[i][0]))]
+        while headed and (first == own[0] or headed[-1] == first - 1):
+            first = headed.pop()
+        # The rest of a list or table that the article ends with.
+        while 0 <= last < len(inside) - 1 and inside[last + 1][0] == inside[last][0] and tag_of(inside[last][0]) not in PROSE:
+            last += 1
+        inside = [b for i, b in enumerate(inside) if first <= i <= last and keys[i] not in drop]
+    return "\n".join(t for _, t in inside)
 
 
 def host(url: Column) -> Column:
@@ -325,7 +356,7 @@ def template_texts(articles: DataFrame) -> DataFrame:
 
 
 def wrappers(pages: DataFrame, max_pages: int = WRAPPER_PAGES) -> DataFrame:
-    """(host, region, template) for each host of ``pages`` (url, html).
+    """(host, region, template, inserted) for each host of ``pages`` (url, html).
 
     Template texts are counted over all pages; the region comes from at most
     ``max_pages`` different articles, chosen by a hash.
@@ -342,8 +373,9 @@ def wrappers(pages: DataFrame, max_pages: int = WRAPPER_PAGES) -> DataFrame:
         rows = rows.sort_values(["place", "page"])
         template = rows.template.iloc[0]
         template = [] if template is None else [int(t) for t in template]
-        region = article_of(infer([[(b["path"], b["text"], b["size"]) for b in s] for s in rows.blocks]), set(template))
-        return pd.DataFrame({"host": rows.host.iloc[:1].tolist(), "region": [region], "template": [template]})
+        wrapper = infer([[(b["path"], b["text"], b["size"]) for b in s] for s in rows.blocks])
+        found = {"region": [article_of(wrapper, set(template))], "template": [template], "inserted": [sorted(insertions(wrapper, set(template)))]}
+        return pd.DataFrame({"host": rows.host.iloc[:1].tolist()} | found)
 
     spark = pages.sparkSession
     read = pages.select(host(F.col("url")).alias("host"), F.xxhash64("url").alias("place"), F.xxhash64("html").alias("page"), stream("html").alias("s"))
@@ -361,7 +393,7 @@ def wrappers(pages: DataFrame, max_pages: int = WRAPPER_PAGES) -> DataFrame:
     chosen = chosen.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= max_pages).select("host", "first.*")
     chosen = streams.join(broadcast_if_small(cut_lineage(chosen)), ["host", "place", "page"]).dropDuplicates(["host", "place", "page"])
     rows = chosen.select("host", "place", "page", "blocks").join(template, "host", "left")
-    return rows.groupBy("host").applyInPandas(of_host, "host string, region string, template array<long>")
+    return rows.groupBy("host").applyInPandas(of_host, "host string, region string, template array<long>, inserted array<long>")
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -373,11 +405,12 @@ def extract(pages: DataFrame) -> DataFrame:
     """
 
     @F.pandas_udf("string")
-    def read(page: pd.Series, region: pd.Series, template: pd.Series) -> pd.Series:
-        return pd.Series([main_text(*x) for x in zip(page, region, template, strict=True)], dtype=object)
+    def read(page: pd.Series, region: pd.Series, template: pd.Series, inserted: pd.Series) -> pd.Series:
+        return pd.Series([main_text(*x) for x in zip(page, region, template, inserted, strict=True)], dtype=object)
 
     found = cut_lineage(wrappers(pages))
     rows = pages.select("page_id", "url", "html", host(F.col("url")).alias("host"))
     rows = rows.join(broadcast_if_small(found, 200_000), "host", "left")
-    rows = rows.select("page_id", "url", read("html", "region", F.coalesce("template", F.array().cast("array<long>"))).alias("text"))
+    texts = [F.coalesce(c, F.array().cast("array<long>")) for c in ("template", "inserted")]
+    rows = rows.select("page_id", "url", read("html", "region", *texts).alias("text"))
     return rows.withColumn("n_chars", F.length("text").cast("long"))

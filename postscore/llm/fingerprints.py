@@ -27,7 +27,7 @@ SKETCH = 64
 def anchors(text: Column, item: Callable[[Column, Column], Column]) -> Column:
     """``item(place, hash)`` for each anchor of a text, in order; place counts pieces from 0.
 
-    A text with fewer pieces than a run has one anchor, its whole; without pieces, and for null, none.
+    A text in which no run is kept, or with fewer pieces than a run, has one anchor, its whole; without pieces, and for null, none.
     """
 
     def of_pairs(pairs: Column) -> Column:
@@ -40,7 +40,10 @@ def anchors(text: Column, item: Callable[[Column, Column], Column]) -> Column:
     def of_pieces(pieces: Column) -> Column:
         pairs = F.zip_with(F.slice(pieces, 1, F.size(pieces) - 1), F.slice(pieces, 2, F.size(pieces)), lambda a, b: F.xxhash64(a, b))
         whole = F.transform(F.slice(pieces, 1, 1), lambda _: item(F.lit(0), F.xxhash64(F.array_join(pieces, " "))))
-        return F.when(F.size(pieces) < RUN_PIECES, whole).otherwise(computed_once(pairs, of_pairs))
+        # Two runs in a row always keep one, so only a text of a single run can be left without.
+        only = F.size(pieces) == RUN_PIECES
+        kept = computed_once(computed_once(pairs, of_pairs), lambda found: F.when(only & (F.size(found) == 0), whole).otherwise(found))
+        return F.when(F.size(pieces) < RUN_PIECES, whole).otherwise(kept)
 
     return computed_once(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0)), of_pieces)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from .shared import BROADCAST_MAX_ROWS, broadcast_if_small, cut_lineage, text_hash
 from .simhash_dedup import near_duplicate_groups
 
-MAX_SHARE = 0.001
+MAX_SHARE = 0.01
 MIN_PAGES = 4
 
 

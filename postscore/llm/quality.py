@@ -94,7 +94,7 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100)
         votes = votes.transpose(0, 2, 1)
         model = LabelModel(float((weight[1].sum() + 1) / (weight.sum() + 2)), votes / votes.sum(axis=2, keepdims=True))
         before, share = share, model.posterior(patterns)
-        if np.abs(share - before).max() < 1e-6:
+        if np.abs(share - before).max(initial=0) < 1e-6:
             break
     return model
 
@@ -108,13 +108,18 @@ def features(text: Column) -> Column:
     return F.concat(F.split(F.lower(text), r"\s+"), shapes, F.array_repeat(F.lit("=again"), F.regexp_count(text, F.lit(AGAIN))))
 
 
-def train(docs: DataFrame, max_docs: int = TRAIN_DOCS) -> tuple[LabelModel, PipelineModel]:
-    """Fit the label model on all of ``docs`` (doc_id, text), and the scorer on at most ``max_docs`` distinct texts."""
+def train(docs: DataFrame, max_docs: int = TRAIN_DOCS) -> tuple[LabelModel, PipelineModel | None]:
+    """Fit the label model on all of ``docs`` (doc_id, text), and the scorer on at most ``max_docs`` distinct texts.
+
+    Null counts as an empty text. Repeated rows each count for the label model. Without rows there is no scorer.
+    """
     text = F.coalesce("text", F.lit(""))
     voted = cut_lineage(docs.select("doc_id", text_hash(text).alias("text_key"), votes_on(text).alias("votes")))
     counted = voted.groupBy("votes").count().collect()  # at most three to the power of the labellers
     patterns = np.array([r.votes for r in counted], np.int64).reshape(-1, LABELLERS)
     model = fit_label_model(patterns, np.array([r["count"] for r in counted], float))
+    if not counted:
+        return model, None
     known = docs.sparkSession.createDataFrame(
         [(r.votes, float(p)) for r, p in zip(counted, model.posterior(patterns), strict=True)], "votes array<int>, good double"
     )
@@ -132,11 +137,13 @@ def train(docs: DataFrame, max_docs: int = TRAIN_DOCS) -> tuple[LabelModel, Pipe
     return model, PipelineModel([hashing, even, linear])
 
 
-def score(docs: DataFrame, scorer: PipelineModel, min_score: float = 0.5) -> DataFrame:
+def score(docs: DataFrame, scorer: PipelineModel | None, min_score: float = 0.5) -> DataFrame:
     """(doc_id, score, keep) for every row of ``docs`` (doc_id, text): the chance of a good text, and whether it is enough.
 
-    Null and empty texts are scored as texts without words.
+    Null and empty texts are scored as texts without words. Without a scorer no text is kept or has a score.
     """
+    if scorer is None:
+        return docs.select("doc_id", F.lit(None).cast("double").alias("score"), F.lit(False).alias("keep"))
     rows = docs.select("doc_id", features(F.coalesce("text", F.lit(""))).alias("tokens"))
     found = scorer.transform(rows).select("doc_id", vector_to_array("probability")[1].alias("score"))
     return found.withColumn("keep", F.col("score") >= min_score)

@@ -17,7 +17,7 @@ from . import (
     toxicity,
     whitening,
 )
-from .shared import ascii_lower, held_out, id_text, read_table, text_hash
+from .shared import held_out, id_text, read_table, text_hash
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,10 +34,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into training sequences; texts equal up to case and white space are duplicates."""
-    docs = read_table(spark, data_dir, "documents")
-    same = F.xxhash64(F.regexp_replace(ascii_lower(F.col("text")), r"\s+", " "))
-    return packing.pack(docs, "source", F.when(F.col("text").isNotNull(), same))
+    """All documents packed into training sequences, with near-duplicates of each other apart."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    groups = simhash_dedup.near_duplicate_groups(docs).select(id_text(F.col("doc_id")).alias("id"), "text_key", "component_id")
+    rows = docs.withColumns({"id": id_text(F.col("doc_id")), "text_key": text_hash(F.col("text"))})
+    return packing.pack(rows.join(groups.distinct(), ["id", "text_key"]), "source", F.col("component_id"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ MENU = '<nav><a href="/">Home</a></nav><div class="side-bar Sidebar">more</div>'
         ('<article><div class="article-header"><h1>T</h1></div><p>the story</p></article>', "T\nthe story"),
         ('<div class="content"><p>the long story</p></div><div class="sidebar"><article><h3>other</h3></article></div>', "the long story"),
         (f'<div class="content"><h1>T</h1><p>intro</p><div class="section"><p>{"long " * 99}</p></div></div>', f"T\nintro\n{'long ' * 98}long"),
+        ("<article><p>so <math><mi>a</mi><mo>=</mo><mn>2</mn></math> holds</p></article>", "so a=2 holds"),
         ("<div><p>before</p><ul><li>a longer item</li><li>and another one</li></ul><p>after</p></div>", "before\na longer item\nand another one\nafter"),
     ],
 )
@@ -66,6 +67,18 @@ def test_template_text_goes_and_the_rest_stays(spark):
     assert ex.extract(pages.limit(0)).count() == 0
 
 
+def test_headings_that_articles_share_stay(spark):
+    def recipe(i):
+        steps = "".join(f"<p>step {k} of dish {i}</p>" for k in range(1 + i % 3))
+        return f"<article><p>Advertisement</p><h2>Ingredients</h2><ul><li>salt</li><li>item {i}</li></ul><div class='tip'>Print this</div><h2>Method</h2>{steps}<p>See you soon</p></article>"
+
+    rows = [(i, "http://a.example/", recipe(i)) for i in range(8)]
+    found = {r.page_id: r.text for r in ex.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(8):
+        steps = [f"step {k} of dish {i}" for k in range(1 + i % 3)]
+        assert found[i].split("\n") == ["Ingredients", "salt", f"item {i}", "Method", *steps]
+
+
 def test_pages_that_are_all_equal_keep_their_text(spark):
     rows = [(i, "http://a.example/", page(3, "a")) for i in range(9)]
     found = ex.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()

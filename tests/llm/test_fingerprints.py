@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 import struct
 
@@ -23,7 +24,7 @@ def brute_anchors(text):
         inner = [signed(h) for h in pairs[i : i + 3]]
         if min(inner) in (inner[0], inner[2]):
             out.append((i, signed(xxhash.xxh64_intdigest(struct.pack("<Q", pairs[i + 2]), one(struct.pack("<Q", pairs[i]))))))
-    return out
+    return out or [(0, signed(one(" ".join(pieces).encode())))]
 
 
 TEXTS = [*ODD_TEXTS, "a b c", "a b c d", "Ünbroken text of söme longer words, then more. " * 3, "中文没有空格所以按四个字符切分成片段再比较", "same text here"]
@@ -73,3 +74,11 @@ def test_main_path_stays_in_the_jvm(spark, sf_small, capsys):
     fp.compare_with_edits(spark.read.parquet(f"{sf_small}/documents.parquet")).explain("formatted")
     plan = capsys.readouterr().out
     assert not re.search("PythonUDF|EvalPython|InPandas|InArrow", plan)
+
+
+def test_every_text_with_words_has_an_anchor(spark):
+    rng = random.Random(12)
+    texts = ["See you next week", *(" ".join(rng.choices("abcdefgh", k=4)) for _ in range(200))]
+    rows = [r.s for r in documents(spark, texts).orderBy("doc_id").select(fp.sketch(F.col("text")).alias("s")).collect()]
+    assert all(rows)
+    assert len({tuple(s) for s in rows}) == len(set(texts))

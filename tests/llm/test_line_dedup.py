@@ -49,3 +49,9 @@ def test_odd_rows_stay(spark):
     assert [(r.text, r.lines_removed) for r in remove_boilerplate_lines(only_menu, "source").orderBy("doc_id").collect()] == [
         ("", 1), ("x", 1), ("y", 1), ("z", 1)
     ]
+
+
+def test_on_a_large_site_the_share_decides(spark):
+    texts = [f"story {i}\n{'}' if i % 200 == 0 else f'end {i}'}" for i in range(1000)]  # a brace ends five pages of a thousand
+    found = remove_boilerplate_lines(documents(spark, texts, sources=["a"] * 1000), "source").orderBy("doc_id").collect()
+    assert [r.text for r in found] == texts

@@ -44,3 +44,9 @@ def test_junk_is_told_from_prose(spark):
     assert len(found) == len(texts) + len(ODD_TEXTS)
     assert np.mean([found[i].keep == g for i, g in enumerate(good)]) > 0.97
     assert all(0 <= r.score <= 1 for r in found.values())
+
+
+def test_an_empty_table_gives_no_rows(spark):
+    none = documents(spark, ["a"]).limit(0)
+    model, scorer = quality.train(none)
+    assert scorer is None and quality.score(none, scorer).collect() == []

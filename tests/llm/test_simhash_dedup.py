@@ -6,7 +6,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from postscore.llm import simhash_dedup as sd
-from postscore.llm.components import connected_components
+from postscore.operators.components import connected_components
 
 from .rows import ODD_TEXTS, documents, sentence
 
