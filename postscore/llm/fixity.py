@@ -7,6 +7,8 @@ are cut by offset, damage in one place leaves the hashes of all others alone.
 
 Two replicas with equal roots are equal. Where roots differ, only the branches
 that differ are followed down, so the comparison reads little beside the damage.
+A lost or shortened record moves all later ones of its archive; records that only moved are
+recognised by their hashes.
 Trees are tables: they can be stored with a replica and compared without its data.
 """
 
@@ -24,12 +26,21 @@ ARCHIVE_BYTES = 1 << 30
 LEAF_BYTES, FAN_OUT = 1 << 16, 16
 
 
-def warc_record(url: Column, body: Column) -> Column:
-    """A WARC resource record with the digest of its body. Null counts as empty."""
+# Date of a record whose page has no date.
+NO_DATE = "1970-01-01T00:00:00Z"
+
+
+def warc_record(url: Column, body: Column, record_id: Column, date: Column) -> Column:
+    """A WARC resource record with the digest of its body. Null counts as empty.
+
+    ``record_id`` is a UUID in hexadecimal digits, ``date`` the time of capture as text (ISO 8601, UTC).
+    """
     url, body = F.coalesce(F.regexp_replace(url, r"[\r\n]", ""), F.lit("")), F.coalesce(body, F.lit(""))
     head = [
         F.lit(VERSION),
         F.lit("WARC-Type: resource"),
+        F.concat(F.lit("WARC-Record-ID: <urn:uuid:"), F.regexp_replace(record_id, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"), F.lit(">")),
+        F.concat(F.lit("WARC-Date: "), F.coalesce(date, F.lit(NO_DATE))),
         F.concat(F.lit("WARC-Target-URI: "), url),
         F.concat(F.lit("WARC-Block-Digest: sha256:"), F.sha2(body, 256)),
         F.concat(F.lit("Content-Length: "), F.octet_length(body).cast("string")),
@@ -45,13 +56,17 @@ def is_intact(content: Column) -> Column:
     return F.coalesce((at > 0) & (F.sha2(body, 256) == named), F.lit(False))
 
 
-def lay_out(pages: DataFrame, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
+def lay_out(pages: DataFrame, archive_bytes: int = ARCHIVE_BYTES, date: str | None = None) -> DataFrame:
     """Arrange ``pages`` (url, html, ...) as records (archive, offset, content) in archives of about the given size.
 
-    All columns together choose a page's archive. So copies of one page spread over archives if an id tells them apart.
+    ``date`` names a column with the time of capture. All columns together make the record's id and choose its archive. So copies of one page spread over archives if an id tells them apart.
     """
-    url, content = F.coalesce("url", F.lit("")).alias("url"), warc_record(F.col("url"), F.col("html")).alias("content")
-    records = pages.select(F.xxhash64(*pages.columns).alias("dealt"), url, content)
+    dealt, captured = F.xxhash64(*pages.columns), F.lit(None).cast("string")
+    if date:
+        captured = F.date_format(F.col(date).cast("timestamp"), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    record_id = F.lower(F.concat(*[F.lpad(F.hex(h), 16, "0") for h in (dealt, F.xxhash64(F.lit("id"), *pages.columns))]))
+    content = warc_record(F.col("url"), F.col("html"), record_id, captured).alias("content")
+    records = pages.select(dealt.alias("dealt"), F.coalesce("url", F.lit("")).alias("url"), content)
     size = records.agg(F.sum(F.octet_length("content"))).first()[0] or 0
     archive = F.pmod("dealt", F.lit(math.ceil(size / archive_bytes) or 1)).cast("int")
     before = Window.partitionBy("archive").orderBy("url", "digest").rowsBetween(Window.unboundedPreceding, -1)
@@ -132,11 +147,24 @@ def _differing(ours: DataFrame, theirs: DataFrame, keys: list[str]) -> DataFrame
     return both.filter(~F.col("a").eqNullSafe(F.col("b"))).select(*keys)
 
 
+def _left_over(rows: DataFrame, others: DataFrame, key: str, other_key: str) -> DataFrame:
+    """``rows`` whose hash the same archive of ``others`` lacks, with ``gap``, the number of matched records before them.
+
+    A hash that stands several times is matched as often as both sides have it.
+    """
+    nth = lambda k: F.row_number().over(Window.partitionBy("archive", k).orderBy("offset"))
+    held = others.select("archive", F.col(other_key).alias(key), nth(other_key).alias("nth"), F.lit(1).alias("matched"))
+    placed = rows.withColumn("nth", nth(key)).join(held, ["archive", key, "nth"], "left")
+    before = F.count("matched").over(Window.partitionBy("archive").orderBy("offset"))
+    return placed.withColumn("gap", before).filter("matched is null").select(*rows.columns, "gap")
+
+
 def audit(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     """Damaged records between two replicas, given as ``record_hashes``.
 
     Returns (archive, offset, length, replica_length, problem, damaged). ``problem``
-    is ``changed``, ``missing`` (only ours has it) or ``extra`` (only theirs).
+    is ``changed``, ``missing`` (only ours has it) or ``extra`` (only theirs; ``offset`` is then theirs).
+    A record that stands elsewhere in the same archive, because an earlier one was lost or cut, is not damaged.
     ``damaged`` names the side whose record fails its own digest: ``ours``,
     ``replica``, ``both``, or ``unclear`` if neither does. Equal replicas give no rows.
     """
@@ -157,7 +185,14 @@ def audit(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     held = lambda x: x.withColumn("node", F.floor(F.col("offset") / LEAF_BYTES)).join(nodes, ["archive", "node"], "left_semi")
     own = held(ours).select("archive", "offset", "length", F.col("hash").alias("a"), F.col("intact").alias("a_intact"))
     other = held(theirs).select("archive", "offset", F.col("length").alias("replica_length"), F.col("hash").alias("b"), F.col("intact").alias("b_intact"))
-    found = own.join(other, ["archive", "offset"], "full").filter(~F.col("a").eqNullSafe(F.col("b")))
+    own, other = _left_over(own, other, "a", "b"), _left_over(other, own, "b", "a")
+    in_place = own.join(other.drop("gap"), ["archive", "offset"])
+    # Others are paired in order between the same two undamaged records.
+    nth = F.row_number().over(Window.partitionBy("archive", "gap").orderBy("offset"))
+    own, other = (x.join(in_place.select("archive", "offset"), ["archive", "offset"], "left_anti").withColumn("nth", nth) for x in (own, other))
+    moved = own.join(other.withColumnRenamed("offset", "their_offset"), ["archive", "gap", "nth"], "full")
+    moved = moved.withColumn("offset", F.coalesce("offset", "their_offset"))
+    found = in_place.select(*in_place.columns).unionByName(moved.select(*in_place.columns))
     bad_a, bad_b = ~F.coalesce("a_intact", F.lit(True)), ~F.coalesce("b_intact", F.lit(True))
     return found.select(
         "archive",

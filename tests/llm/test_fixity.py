@@ -1,3 +1,6 @@
+from uuid import UUID
+
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from postscore.llm import fixity
@@ -54,3 +57,24 @@ def test_archives_are_read_back(spark, tmp_path):
     fixity.write_archives(records, str(tmp_path / "warc"))
     read = fixity.read_archives(spark, str(tmp_path / "warc"))
     assert sorted(map(tuple, read.collect())) == sorted(map(tuple, records.collect()))
+
+
+def test_records_that_only_moved_are_not_damaged(spark):
+    ours = fixity.lay_out(pages(spark), archive_bytes=40_000)
+    damaged = damage(ours).filter("content is not null")
+    before = Window.partitionBy("archive").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    theirs = damaged.withColumn("offset", F.coalesce(F.sum(F.octet_length("content").cast("long")).over(before), F.lit(0)))
+    found = fixity.audit(fixity.record_hashes(ours), fixity.record_hashes(theirs)).collect()
+    texts = {(r.archive, r.offset): r.content for r in ours.collect()}
+    left = {r.content for r in theirs.collect()}
+    assert {(r.archive, r.offset) for r in found} == {k for k, text in texts.items() if text not in left} and len(found) > 10
+    assert {r.problem for r in found} == {"changed", "missing"}
+
+
+def test_records_have_the_required_fields(spark):
+    rows = pages(spark, 5).withColumn("seen", F.lit("2026-02-01 10:00:00")).withColumn("page_id", F.monotonically_increasing_id())
+    heads = [r.content.split("\r\n\r\n")[0].split("\r\n") for r in fixity.lay_out(rows, date="seen").collect()]
+    named = [dict(line.split(": ", 1) for line in head[1:]) for head in heads]
+    assert all({"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= set(h) for h in named)
+    assert {h["WARC-Date"] for h in named} == {"2026-02-01T10:00:00Z"}
+    assert len({UUID(h["WARC-Record-ID"][1:-1]) for h in named}) == len(named) == 8
