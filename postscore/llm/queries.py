@@ -17,7 +17,7 @@ from . import (
     toxicity,
     whitening,
 )
-from .shared import held_out, id_text, read_table, text_hash
+from .shared import broadcast_if_small, cut_lineage, held_out, id_text, read_table, text_hash
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +37,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences, with near-duplicates of each other apart."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     groups = simhash_dedup.near_duplicate_groups(docs).select(id_text(F.col("doc_id")).alias("id"), "text_key", "component_id")
+    groups = cut_lineage(groups.distinct())
+    # Only groups of several texts matter; without the others the list can mostly be broadcast, which leaves the texts in place.
+    several = groups.groupBy("component_id").count().filter("count > 1").select("component_id")
+    copies = broadcast_if_small(cut_lineage(groups.join(several, "component_id", "left_semi")))
     rows = docs.withColumns({"id": id_text(F.col("doc_id")), "text_key": text_hash(F.col("text"))})
-    return packing.pack(rows.join(groups.distinct(), ["id", "text_key"]), "source", F.col("component_id"))
+    return packing.pack(rows.join(copies, ["id", "text_key"], "left"), "source", F.col("component_id"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
