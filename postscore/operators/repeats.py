@@ -26,9 +26,10 @@ def phrases(words: Column) -> Column:
 
 def with_phrases(rows: DataFrame, text: Column) -> DataFrame:
     """``rows`` whose text has phrases, with these as ``phrases`` and a ``text_key`` that equal word sequences share."""
-    worded = rows.withColumn("_words", words_of(text))
-    keyed = worded.withColumn("text_key", F.sha2(F.array_join("_words", " "), 256)).withColumn("phrases", phrases(F.col("_words")))
-    return keyed.where(F.col("phrases").isNotNull()).drop("_words")
+    both = lambda words: F.struct(F.sha2(F.array_join(words, " "), 256).alias("text_key"), phrases(words).alias("phrases"))
+    # As a lambda's argument the words are found once for a text, not once for each phrase; a generator's output is not computed again.
+    found = rows.select("*", F.explode(F.transform(F.array(words_of(text)), both)).alias("_found"))
+    return found.select(*rows.columns, "_found.*").where(F.col("phrases").isNotNull())
 
 
 def known_fake_matches(posts: DataFrame, labels: DataFrame, min_tenths: int = 8) -> DataFrame:
