@@ -10,6 +10,7 @@ from ..operators import producer as pr
 from ..sources import topic as tp
 from ..sources.post_table import PostTable
 from ..sources.tables import stream_table
+from ..streaming import alerts
 from ..streaming import ingest as sing
 from ..streaming import listings as slst
 from ..streaming import scoring as sscore
@@ -18,7 +19,7 @@ from ..streaming import topic as stopic
 from ..streaming.detection import detect_fake_posts
 from ..schemas import LISTING
 from ..workspace import new_folder
-from .ingest_jobs import EVENT_ROWS_SQL
+from .ingest_jobs import EVENT_ROWS_SQL, VALID_LINKS_SQL
 from .text_jobs import cleaned_sql
 from .common import CHECKED_TS, INGEST_TS, K_NEWEST, TOPIC, table, working_copy
 
@@ -114,6 +115,13 @@ def stream_post_counts_by_window(spark: SparkSession, data_dir: str) -> DataFram
     return stopic.final_counts(spark, out)
 
 
+def stream_link_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links that reached three communities within six hours, at most one alert a day for each."""
+    out, memory, checkpoint = (new_folder(spark, f"link-alerts{part}") for part in ("", "-memory", "-checkpoint"))
+    alerts.alert_stream(stream_table(spark, data_dir, "post_messages"), out, memory, checkpoint, INGEST_TS).awaitTermination()
+    return alerts.raised_alerts(spark, out)
+
+
 def source_message_stream(
     spark: SparkSession, data_dir: str, start: str = "earliest", topic: str | None = None
 ) -> DataFrame:
@@ -171,3 +179,18 @@ SELECT post_date, post_time, post_id, author, TIMESTAMPTZ '2026-03-02 12:00:20+0
        subreddit, text, title, upvotes, url
 FROM last_sent
 """
+
+# Each link's first spreading moment, then the first one at least a day after the last alert.
+STREAM_LINK_ALERTS_SQL = rf"""
+WITH RECURSIVE {VALID_LINKS_SQL}, spreading AS (
+  SELECT t.url, t.sent, count(DISTINCT m.subreddit) AS communities, count(*) AS messages
+  FROM (SELECT DISTINCT url, sent FROM links) t
+  JOIN links m ON m.url = t.url AND m.sent <= t.sent AND m.sent > t.sent - INTERVAL 6 HOUR
+  GROUP BY t.url, t.sent HAVING count(DISTINCT m.subreddit) >= 3
+), alerts AS (
+  SELECT url, min(sent) AS sent FROM spreading GROUP BY url
+  UNION ALL
+  SELECT a.url, min(s.sent) FROM alerts a JOIN spreading s ON s.url = a.url AND s.sent >= a.sent + INTERVAL 24 HOUR GROUP BY a.url
+)
+SELECT url, sent AS alerted_at, communities, messages FROM alerts JOIN spreading USING (url, sent)
+"""

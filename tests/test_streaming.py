@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from postscore.plans import ingest_jobs as ij
 from postscore.plans import listing_jobs as lj
 from postscore.plans.common import CHECKED_TS, INGEST_TS, working_copy
-from postscore.plans.stream_jobs import STREAM_DETECT_FAKE_POSTS_SQL
+from postscore.plans.stream_jobs import STREAM_DETECT_FAKE_POSTS_SQL, STREAM_LINK_ALERTS_SQL
 from postscore.schemas import LISTING, MESSAGE
 from postscore.sources.post_table import PostTable
+from postscore.streaming import alerts
 from postscore.streaming import ingest as sing
 from postscore.streaming import listings as slst
 from postscore.streaming import topic as stopic
@@ -132,3 +133,36 @@ def test_detection_over_several_sweeps_equals_one(spark, sf_small):
             run()
     run()  # nothing new
     assert_same(table.read(), duck(sf_small), STREAM_DETECT_FAKE_POSTS_SQL)
+
+
+def test_link_alerts_restart_equals_batch(spark, sf_small):
+    messages = spark.read.schema(MESSAGE).parquet(os.path.join(sf_small, "post_messages.parquet"))
+    # Messages with equal times arrive together.
+    part = F.ceil(F.dense_rank().over(Window.orderBy("timestamp")) / messages.select("timestamp").distinct().count() * 6)
+    cut = messages.withColumn("_at", part).checkpoint()
+    chunks = [_folder(spark, f"messages-{i}") for i in range(1, 7)]
+    for i, chunk in enumerate(chunks, 1):
+        cut.where(F.col("_at") == i).drop("_at").coalesce(1).write.parquet(chunk)
+    source, out, memory, ckpt = (_folder(spark, name) for name in ("topic", "alerts", "memory", "ckpt"))
+
+    def run():
+        stream = spark.readStream.schema(MESSAGE).option("maxFilesPerTrigger", 1).parquet(source)
+        alerts.alert_stream(stream, out, memory, ckpt, INGEST_TS).awaitTermination()
+
+    _land(chunks[:4], source)
+    run()
+    _land(chunks[4:], source)
+    run()
+    run()  # nothing new
+    assert_same(alerts.raised_alerts(spark, out), duck(sf_small), STREAM_LINK_ALERTS_SQL)
+
+
+def test_a_link_is_silent_for_a_day_after_an_alert():
+    hour = alerts.HOUR
+    seen = [(0, "a"), (1, "b"), (6, "c"), (6.5, "a"), (7, "b"), (30, "a"), (30.5, "b"), (30.5, "c"), (31, "a"), (60, "a")]
+    rows = [("link", int(at * hour), subreddit, 2, True) for at, subreddit in seen]
+    found = lambda rows: [(url, at / hour, n, m) for url, at, n, m in alerts.alerts_in_order(rows, 3, 6 * hour, 24 * hour)]
+    # At hour 6 the message of hour 0 has just left the window; at 30.5 the last alert is exactly a day old.
+    assert found(rows) == [("link", 6.5, 3, 6), ("link", 30.5, 3, 6)]
+    remembered = [(*row[:4], False) for row in rows[:4]]
+    assert found([*remembered, ("link", int(6.5 * hour), None, 6, False), *rows[4:]]) == [("link", 30.5, 3, 6)]
