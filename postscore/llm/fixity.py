@@ -24,6 +24,8 @@ BREAK = "\r\n"
 ARCHIVE_BYTES = 1 << 30
 # Bytes of a leaf's range, and ranges joined by a node.
 LEAF_BYTES, FAN_OUT = 1 << 16, 16
+# About the bytes of an archive that one task adds up when offsets are worked out.
+BLOCK_BYTES = 1 << 22
 
 
 # Date of a record whose page has no date.
@@ -56,10 +58,26 @@ def is_intact(content: Column) -> Column:
     return F.coalesce((at > 0) & (F.sha2(body, 256) == named), F.lit(False))
 
 
+def running_total(rows: DataFrame, value: Column, order: str | list[str], name: str) -> DataFrame:
+    """``rows`` (archive, block, ...) with a column ``name`` in place of ``block``: the sum of ``value`` over earlier rows of the archive.
+
+    Blocks follow each other in their archive, and ``order`` is the order within a block. Each block
+    is added up on its own and begins with the total of those before it, so no task holds a whole archive.
+    """
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    whole = rows.groupBy("archive", "block").agg(F.sum(value).alias("_whole"))
+    start = F.coalesce(F.sum("_whole").over(earlier.partitionBy("archive").orderBy("block")), F.lit(0))
+    starts = broadcast_if_small(cut_lineage(whole.select("archive", "block", start.alias("_start"))))
+    order = [order] if isinstance(order, str) else order
+    own = F.coalesce(F.sum(value).over(earlier.partitionBy("archive", "block").orderBy(*order)), F.lit(0))
+    found = rows.withColumn("_own", own).join(starts, ["archive", "block"])
+    return found.select(*[c for c in rows.columns if c not in ("block", name)], (F.col("_start") + F.col("_own")).alias(name))
+
+
 def lay_out(pages: DataFrame, archive_bytes: int = ARCHIVE_BYTES, date: str | None = None) -> DataFrame:
     """Arrange ``pages`` (url, html, ...) as records (archive, offset, content) in archives of about the given size.
 
-    ``date`` names a column with the time of capture. All columns together make the record's id and choose its archive. So copies of one page spread over archives if an id tells them apart.
+    ``date`` names a column with the time of capture. All columns together make the record's id and choose its place. So copies of one page spread over archives if an id tells them apart.
     """
     dealt, captured = F.xxhash64(*pages.columns), F.lit(None).cast("string")
     if date:
@@ -69,10 +87,10 @@ def lay_out(pages: DataFrame, archive_bytes: int = ARCHIVE_BYTES, date: str | No
     records = pages.select(dealt.alias("dealt"), F.coalesce("url", F.lit("")).alias("url"), content)
     size = records.agg(F.sum(F.octet_length("content"))).first()[0] or 0
     archive = F.pmod("dealt", F.lit(math.ceil(size / archive_bytes) or 1)).cast("int")
-    before = Window.partitionBy("archive").orderBy("url", "digest").rowsBetween(Window.unboundedPreceding, -1)
-    placed = records.select("url", archive.alias("archive"), F.xxhash64("content").alias("digest"), "content")
-    offset = F.coalesce(F.sum(F.octet_length("content").cast("long")).over(before), F.lit(0))
-    return placed.select("archive", offset.alias("offset"), "content")
+    block = F.pmod(F.xxhash64("dealt"), F.lit(math.ceil(min(size, archive_bytes) / BLOCK_BYTES) or 1))
+    dealt_out = records.select(archive.alias("archive"), block.alias("block"), "url", F.xxhash64("content").alias("digest"), "content")
+    placed = running_total(dealt_out, F.octet_length("content").cast("long"), ["url", "digest"], "offset")
+    return placed.select("archive", "offset", "content")
 
 
 def write_archives(records: DataFrame, path: str) -> None:
@@ -100,9 +118,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     beyond = F.octet_length("value") - F.octet_length(head) - F.length(F.lit(2 * BREAK)) - named
     value = F.when(beyond == 4, F.regexp_replace("value", r"\r\n\r\n\z", "")).otherwise(F.col("value"))
     rows = rows.withColumn("content", F.concat(F.lit(f"{VERSION}{BREAK}"), value, F.lit(2 * BREAK)))
-    before = Window.partitionBy("archive").orderBy("block", "row").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.coalesce(F.sum(F.octet_length("content").cast("long")).over(before), F.lit(0))
-    return rows.select("archive", offset.alias("offset"), "content")
+    placed = running_total(rows.drop("value"), F.octet_length("content").cast("long"), "row", "offset")
+    return placed.select("archive", "offset", "content")
 
 
 def record_hashes(records: DataFrame) -> DataFrame:
@@ -155,8 +172,9 @@ def _left_over(rows: DataFrame, others: DataFrame, key: str, other_key: str) ->
     nth = lambda k: F.row_number().over(Window.partitionBy("archive", k).orderBy("offset"))
     held = others.select("archive", F.col(other_key).alias(key), nth(other_key).alias("nth"), F.lit(1).alias("matched"))
     placed = rows.withColumn("nth", nth(key)).join(held, ["archive", key, "nth"], "left")
-    before = F.count("matched").over(Window.partitionBy("archive").orderBy("offset"))
-    return placed.withColumn("gap", before).filter("matched is null").select(*rows.columns, "gap")
+    placed = cut_lineage(placed.withColumn("block", F.floor(F.col("offset") / BLOCK_BYTES)))
+    counted = running_total(placed, F.coalesce("matched", F.lit(0)), "offset", "gap")
+    return counted.filter("matched is null").select(*rows.columns, "gap")
 
 
 def audit(ours: DataFrame, theirs: DataFrame) -> DataFrame:

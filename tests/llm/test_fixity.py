@@ -78,3 +78,9 @@ def test_records_have_the_required_fields(spark):
     assert all({"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= set(h) for h in named)
     assert {h["WARC-Date"] for h in named} == {"2026-02-01T10:00:00Z"}
     assert len({UUID(h["WARC-Record-ID"][1:-1]) for h in named}) == len(named) == 8
+
+
+def test_running_totals_over_blocks(spark):
+    rows = [(i % 2, i // 40, i, i * i) for i in range(200)]
+    found = fixity.running_total(spark.createDataFrame(rows, "archive int, block long, at long, size long"), F.col("size"), "at", "before")
+    assert {r.at: r.before for r in found.collect()} == {i: sum(j * j for j in range(i % 2, i, 2)) for i in range(200)}
