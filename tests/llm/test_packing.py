@@ -49,3 +49,25 @@ def test_null_ids_and_empty_tables(spark):
     docs = documents(spark, ["a b", None], ids=[2**60 + 1, None])
     assert {(r.doc_id, r.n_words) for r in packed(docs)} == {(2**60 + 1, 2), (None, 0)}
     assert packed(docs.limit(0)) == []
+
+
+def test_bins_are_those_of_a_plain_search():
+    """Each piece goes where a look at every open bin finds the least room that is enough."""
+    rng = random.Random(8)
+    for per_source in (1, 2):
+        bins, plain = Bins(capacity=50, per_source=per_source), []
+        for _ in range(600):
+            size, source, cluster = rng.randint(1, 30), rng.choice([0, 1, 2, 4]), rng.choice([0, 0, 1, 2, 4])
+            fits = [
+                (room, b)
+                for b, (room, held) in enumerate(plain)
+                if room >= size
+                and (not source or sum(s == source for s, _ in held) < per_source)
+                and (not cluster or all(c != cluster for _, c in held))
+            ]
+            best = min(fits)[1] if fits else len(plain)
+            if not fits:
+                plain.append((50, []))
+            room, held = plain[best]
+            plain[best] = (room - size, [*held, (source, cluster)])
+            assert bins.place(size, source, cluster) == (best, len(held))
