@@ -1,21 +1,37 @@
 """Size checks before broadcasting or inlining a small side into a plan."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Rows above which a lookup side is joined by shuffle instead of broadcast.
-BROADCAST_MAX_ROWS = 1_000_000
+# Rows and bytes above which a lookup side is joined by shuffle instead of broadcast.
+BROADCAST_MAX_ROWS, BROADCAST_MAX_BYTES = 1_000_000, 200 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after proving it holds at most ``max_rows`` rows.
+def row_bytes(df: DataFrame) -> Column:
+    """About the bytes of a row of ``df``: its texts, nested values as JSON, and eight for any other value."""
 
-    The proof is a count limited to ``max_rows + 1`` rows, so checking a large
+    def of(field: T.StructField) -> Column:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            value = F.to_json(F.struct(value))
+        elif not isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            return F.lit(8)
+        return F.coalesce(F.octet_length(value), F.lit(0)) + 8
+
+    return sum((of(field) for field in df.schema), F.lit(0)).cast("long")
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``df`` only after proving it holds at most ``max_rows`` rows and about ``max_bytes`` bytes.
+
+    The proof adds up the sizes of at most ``max_rows + 1`` rows, so checking a large
     side stops early. A side that is too large is returned as is and joined by
     shuffle (AQE may still convert it at run time).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    sizes = df.select(row_bytes(df).alias("size")).limit(max_rows + 1)
+    rows, size = sizes.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

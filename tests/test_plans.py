@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from postscore.operators import inference
 from postscore.operators import scoring as sc
+from postscore.operators.sizing import broadcast_if_small
 from postscore.plans import text_jobs as tj
 from postscore.plans.common import DAY, working_copy, written_copy
 
@@ -30,3 +31,12 @@ def test_model_runs_once_per_row(spark, sf_small):
     updates = sc.score_updates(scored, F.current_timestamp())
     plan = _plan(updates)
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_long_keys_are_not_broadcast(spark):
+    keys = spark.range(1000).select("id", F.repeat(F.lit("ü"), 500).alias("url"), F.array(F.lit("a")).alias("tags"))
+    rows = spark.range(10).withColumn("n", F.lit(1))
+    hinted = lambda **limits: "strategy=broadcast" in rows.join(broadcast_if_small(keys, **limits), "id")._jdf.queryExecution().logical().toString()
+    assert hinted() and hinted(max_bytes=1_100_000)
+    assert not hinted(max_bytes=900_000)
+    assert not hinted(max_rows=999)
