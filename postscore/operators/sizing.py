@@ -22,16 +22,23 @@ def row_bytes(df: DataFrame) -> Column:
     return sum((of(field) for field in df.schema), F.lit(0)).cast("long")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Broadcast ``df`` only after proving it holds at most ``max_rows`` rows and about ``max_bytes`` bytes.
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows and about ``max_bytes`` bytes.
 
-    The proof adds up the sizes of at most ``max_rows + 1`` rows, so checking a large
-    side stops early. A side that is too large is returned as is and joined by
-    shuffle (AQE may still convert it at run time).
+    Adds up the sizes of at most ``max_rows + 1`` rows, so checking a large side stops early.
     """
     sizes = df.select(row_bytes(df).alias("size")).limit(max_rows + 1)
     rows, size = sizes.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
+    return rows <= max_rows and size <= max_bytes
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``df`` only if it is proven small (see ``is_small``).
+
+    A side that is too large is returned as is and joined by shuffle (AQE may still
+    convert it at run time).
+    """
+    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
