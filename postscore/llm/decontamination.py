@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .shared import BROADCAST_MAX_ROWS, ascii_lower, broadcast_if_small, cut_lineage, id_text, text_hash
+from ..operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small, is_small
+from .shared import ascii_lower, cut_lineage, id_text, text_hash
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
@@ -77,7 +78,7 @@ def find_windows(
     prefix = cut_lineage(prefix.select("window_id", "content", "length", "p.offset", "p.shingle", "p.n"))
     # A window with a shingle that no document holds is in no document.
     prefix = prefix.filter("n > 0").drop("n")
-    if prefix.limit(max_broadcast + 1).count() <= max_broadcast:
+    if is_small(prefix, max_broadcast):
         met = _occurrences(tokens, F.broadcast(prefix), lengths, ["id", "text_key", "w"])
     else:
         met = _occurrences(tokens, prefix, lengths, ["id", "text_key"]).join(tokens, ["id", "text_key"])
@@ -106,6 +107,9 @@ def contamination(
         F.greatest(seen["end"], p["start"] + p["length"]).alias("end"),
     )
     n_hit = F.aggregate("places", F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), step)["n"]
+    # A passage may stand in a third of all documents: the list of items goes to them, or is at least written out,
+    # so that Spark can split them.
+    of_items = broadcast_if_small(cut_lineage(of_items))
     by_item = found.select("id", "text_key", "window_id").distinct().join(of_items, "window_id")
     by_item = by_item.groupBy("id", "text_key").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
     return by_place.select("id", "text_key", n_hit.alias("n_hit")).join(by_item, ["id", "text_key"])

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .shared import held_out, sample_by_class
+from .shared import held_out, sample_by_class, texts_within
 
 UNKNOWN = "und"
 BUCKETS = 1 << 18
@@ -189,7 +189,7 @@ def fit(docs: DataFrame, per_language: int = TRAIN_DOCS) -> Model:
     known = docs.filter(~held_out(F.col("doc_id")) & F.col("lang").isNotNull())
     ids = sample_by_class(known.select("doc_id", "lang"), "lang", per_language).select("doc_id").distinct()
     rows = known.join(F.broadcast(ids), "doc_id", "left_semi").filter("text is not null").select("text", "lang")
-    sample = rows.toPandas()
+    sample = texts_within(rows, "lang").toPandas()
     sample = sample.sort_values(["lang", "text"])  # the order in which tasks end must not matter
     return train(sample.text.tolist(), sample.lang.tolist())
 

@@ -10,7 +10,8 @@ its lines.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .shared import BROADCAST_MAX_ROWS, broadcast_if_small, cut_lineage, text_hash
+from ..operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small
+from .shared import cut_lineage, text_hash
 from .simhash_dedup import near_duplicate_groups
 
 MAX_SHARE = 0.01
@@ -41,10 +42,11 @@ def boilerplate_lines(docs: DataFrame, max_share: float = MAX_SHARE, min_pages:
     every = F.concat(F.array(F.lit(None).cast("long")), F.coalesce("lines", F.array()))
     held = pages.select("site", F.coalesce("first", "page").alias("page"), F.explode(every).alias("line"))
     counts = held.distinct().groupBy("site", "line").agg(F.count("*").alias("n"))
-    total = counts.filter("line is null").select("site", F.col("n").alias("pages"))
-    common = counts.filter(F.col("line").isNotNull() & (F.col("n") >= min_pages))
+    counts = cut_lineage(counts.filter(F.col("line").isNull() | (F.col("n") >= min_pages)))
+    total = counts.filter("line is null").select(F.col("site").alias("_site"), F.col("n").alias("pages"))
+    common = counts.filter("line is not null")
     return (
-        common.join(total.withColumnRenamed("site", "_site"), F.col("site").eqNullSafe(F.col("_site")))
+        common.join(broadcast_if_small(total), F.col("site").eqNullSafe(F.col("_site")))
         .filter(F.col("n") > F.col("pages") * max_share)
         .groupBy("site")
         .agg(F.collect_list("line").alias("lines"))

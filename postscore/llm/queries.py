@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.sizing import broadcast_if_small
 from . import (
     decontamination,
     exact_dedup,
@@ -17,7 +18,7 @@ from . import (
     toxicity,
     whitening,
 )
-from .shared import broadcast_if_small, cut_lineage, held_out, id_text, read_table, text_hash
+from .shared import cut_lineage, held_out, id_text, read_table, text_hash
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

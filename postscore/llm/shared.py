@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: table reading, text keys, checked broadcasts, samples."""
+"""Helpers shared by the corpus operators: table reading, text keys, samples."""
 
 from collections.abc import Callable
 
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ..workspace import checkpoint_base
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-# Largest lookup side that is broadcast; a larger one is joined by shuffle.
-BROADCAST_MAX_ROWS = 1_000_000
+# Bytes of text that a model learns from, for each class.
+SAMPLE_BYTES = 32 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,14 +47,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` if a count stopped at ``max_rows + 1`` proves it small, else leave the join to shuffle.
-
-    Meant for rows of bounded width, such as hashes and ids.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def held_out(doc_id: Column) -> Column:
     """True for the quarter of documents that models never learn from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
@@ -71,3 +63,17 @@ def sample_by_class(ids: DataFrame, label: str, per_class: int) -> DataFrame:
     few = ids.join(F.broadcast(sizes), label).filter(share * F.col("_size") <= 2 * per_class)
     order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
     return few.withColumn("_place", F.row_number().over(order)).filter(F.col("_place") <= per_class).drop("_place", "_size")
+
+
+def texts_within(rows: DataFrame, label: str, max_bytes: int = SAMPLE_BYTES) -> DataFrame:
+    """The rows of a sample (``label``, text, ...) that a single machine can learn from.
+
+    If the texts of a class have more than ``max_bytes`` bytes together, its longest are left out whole;
+    none is left if even the shortest has more.
+    Only sizes are compared, so no task holds the texts of a class.
+    """
+    rows = cut_lineage(rows.withColumn("_size", F.octet_length("text").cast("long")))
+    sizes = rows.groupBy(label, "_size").agg(F.sum("_size").alias("_bytes"))
+    upto = F.sum("_bytes").over(Window.partitionBy(label).orderBy("_size"))
+    longest = sizes.withColumn("_upto", upto).filter(F.col("_upto") <= max_bytes).groupBy(label).agg(F.max("_size").alias("_longest"))
+    return rows.join(F.broadcast(longest), label).filter("_size <= _longest").drop("_size", "_longest")

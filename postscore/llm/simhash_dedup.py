@@ -269,7 +269,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     nodes = connected_components(near_links(prints, max_distance))
     joined = prints.join(nodes, prints.fingerprint == nodes.node, "left")
     joined = joined.select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    least = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    # Written out, so that Spark can split a group with many of the fingerprints over several tasks.
+    least = cut_lineage(joined.groupBy("component").agg(F.min("first_id").alias("component_id")))
     return rows.join(joined.join(least, "component").select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", "text_key", "fingerprint", "component_id"
     )

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import simhash_dedup
-from .shared import held_out, sample_by_class
+from .shared import held_out, sample_by_class, texts_within
 
 # Bound of the examples to learn from: documents of each class.
 EXAMPLES = 2000
@@ -208,7 +208,8 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Index:
     total = {r.toxic: r["count"] for r in marked.groupBy("toxic").count().collect()}
     chosen = sample_by_class(marked, "toxic", examples)
     rows = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(chosen), "doc_id")
-    rows = rows.select(F.col("doc_id").cast("string").alias("id"), "text", "toxic").limit(4 * examples).toPandas()
+    rows = rows.select(F.col("doc_id").cast("string").alias("id"), "text", "toxic").limit(4 * examples)
+    rows = texts_within(rows, "toxic").toPandas()
     rows = rows.sort_values(["id", "text"])
     n_bad, n_good = max(1, (rows.toxic == 1).sum()), max(1, (rows.toxic == 0).sum())
     odds = (total.get(0, 0) / n_good) / max(total.get(1, 0) / n_bad, 1e-9) if total.get(1) else 1.0
