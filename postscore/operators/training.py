@@ -1,20 +1,21 @@
 """A text classifier trained with MLlib, standing in for an externally fine-tuned model.
 
-Pipeline: Unicode word tokens (lower case) and word bigrams, counts of those that
-several texts hold, IDF weighting and a logistic regression. Everything runs as
-distributed MLlib stages; the model is saved and loaded as a ``PipelineModel``.
+Unicode word tokens (lower case) and word bigrams, counts of those that several
+texts hold, IDF weighting and a logistic regression. Everything runs as
+distributed stages; the model is saved and loaded as a ``PipelineModel``.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import IDF, CountVectorizer, NGram, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import IDF, CountVectorizer, NGram, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.scores import THRESHOLD, label
 from ..functions.text import combine_text
+from .sizing import deal_out
 
 HOLDOUT_MODULUS = 5
 TEXT = "combined_text"
@@ -30,31 +31,56 @@ def labelled_rows(labels: DataFrame) -> DataFrame:
     )
 
 
-def build_pipeline(min_texts: int = 5, max_terms: int = 1 << 20, reg: float = 0.3, max_iter: int = 40) -> Pipeline:
-    """Word and bigram counts, IDF and L2-regularized logistic regression.
+def term_stages() -> list[Transformer]:
+    """Split a text into its words and bigrams, in one column ``_terms``; only bigrams hold a space."""
+    words = RegexTokenizer(inputCol=TEXT, outputCol="_words", pattern="[^\\p{L}\\p{N}_]+", gaps=True,
+                           toLowercase=True, minTokenLength=1)
+    bigrams = NGram(n=2, inputCol="_words", outputCol="_bigrams")
+    return [words, bigrams, SQLTransformer(statement="SELECT *, concat(_words, _bigrams) AS _terms FROM __THIS__")]
+
+
+def frequent_terms(texts: DataFrame, min_texts: int, max_terms: int) -> DataFrame:
+    """The words and the bigrams that at least ``min_texts`` texts hold, one a row, as ``_terms``.
+
+    Of each kind the ``max_terms`` that most texts hold, equal ones in the order
+    of the alphabet.
+    """
+    held = texts.select(F.explode(F.array_distinct("_terms")).alias("term")).groupBy("term").agg(F.count("*").alias("texts"))
+    frequent = held.where(F.col("texts") >= min_texts).checkpoint(eager=True)
+    is_bigram = F.contains("term", F.lit(" "))
+    most = [frequent.where(kind).orderBy(F.desc("texts"), "term").limit(max_terms) for kind in (~is_bigram, is_bigram)]
+    return most[0].union(most[1]).select(F.array("term").alias("_terms"))
+
+
+def fit(labels: DataFrame, min_texts: int = 5, max_terms: int = 1 << 20, reg: float = 0.3, max_iter: int = 40) -> PipelineModel:
+    """Fit word and bigram counts, IDF and L2-regularized logistic regression on the labelled rows that are not held out.
 
     The features are the words and the bigrams that at least ``min_texts`` texts
     hold, so their number follows from the vocabulary and no two share a place.
     ``max_terms`` of each kind, the most frequent, bound the memory of a model.
+
+    Words and bigrams are counted into one vector. Joining two with a
+    ``VectorAssembler`` would name every feature in the column's metadata, which
+    goes to each task of each iteration.
     """
-    words = RegexTokenizer(inputCol=TEXT, outputCol="_words", pattern="[^\\p{L}\\p{N}_]+", gaps=True,
-                           toLowercase=True, minTokenLength=1)
-    bigrams = NGram(n=2, inputCol="_words", outputCol="_bigrams")
-    tf1 = CountVectorizer(inputCol="_words", outputCol="_tf1", minDF=min_texts, vocabSize=max_terms)
-    tf2 = CountVectorizer(inputCol="_bigrams", outputCol="_tf2", minDF=min_texts, vocabSize=max_terms)
-    assembled = VectorAssembler(inputCols=["_tf1", "_tf2"], outputCol="_tf")
-    idf = IDF(inputCol="_tf", outputCol="features", minDocFreq=1)
-    lr = LogisticRegression(
-        featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0, maxIter=max_iter,
-        standardization=False, aggregationDepth=3,
+    train = labelled_rows(labels).where(~F.col("holdout")).select(F.col("label").cast("double").alias("label"), TEXT)
+    terms = PipelineModel(term_stages())
+    texts = terms.transform(deal_out(train)).select("label", "_terms")
+    # Fitted on the chosen terms alone, so it keeps each of them.
+    counter = CountVectorizer(inputCol="_terms", outputCol="_tf", vocabSize=2 * max_terms).fit(
+        frequent_terms(texts, min_texts, max_terms)
     )
-    return Pipeline(stages=[words, bigrams, tf1, tf2, assembled, idf, lr])
-
-
-def fit(labels: DataFrame, **params) -> PipelineModel:
-    """Fit on the labelled rows that are not held out."""
-    train = labelled_rows(labels).where(~F.col("holdout")).withColumn("label", F.col("label").cast("double"))
-    return build_pipeline(**params).fit(train)
+    counts = counter.transform(texts).select("label", "_tf").persist()
+    try:
+        idf = IDF(inputCol="_tf", outputCol="features", minDocFreq=1).fit(counts)
+        # Each block of rows adds a whole gradient, so with many features blocks should be few.
+        lr = LogisticRegression(
+            featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0, maxIter=max_iter,
+            standardization=False, aggregationDepth=3, maxBlockSizeInMB=16.0,
+        ).fit(idf.transform(counts))
+    finally:
+        counts.unpersist()
+    return PipelineModel([*terms.stages, counter, idf, lr])
 
 
 def predict(model: PipelineModel, rows: DataFrame, text_col: str = TEXT, threshold: float = THRESHOLD) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from postscore.operators import training as tr
+from postscore.operators.sizing import deal_out
 from postscore.plans.common import table
 
 
@@ -32,3 +33,34 @@ def test_holdout_auc_meets_the_bar(spark, data_root):
     elif report.rows >= 250:
         assert report.auc >= 0.65
     assert 0.0 <= report.accuracy <= 1.0
+
+
+def _labels(spark, texts):
+    """Made-up labelled posts; ids from 1, so that every fifth is held out."""
+    rows = [(i, text, None, i % 2) for i, text in enumerate(texts, 1)]
+    return spark.createDataFrame(rows, "sample_id long, title string, text string, label int")
+
+
+def test_columns_do_not_name_each_feature(spark, sf_small):
+    """Names of features would go to every task of every iteration, more of them with each new word pair."""
+    labels = table(spark, sf_small, "fake_labels")
+    model = tr.fit(labels, max_iter=1)
+    assert model.stages[-1].numFeatures > 100
+    out = model.transform(tr.labelled_rows(labels))
+    assert all(len(str(field.metadata)) < 500 for field in out.schema)
+
+
+def test_terms_of_several_texts_are_features(spark):
+    texts = spark.createDataFrame(
+        [(["b", "a", "a", "b a", "a a"],), (["a", "b", "c", "a b"],), (["c", "b", "a", "b a", "c b"],), (["c", "d"],)], "_terms array<string>"
+    )
+    chosen = lambda *bounds: sorted(r[0][0] for r in tr.frequent_terms(texts, *bounds).collect())
+    assert chosen(2, 10) == ["a", "b", "b a", "c"]
+    assert chosen(3, 10) == ["a", "b", "c"]
+    assert chosen(1, 2) == ["a", "a a", "b", "b a"]
+
+
+def test_rows_of_one_partition_are_dealt_out(spark):
+    lopsided = spark.range(0, 800, 1, 1).union(spark.range(0, 0, 1, 7))
+    sizes = [r["count"] for r in deal_out(lopsided).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 800 and max(sizes) <= 200
