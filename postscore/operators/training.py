@@ -86,7 +86,7 @@ def fit(labels: DataFrame, min_texts: int = 5, max_terms: int = 1 << 20, reg: fl
 def predict(model: PipelineModel, rows: DataFrame, text_col: str = TEXT, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``prob`` (probability of fake) and ``prediction`` (Fake/True) for each row."""
     renamed = rows if text_col == TEXT else rows.withColumn(TEXT, F.col(text_col))
-    out = model.transform(renamed)
+    out = model.transform(deal_out(renamed))
     out = out.withColumn("prob", vector_to_array(F.col("probability")).getItem(1))
     drop = [c for c in out.columns if c.startswith("_") or c in ("features", "rawPrediction", "probability")]
     # MLlib also writes a numeric "prediction"; it is replaced by the Fake/True label.

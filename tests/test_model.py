@@ -64,3 +64,10 @@ def test_rows_of_one_partition_are_dealt_out(spark):
     lopsided = spark.range(0, 800, 1, 1).union(spark.range(0, 0, 1, 7))
     sizes = [r["count"] for r in deal_out(lopsided).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 800 and max(sizes) <= 200
+
+
+def test_rows_to_score_are_dealt_out(spark):
+    """A file with one row group is read by one task; the model runs on all cores."""
+    labels = _labels(spark, ["good news today", "bad news today"] * 20)
+    scores = tr.predict(tr.fit(labels, max_iter=2), tr.labelled_rows(labels).coalesce(1))
+    assert scores.select(F.spark_partition_id()).distinct().count() >= spark.sparkContext.defaultParallelism
