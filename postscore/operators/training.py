@@ -43,10 +43,12 @@ def frequent_terms(texts: DataFrame, min_texts: int, max_terms: int) -> DataFram
     """The words and the bigrams that at least ``min_texts`` texts hold, one a row, as ``_terms``.
 
     Of each kind the ``max_terms`` that most texts hold, equal ones in the order
-    of the alphabet.
+    of the alphabet. Where no term is in so many texts, as in a small set, all count.
     """
     held = texts.select(F.explode(F.array_distinct("_terms")).alias("term")).groupBy("term").agg(F.count("*").alias("texts"))
     frequent = held.where(F.col("texts") >= min_texts).checkpoint(eager=True)
+    if frequent.isEmpty():
+        frequent = held
     is_bigram = F.contains("term", F.lit(" "))
     most = [frequent.where(kind).orderBy(F.desc("texts"), "term").limit(max_terms) for kind in (~is_bigram, is_bigram)]
     return most[0].union(most[1]).select(F.array("term").alias("_terms"))

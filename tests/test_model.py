@@ -71,3 +71,10 @@ def test_rows_to_score_are_dealt_out(spark):
     labels = _labels(spark, ["good news today", "bad news today"] * 20)
     scores = tr.predict(tr.fit(labels, max_iter=2), tr.labelled_rows(labels).coalesce(1))
     assert scores.select(F.spark_partition_id()).distinct().count() >= spark.sparkContext.defaultParallelism
+
+
+def test_small_set_without_frequent_terms(spark):
+    """No word is in five texts, so each word counts."""
+    labels = _labels(spark, ["one two", "three four", "five six", "seven eight", "one six", "nine ten"])
+    rows = tr.holdout_scores(tr.fit(labels, max_iter=5), labels).collect()
+    assert [r.sample_id for r in rows] == [5] and 0.0 <= rows[0].prob <= 1.0
