sink_message_stream: publish messages without shuffling their values

Symptom: Publishing a sweep moved every message through two shuffles, one to find repeated values and one to number the messages of each partition.
Evidence: With 15.4 MB of listings, sink_message_stream wrote and read 79 MB of shuffle data for 14,937 messages, about 14 MB of it after the messages were complete.
Fix: Repeats and values sent before are found by digest and row number alone. Each task numbers its own sorted rows, and small counts per task and partition give the offsets. Values are shuffled only when more messages are repeats than may be broadcast, as after a large interrupted sweep.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 290 -> 331 s, shuffle 0.81 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.46 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 138 -> 105 MB; at 6 GB of input CPU 680 -> 591 s, shuffle 5.43 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 3.06 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 1 GB of input CPU 314 -> 302 s, shuffle 0.81 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.46 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 138 -> 105 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from ..operators.sizing import broadcast_if_small
 from ..schemas import MESSAGE
 from ..workspace import path_exists
 
@@ -98,56 +99,56 @@ def publish(messages: DataFrame, path: str, topic: str, partitions: int = 3, aft
     hash of the value; offsets continue each partition's log, dense and
     increasing in send order. Returns the rows written.
     """
-    spark = messages.sparkSession
-    values = messages.select("value").where(F.col("value").isNotNull())
-    digest = F.sha2(F.col("value"), 256)
-    existing = _existing(spark, path)
-    if existing is not None:
-        recent = existing if after is None else after_offsets(existing, after)
-        sent = recent.select(digest.alias("digest"))
-        values = values.withColumn("digest", digest).join(sent, "digest", "left_anti")
-        # Only the two position columns are read to continue each partition's log.
-        base = existing.groupBy("partition").agg((F.max("offset") + 1).alias("base"))
-    else:
-        values = values.withColumn("digest", digest)
-        base = None
-    values = values.dropDuplicates(["digest"]).withColumn(
-        "partition", F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int")
-    )
-    values = values.checkpoint(eager=True)
-    # Dense offsets per partition without funnelling a partition into one task:
-    # count rows per (topic partition, task), prefix-sum those small counts, then
-    # number rows inside each task.
-    values = values.withColumn("_task", F.spark_partition_id()).withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_task", "partition").orderBy("digest")) - 1
-    )
-    counts = values.groupBy("partition", "_task").agg(F.count(F.lit(1)).alias("_n"))
-    counts = counts.withColumn(
-        "_before",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
+    existing = _existing(messages.sparkSession, path)
+    recent = existing if existing is None or after is None else after_offsets(existing, after)
+    values = unsent(messages.select("value").where(F.col("value").isNotNull()), recent).select(
+        "value",
+        F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int").alias("partition"),
+        F.current_timestamp().alias("timestamp"),
     )
+    # Dense offsets per partition without funnelling a partition into one task, or moving
+    # a value: each task numbers its rows, sorted by topic partition. The counts per
+    # (topic partition, task) then tell where each task's part of a log begins.
+    values = values.sortWithinPartitions("partition").withColumn("_row", F.monotonically_increasing_id())
+    values = values.withColumn("_task", F.spark_partition_id()).checkpoint(eager=True)
+    counts = values.groupBy("partition", "_task").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_start"))
+    earlier = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     out = values.join(F.broadcast(counts.drop("_n")), ["partition", "_task"])
-    if base is not None:
+    if existing is not None:
+        # Only the two position columns are read to continue each partition's log.
+        base = existing.groupBy("partition").agg((F.max("offset") + 1).alias("base")).checkpoint(eager=True)
         out = out.join(F.broadcast(base), "partition", "left")
     else:
         out = out.withColumn("base", F.lit(None).cast("long"))
     out = out.select(
         F.lit(topic).alias("topic"),
         F.col("partition"),
-        (F.coalesce(F.col("base"), F.lit(0)) + F.col("_before") + F.col("_local")).cast("long").alias("offset"),
-        F.current_timestamp().alias("timestamp"),
+        (F.coalesce(F.col("base"), F.lit(0)) + F.col("_before") + F.col("_row") - F.col("_start")).alias("offset"),
+        F.col("timestamp"),
         F.lit(None).cast("binary").alias("key"),
         F.col("value"),
     )
-    out = out.checkpoint(eager=True)
     out.write.mode("append").parquet(path)
     return out
 
 
+def unsent(values: DataFrame, sent: DataFrame | None) -> DataFrame:
+    """Each value of ``values`` once, without those in ``sent``.
+
+    Only digests are compared across tasks. Repeats are rare unless a sweep was
+    interrupted, so the values themselves mostly stay where they are.
+    """
+    digest = F.sha2(F.col("value"), 256).alias("digest")
+    values = values.select("value", digest, F.monotonically_increasing_id().alias("_row")).checkpoint(eager=True)
+    rows = values.select("digest", "_row")
+    if sent is not None:
+        rows = rows.union(sent.select(digest, F.lit(-1).cast("long")))  # before every new row
+    found = rows.groupBy("digest").agg(F.min("_row").alias("_first"), F.max("_row").alias("_last"))
+    repeated = found.where(F.col("_first") < F.col("_last")).drop("_last").checkpoint(eager=True)
+    kept = values.join(broadcast_if_small(repeated), "digest", "left")
+    return kept.where(F.col("_first").isNull() | (F.col("_first") == F.col("_row"))).select("value")
+
+
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
     return read_messages(spark, path) if path_exists(spark, path) else None

@@ -1,4 +1,7 @@
-"""Physical plans: one day's scan prunes partitions, text jobs stay in the JVM, the model runs once."""
+"""Physical plans: one day's scan prunes partitions, text jobs stay in the JVM, the model runs once,
+shuffles leave out what they need not move."""
+
+import re
 
 from pyspark.sql import functions as F
 
@@ -7,12 +10,19 @@ from postscore.operators import scoring as sc
 from postscore.operators.sizing import broadcast_if_small
 from postscore.plans import text_jobs as tj
 from postscore.plans.common import DAY, working_copy, written_copy
+from postscore.sources import topic as tp
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _shuffled(df) -> list[set[str]]:
+    """The columns that each shuffle of a plan moves."""
+    text = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#", found)) for found in re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", text)]
+
+
 def test_day_scan_prunes_partitions(spark, sf_small):
     t = written_copy(spark, sf_small, "plan-prune")
     plan = _plan(sc.scan_day(t.read(), DAY))
@@ -40,3 +50,14 @@ def test_long_keys_are_not_broadcast(spark):
     assert hinted() and hinted(max_bytes=1_100_000)
     assert not hinted(max_bytes=900_000)
     assert not hinted(max_rows=999)
+
+
+def test_publishing_shuffles_no_values(spark, tmp_path, monkeypatch):
+    messages = spark.range(100).select(F.encode(F.concat(F.lit("message "), "id"), "utf-8").alias("value"))
+    frame, steps = type(messages), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *args, **options: steps.append(df) or checkpoint(df, *args, **options))
+    for _ in range(2):
+        steps.append(tp.publish(messages, str(tmp_path / "topic"), "posts"))
+    moved = [columns for df in steps for columns in _shuffled(df)]
+    assert moved and not any("value" in columns for columns in moved)

@@ -95,3 +95,22 @@ def test_sweep_rerun_and_interrupted_sweep_publish_nothing_twice(spark, sf_small
     sent = tp.read_messages(spark, topic_dir)
     assert sent.count() == first == sent.select("value").distinct().count()
     assert sent.groupBy("partition", "offset").count().where("count > 1").count() == 0
+
+
+def test_publish_sends_each_value_once_with_dense_offsets(spark, tmp_path):
+    from postscore.sources import topic as tp
+
+    path = str(tmp_path / "topic")
+    rows = lambda *values: spark.createDataFrame([(v if v is None else v.encode(),) for v in values], "value binary").repartition(3)
+    tp.publish(rows("a", "b", "b", None, "", *"cdefgh"), path, "posts")
+    sent = tp.publish(rows("b", "x", "x", "y", "", None, "a"), path, "posts")
+    assert sorted(bytes(r.value) for r in sent.collect()) == [b"x", b"y"]
+    assert tp.publish(rows("x", "a"), path, "posts").count() == 0
+    assert tp.publish(rows(), path, "posts").count() == 0
+    log = tp.read_messages(spark, path).collect()
+    assert sorted(bytes(r.value) for r in log) == sorted([b"", *(c.encode() for c in "abcdefghxy")])
+    for part in {r.partition for r in log}:
+        offsets = {bytes(r.value): r.offset for r in log if r.partition == part}
+        assert sorted(offsets.values()) == list(range(len(offsets)))
+        new = [offsets[v] for v in offsets if v in (b"x", b"y")]
+        assert not new or min(new) == len(offsets) - len(new)
