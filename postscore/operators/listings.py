produce_post_messages: choose posts first, then fetch their texts

Symptom: The producer shuffled the full text of every listed post to rank it within its poll, and again to find its first sighting, though most polls list the same posts again.
Evidence: With 15.4 MB of listings, produce_post_messages wrote and read 79 MB of shuffle data for 14,937 messages; 65 MB of it went into these two steps.
Fix: Listings are ranked, reduced and checked against the sent ids with a version number in place of their texts. Each version's texts are combined within a task, shuffled once and joined to the chosen posts. Where one poll lists a post in several versions, the texts stay in those rows, because they decide the order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 297 -> 338 s, shuffle 0.81 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.40 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 138 -> 105 MB; at 6 GB of input CPU 652 -> 630 s, shuffle 5.43 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 2.68 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 1 GB of input CPU 290 -> 326 s, shuffle 0.81 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.40 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 138 -> 105 MB.

@@ -12,6 +12,8 @@ LISTING_COLUMNS = LISTING.fieldNames()
 # the version with fewer comments, then the lower score. The remaining columns
 # only make the choice deterministic.
 SIGHTING_ORDER = ["polled_at", "poll_id", "num_comments", "score"]
+# What a post says; most polls list it again unchanged.
+CONTENT = ["title", "selftext", "author", "url"]
 
 
 def allowed_subreddits(communities: DataFrame) -> DataFrame:
@@ -40,25 +42,54 @@ def newest_per_subreddit(listings: DataFrame, k: int = 10) -> DataFrame:
     return ranked.dropDuplicates().withColumn("rank", F.col("rank").cast("int"))
 
 
-def sighting() -> Column:
-    """A listing as a struct whose smallest value is the earliest sighting."""
+def without_content(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``listings`` with a ``version`` in place of their content, and the content of each version.
+
+    Steps that only choose among listings then move short rows; ``with_content`` completes the
+    chosen ones. A post that one poll lists with several contents keeps them in that poll,
+    because there they decide the order.
+    """
+    # A null is told apart from its neighbours by the flag before it, a missing id from an empty one by the last flag.
+    content = [part for c in CONTENT for part in (F.isnull(c), F.col(c))]
+    versions = listings.withColumn("version", F.xxhash64(*content, F.isnull("id")))
+    poll = F.struct("id", "poll_id").alias("_poll")
+    found = versions.groupBy(poll).agg(F.min("version").alias("least"), F.max("version").alias("most"))
+    several = found.where(F.col("least") < F.col("most")).select("_poll", F.lit(True).alias("_several")).checkpoint()
+    marked = versions.withColumn("_poll", poll).join(broadcast_if_small(several), "_poll", "left")
+    short = marked.withColumns({c: F.when(F.col("_several"), F.col(c)) for c in CONTENT}).select(*versions.columns)
+    return short, versions.groupBy(_post(), "version").agg(*[F.first(c).alias(c) for c in CONTENT])
+
+
+def with_content(listings: DataFrame, contents: DataFrame) -> DataFrame:
+    """Rows of ``without_content`` with their content again."""
+    chosen = listings.withColumn("_post", _post()).drop(*CONTENT)
+    return chosen.join(contents, ["_post", "version"]).select(*LISTING_COLUMNS)
+
+
+def _post() -> Column:
+    """The id as a key that is never null, so that posts without one find their content too."""
+    return F.coalesce("id", F.lit("")).alias("_post")
+
+
+def sighting(*keep: str) -> Column:
+    """A listing as a struct whose smallest value is the earliest sighting; then the columns to ``keep``."""
     rest = [c for c in LISTING_COLUMNS if c not in SIGHTING_ORDER]
-    return F.struct(*[F.col(c) for c in SIGHTING_ORDER + rest])
+    return F.struct(*[F.col(c) for c in [*SIGHTING_ORDER, *rest, *keep]])
 
 
-def first_sighting(listings: DataFrame) -> DataFrame:
-    """One row per id: its earliest listing (see ``SIGHTING_ORDER``).
+def first_sighting(listings: DataFrame, *keep: str) -> DataFrame:
+    """One row per id: its earliest listing (see ``SIGHTING_ORDER``), with the columns to ``keep``.
 
     ``min`` over a struct is a partial aggregate, so a post listed in thousands
     of polls is reduced inside each task before the shuffle.
     """
-    firsts = listings.groupBy("id").agg(F.min(sighting()).alias("_first"))
-    return from_sighting(firsts)
+    firsts = listings.groupBy("id").agg(F.min(sighting(*keep)).alias("_first"))
+    return from_sighting(firsts, *keep)
 
 
-def from_sighting(firsts: DataFrame) -> DataFrame:
-    """Listing columns of rows (id, _first), where ``_first`` is a ``sighting``."""
-    return firsts.select(*[F.col("_first").getField(c).alias(c) if c != "id" else F.col("id") for c in LISTING_COLUMNS])
+def from_sighting(firsts: DataFrame, *keep: str) -> DataFrame:
+    """Listing columns of rows (id, _first), where ``_first`` is a ``sighting``; then the columns to ``keep``."""
+    return firsts.select(*[F.col("_first").getField(c).alias(c) if c != "id" else F.col("id") for c in [*LISTING_COLUMNS, *keep]])
 
 
 def drop_seen(listings: DataFrame, seen_ids: DataFrame) -> DataFrame:
@@ -68,12 +99,12 @@ def drop_seen(listings: DataFrame, seen_ids: DataFrame) -> DataFrame:
     )
 
 
-def anti_join_seen(listings: DataFrame, seen_ids: DataFrame) -> DataFrame:
-    """Listings of ids not yet sent, one row per id from its earliest poll.
+def anti_join_seen(listings: DataFrame, seen_ids: DataFrame, *keep: str) -> DataFrame:
+    """Listings of ids not yet sent, one row per id from its earliest poll, with the columns to ``keep``.
 
     Listings are reduced first, so a post shown in thousands of polls is joined once.
     """
-    return drop_seen(first_sighting(listings), seen_ids)
+    return drop_seen(first_sighting(listings, *keep), seen_ids)
 
 
 def project_post_message(listings: DataFrame, *keep: str) -> DataFrame:

@@ -29,10 +29,12 @@ def new_messages(listings: DataFrame, communities: DataFrame, seen_ids: DataFram
 
     Allow-list, then the newest ``k`` per (poll, subreddit) as the listing call
     returns them, then drop ids already sent and keep each id's first sighting.
+    Texts are put aside meanwhile, as most listings repeat those of an earlier poll.
     """
     allowed = ls.allowed_subreddits(communities)
-    newest = ls.newest_per_subreddit(ls.filter_subreddits(listings, allowed), k).drop("rank")
-    first = ls.anti_join_seen(newest, seen_ids)
+    listed, contents = ls.without_content(ls.filter_subreddits(listings, allowed))
+    newest = ls.newest_per_subreddit(listed, k).drop("rank")
+    first = ls.with_content(ls.anti_join_seen(newest, seen_ids, "version"), contents)
     return ls.project_post_message(first).withColumn("value", encode(*SENT))
 
 

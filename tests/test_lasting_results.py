@@ -104,6 +104,38 @@ def test_fields_of_produced_messages(spark):
     }
 
 
+def odd_listings():
+    """Repeated rows, null and empty texts, null keys, and posts that one poll lists in several versions."""
+    texts, rows = [None, "", "a", "b"], []
+    for n in range(400):
+        rows.append(listing(
+            n % 7, poll=n % 5, subreddit=["news", "local", "closed"][n % 3], title=texts[n // 3 % 4], selftext=texts[n // 7 % 4], author=texts[n // 11 % 4],
+            url=texts[n // 13 % 4], score=n // 17 % 2, num_comments=n // 19 % 2, created_utc=1772360000.0 + n % 2,
+        ))
+    rows += rows[::9] + [listing(i, id=missing, title=f"Title {i % 2}") for i in range(4) for missing in (None, "")] + [listing(8, poll_id=None, title=t) for t in texts]
+    return [*rows, listing(9, polled_at=None, created_utc=None, score=None)]
+
+
+def test_messages_are_those_chosen_among_whole_listings(spark):
+    communities = spark.createDataFrame([("news", True), ("local", True), ("closed", False)], "subreddit string, allowed boolean")
+    listings, seen = spark.createDataFrame(odd_listings(), LISTING).repartition(4), spark.createDataFrame([("id3", NOON)], SEEN_ID)
+    for k in (1, 2, 5, 100):
+        newest = ls.newest_per_subreddit(ls.filter_subreddits(listings, ls.allowed_subreddits(communities)), k).drop("rank")
+        whole = ls.project_post_message(ls.anti_join_seen(newest, seen))
+        sent = pr.new_messages(listings, communities, seen, k).drop("value")
+        assert sorted(map(repr, sent.collect())) == sorted(map(repr, whole.collect())) and sent.columns == whole.columns
+    assert pr.new_messages(listings.limit(0), communities, seen).count() == 0
+
+
+def test_texts_are_put_aside_unless_a_poll_has_several_versions(spark):
+    rows = [listing(1), listing(1, poll=2), listing(1, poll=3, selftext=None), listing(2, title="Old"), listing(2, title="New"), listing(2, poll=2, title="New")]
+    short, contents = ls.without_content(spark.createDataFrame(rows, LISTING))
+    assert sorted((r.id, r.poll_id, r.title) for r in short.collect() if any(r[c] is not None for c in ls.CONTENT)) == [("id2", 1, "New"), ("id2", 1, "Old")]
+    assert contents.count() == 4
+    assert sorted(map(tuple, ls.with_content(short, contents).collect()), key=repr) == sorted(
+        map(tuple, spark.createDataFrame(rows, LISTING).collect()), key=repr)
+
+
 def test_encoded_posts_hold_their_fields_nulls_included(spark, sf_small):
     shaped = {(r.id, r.poll_id): r for r in ls.project_post_message(table(spark, sf_small, "post_listings").limit(300), "poll_id").collect()}
     got = listing_jobs.json_encode_posts(spark, sf_small)

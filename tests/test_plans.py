@@ -6,10 +6,11 @@ import re
 from pyspark.sql import functions as F
 
 from postscore.operators import inference
+from postscore.operators import listings as ls
 from postscore.operators import scoring as sc
 from postscore.operators.sizing import broadcast_if_small
 from postscore.plans import text_jobs as tj
-from postscore.plans.common import DAY, working_copy, written_copy
+from postscore.plans.common import DAY, table, working_copy, written_copy
 from postscore.sources import topic as tp
 
 
@@ -61,3 +62,9 @@ def test_publishing_shuffles_no_values(spark, tmp_path, monkeypatch):
         steps.append(tp.publish(messages, str(tmp_path / "topic"), "posts"))
     moved = [columns for df in steps for columns in _shuffled(df)]
     assert moved and not any("value" in columns for columns in moved)
+
+
+def test_contents_are_shuffled_once(spark, sf_small):
+    short, contents = ls.without_content(table(spark, sf_small, "post_listings"))
+    moved = _shuffled(ls.with_content(ls.first_sighting(short, "version"), contents.hint("merge")))
+    assert len([columns for columns in moved if columns & {"first", *ls.CONTENT}]) == 1
