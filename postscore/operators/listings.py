@@ -29,8 +29,8 @@ def filter_subreddits(listings: DataFrame, allowed: DataFrame) -> DataFrame:
 def newest_per_subreddit(listings: DataFrame, k: int = 10) -> DataFrame:
     """The newest ``k`` posts of each (poll_id, subreddit), with their rank.
 
-    Exact duplicate rows share a dense rank and collapse afterwards, so they
-    count once. Spark applies the ``rank <= k`` limit inside each task before the
+    Exact duplicate rows share a dense rank and stand next to each other, so they
+    count once and the first stays. Spark applies the ``rank <= k`` limit inside each task before the
     shuffle (WindowGroupLimit), so only about ``k`` rows per group move.
     """
     tiebreak = [c for c in LISTING_COLUMNS if c not in ("poll_id", "subreddit", "created_utc", "id")]
@@ -39,19 +39,21 @@ def newest_per_subreddit(listings: DataFrame, k: int = 10) -> DataFrame:
     ]
     w = Window.partitionBy("poll_id", "subreddit").orderBy(*order)
     ranked = listings.withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= k)
-    return ranked.dropDuplicates().withColumn("rank", F.col("rank").cast("int"))
+    first = ranked.withColumn("_before", F.lag("rank", 1, 0).over(w)).where(F.col("_before") < F.col("rank"))
+    return first.drop("_before").withColumn("rank", F.col("rank").cast("int"))
 
 
-def without_content(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+def without_content(listings: DataFrame, *apart: Column) -> tuple[DataFrame, DataFrame]:
     """``listings`` with a ``version`` in place of their content, and the content of each version.
 
     Steps that only choose among listings then move short rows; ``with_content`` completes the
     chosen ones. A post that one poll lists with several contents keeps them in that poll,
-    because there they decide the order.
+    because there they decide the order. Rows that differ in ``apart`` get versions of their own:
+    if many rows of a post are to be completed, this shares them out over several tasks.
     """
     # A null is told apart from its neighbours by the flag before it, a missing id from an empty one by the last flag.
     content = [part for c in CONTENT for part in (F.isnull(c), F.col(c))]
-    versions = listings.withColumn("version", F.xxhash64(*content, F.isnull("id")))
+    versions = listings.withColumn("version", F.xxhash64(*content, F.isnull("id"), *apart))
     poll = F.struct("id", "poll_id").alias("_poll")
     found = versions.groupBy(poll).agg(F.min("version").alias("least"), F.max("version").alias("most"))
     several = found.where(F.col("least") < F.col("most")).select("_poll", F.lit(True).alias("_several")).checkpoint()
@@ -61,9 +63,9 @@ def without_content(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def with_content(listings: DataFrame, contents: DataFrame) -> DataFrame:
-    """Rows of ``without_content`` with their content again."""
+    """Rows of ``without_content``, and any columns added to them, with their content again."""
     chosen = listings.withColumn("_post", _post()).drop(*CONTENT)
-    return chosen.join(contents, ["_post", "version"]).select(*LISTING_COLUMNS)
+    return chosen.join(contents, ["_post", "version"]).select(*[c for c in listings.columns if c != "version"])
 
 
 def _post() -> Column:

@@ -1,6 +1,7 @@
 """Producer jobs over landed listing snapshots."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions.messages import encode
 from ..operators import listings as ls
@@ -24,7 +25,9 @@ def filter_subreddits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def newest_per_subreddit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ls.newest_per_subreddit(table(spark, data_dir, "post_listings"), K_NEWEST)
+    # A post can stay among the newest for months; no task completes more than a day of its polls.
+    listed, contents = ls.without_content(table(spark, data_dir, "post_listings"), F.to_date("polled_at"))
+    return ls.with_content(ls.newest_per_subreddit(listed, K_NEWEST), contents)
 
 
 def anti_join_seen(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,6 +127,15 @@ def test_messages_are_those_chosen_among_whole_listings(spark):
     assert pr.new_messages(listings.limit(0), communities, seen).count() == 0
 
 
+def test_newest_posts_are_those_ranked_as_whole_listings(spark):
+    listings = spark.createDataFrame(odd_listings(), LISTING).repartition(4)
+    short, contents = ls.without_content(listings, F.to_date("polled_at"))
+    assert ls.newest_per_subreddit(listings, 1000).drop("rank").exceptAll(listings.distinct()).count() == 0
+    for k in (1, 3, 10):
+        got, whole = ls.with_content(ls.newest_per_subreddit(short, k), contents), ls.newest_per_subreddit(listings, k)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, whole.collect())) and got.dtypes == whole.dtypes
+
+
 def test_texts_are_put_aside_unless_a_poll_has_several_versions(spark):
     rows = [listing(1), listing(1, poll=2), listing(1, poll=3, selftext=None), listing(2, title="Old"), listing(2, title="New"), listing(2, poll=2, title="New")]
     short, contents = ls.without_content(spark.createDataFrame(rows, LISTING))

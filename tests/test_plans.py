@@ -9,6 +9,7 @@ from postscore.operators import inference
 from postscore.operators import listings as ls
 from postscore.operators import scoring as sc
 from postscore.operators.sizing import broadcast_if_small
+from postscore.plans import listing_jobs as lj
 from postscore.plans import text_jobs as tj
 from postscore.plans.common import DAY, table, working_copy, written_copy
 from postscore.sources import topic as tp
@@ -68,3 +69,7 @@ def test_contents_are_shuffled_once(spark, sf_small):
     short, contents = ls.without_content(table(spark, sf_small, "post_listings"))
     moved = _shuffled(ls.with_content(ls.first_sighting(short, "version"), contents.hint("merge")))
     assert len([columns for columns in moved if columns & {"first", *ls.CONTENT}]) == 1
+
+
+def test_newest_posts_combine_equal_contents_before_the_shuffle(spark, sf_small):
+    assert any("first" in columns for columns in _shuffled(lj.newest_per_subreddit(spark, sf_small)))
